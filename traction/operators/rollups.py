@@ -40,6 +40,19 @@ def earliest(order: Sequence[str | Column], value: str | Column) -> Column:
     return F.min(F.struct(*cols, val.alias("_v")))["_v"]
 
 
+def with_earliest(counts: DataFrame, rows: DataFrame, key: str, order: Sequence[str],
+                  value: str, alias: str) -> DataFrame:
+    """Join onto per-key ``counts`` the ``value`` of each key's first row.
+
+    Spark can only aggregate a struct minimum with a sort-based aggregate, so
+    it runs on its own narrow projection of ``rows`` while the counters stay
+    in a code-generated hash aggregate; both results are one row per key.
+    """
+    first = (rows.select(key, *order, value).groupBy(key)
+             .agg(earliest(order, value).alias(alias)))
+    return counts.join(first, key, "left")
+
+
 # --------------------------------------------------------------------------
 # Workflow runs
 # --------------------------------------------------------------------------
@@ -67,7 +80,6 @@ def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE,
 def engagement_aggregates() -> list[Column]:
     """Aggregates of the engagement summary over flat runs."""
     return [
-        earliest(["createdAt", "run_id"], "company_name").alias("company_name"),
         F.count(F.lit(1)).alias("total_executions"),
         F.count_if(F.col("isDebug")).alias("sandbox_executions"),
         F.count_if(~F.col("isDebug")).alias("prod_executions"),
@@ -99,7 +111,8 @@ def company_engagement(runs: DataFrame, since: str | None = RUNS_SINCE,
     flat = skill_runs(runs, since)
     if accounts is not None:
         flat = flat.join(accounts.select("company_id"), "company_id", "left_semi")
-    return (flat.groupBy("company_id").agg(*engagement_aggregates())
+    counts = flat.groupBy("company_id").agg(*engagement_aggregates())
+    return (with_earliest(counts, flat, "company_id", ["createdAt", "run_id"], "company_name", "company_name")
             .withColumn("tested_sandbox", F.col("sandbox_executions") > 0)
             .withColumn("went_to_prod", F.col("prod_executions") > 0)
             .select(*ENGAGEMENT_COLUMNS))
@@ -424,12 +437,15 @@ def template_event_rollup(events: DataFrame) -> DataFrame:
     df = (events.where(F.col("company_id").isNotNull())
           .select("event_id", "company_id", "company_name", "user_id", "action", "created_at")
           .dropDuplicates(["event_id"]))
-    return (df.groupBy("company_id")
-            .agg(earliest(["created_at", "event_id"], "company_name").alias("company_name"),
-                 F.count(F.lit(1)).alias("total_events"),
+    counts = (df.groupBy("company_id")
+              .agg(F.count(F.lit(1)).alias("total_events"),
                  F.count_if(action == "CREATE").alias("created_templates"),
                  F.count_if(action == "UPDATE").alias("updated_templates"),
                  F.count_if(action == "DELETE").alias("deleted_templates"),
                  F.min("created_at").alias("first_event"),
                  F.max("created_at").alias("last_event"),
                  F.countDistinct("user_id").alias("user_count")))
+    return with_earliest(counts, df, "company_id", ["created_at", "event_id"], "company_name",
+                         "company_name").select(
+        "company_id", "company_name", "total_events", "created_templates", "updated_templates",
+        "deleted_templates", "first_event", "last_event", "user_count")

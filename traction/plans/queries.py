@@ -1,32 +1,656 @@
 """Ready-to-run jobs: each binds the raw tables below one base folder to the
 operators with the documented default parameters.
 
-Every job takes ``(spark, base_dir)`` (plus optional keyword parameters) and
-returns a lazy DataFrame; nothing is collected to the driver. Jobs that keep
-a result as a table write it below the shared folder named by
-``spark.checkpoint.dir`` and return the table as read back, which also cuts
-the lineage for whatever is computed from it next.
+Every job takes ``(spark, base_dir)`` plus optional keyword parameters and
+returns a lazy DataFrame; nothing is collected to the driver. Jobs whose
+result is kept as a table write it to a fresh folder below the shared folder
+named by ``spark.checkpoint.dir`` and return the table as read back, which
+also cuts the lineage for whatever is computed from it next.
+
+The population of account-level metrics is the accounts table narrowed by
+optional inclusive signup bounds and a plan; internal accounts are removed by
+``internal_account_exclusion`` when a caller wants them removed.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, MapType, StringType, StructField, StructType
 
-from traction.operators import flags, funnels
-from traction.operators.population import population
+from traction import schemas
+from traction.operators import explore, extracts, flags, funnels, journeys, metrics, retention, rollups
+from traction.operators.flags import AS_OF, Block, attach
+from traction.operators.population import population, signup_week
+from traction.session import new_output_dir
+from traction.sources import files
 from traction.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
+SIGNUPS_SINCE = "2025-01-01"
+
+
+# --------------------------------------------------------------------------
+# Helpers
+# --------------------------------------------------------------------------
+
+def _pop(t: Tables, start=None, end=None, plan=None, cols: Sequence[str] = ("company_id",)) -> DataFrame:
+    return population(t.companies, start, end, plan).select(*cols)
+
+
+def _save(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
+    """Write ``df`` as a Parquet table to a new shared folder and read it back."""
+    path = new_output_dir(spark, name)
+    files.write_table(df, path, partition_by=partition_by)
+    return spark.read.parquet(path)
+
+
+def _node_usage_groups(t: Tables) -> DataFrame:
+    return journeys.label_node_groups(rollups.node_usage_by_account(t.workflow_nodes))
+
+
+# --------------------------------------------------------------------------
+# Source rollups
+# --------------------------------------------------------------------------
+
+def company_engagement(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Per-account SKILL run summary since ``since``, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.company_engagement(t.workflow_runs, since), "company_engagement")
+
+
+def workflow_account_map(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Workflow-to-account map from each workflow's earliest SKILL run, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.workflow_account_map(t.workflow_runs, since), "workflow_account_map")
+
+
+def node_execution_rollup(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Per-workflow node-run summary, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.node_execution_rollup(t.node_runs, since), "node_execution_rollup")
+
+
+def builder_activity_rollup(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Per-workflow builder-edit summary, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.builder_activity_rollup(t.builder_activity, since), "builder_activity_rollup")
+
+
+def builder_activity_by_account(spark: SparkSession, base_dir: str,
+                                since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Builder edits attributed to accounts through the workflow map."""
+    t = Tables(spark, base_dir)
+    wmap = rollups.workflow_account_map(t.workflow_runs, since)
+    return rollups.builder_activity_by_account(t.builder_activity, wmap, since)
+
+
+def node_usage_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live nodes per account and node type, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.node_usage_by_account(t.workflow_nodes), "node_usage_by_account")
+
+
+def wallet_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.wallet_usage(Tables(spark, base_dir).credit_wallets)
+
+
+def wallet_ledger_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.wallet_ledger_rollup(Tables(spark, base_dir).wallet_transactions)
+
+
+def subscription_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.subscription_rollup(Tables(spark, base_dir).subscriptions)
+
+
+def bot_rollup(spark: SparkSession, base_dir: str, since: str | None = None) -> DataFrame:
+    return rollups.bot_rollup(Tables(spark, base_dir).bots, since)
+
+
+def invoice_rollup(spark: SparkSession, base_dir: str, since: str | None = rollups.BILLING_SINCE) -> DataFrame:
+    return rollups.invoice_rollup(Tables(spark, base_dir).invoices, since)
+
+
+def session_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-account session summary, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.session_rollup(t.app_sessions), "session_rollup")
+
+
+def session_duration_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rollups.session_duration_rollup(Tables(spark, base_dir).app_sessions)
+
+
+def template_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-account template usage, kept as a table."""
+    t = Tables(spark, base_dir)
+    return _save(spark, rollups.template_event_rollup(t.template_events), "template_event_rollup")
+
+
+def execution_breakdown(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    return rollups.execution_breakdown(Tables(spark, base_dir).workflow_runs, since)
+
+
+LEDGER_DETAILS = StructType([StructField("countryDistribution", MapType(StringType(), StructType([
+    StructField("amount", DecimalType(18, 4)), StructField("quantity", LongType())])))])
+
+
+def ledger_country_usage(spark: SparkSession, base_dir: str, actions: Sequence[str] = ("DEDUCT", "CHARGE"),
+                         report: bool = True) -> DataFrame:
+    """Charged conversations and amounts per country from the ledger's JSON
+    details; rows with null, invalid or country-less details add nothing."""
+    t = Tables(spark, base_dir)
+    rows = (t.wallet_transactions.where(F.col("action").isin(list(actions)) & (F.col("status") == "COMPLETED"))
+            .select("transaction_id", "details").dropDuplicates(["transaction_id"])
+            .withColumn("d", F.from_json("details", LEDGER_DETAILS)))
+    if report:
+        counts = rows.agg(F.count(F.lit(1)).alias("rows"),
+                          F.count_if(F.col("details").isNotNull() & F.col("d").isNull()).alias("unparsable")).first()
+        log.info("ledger details: %s rows, %s unparsable", counts["rows"], counts["unparsable"])
+    per_country = rows.select(F.explode(F.col("d.countryDistribution")).alias("country", "v"))
+    return (per_country.groupBy("country")
+            .agg(F.count(F.lit(1)).alias("transactions"),
+                 F.coalesce(F.sum("v.quantity"), F.lit(0).cast("long")).alias("quantity"),
+                 F.coalesce(F.sum("v.amount"), F.lit(0).cast("decimal(28,4)")).alias("amount")))
+
+
+# --------------------------------------------------------------------------
+# Extracts
+# --------------------------------------------------------------------------
+
+def signup_extract(spark: SparkSession, base_dir: str, since: str | None = SIGNUPS_SINCE) -> DataFrame:
+    """Accounts created since ``since`` with all signup columns, written newest first."""
+    t = Tables(spark, base_dir)
+    rows = extracts.extract_since(t.companies, "created_at", since)
+    path = new_output_dir(spark, "signup_extract")
+    files.write_table(extracts.newest_first(rows, "created_at", "company_id"), path)
+    return spark.read.parquet(path)
+
+
+def invoice_extract(spark: SparkSession, base_dir: str, since: str | None = rollups.BILLING_SINCE) -> DataFrame:
+    """Recent invoices, written newest payment first."""
+    t = Tables(spark, base_dir)
+    rows = extracts.invoice_extract(t.invoices, since)
+    path = new_output_dir(spark, "invoice_extract")
+    files.write_table(extracts.invoice_export_order(rows), path)
+    return spark.read.parquet(path)
+
+
+def accounts_with_subscriptions(spark: SparkSession, base_dir: str, since: str | None = SIGNUPS_SINCE) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return extracts.accounts_with_subscriptions(t.companies, t.subscriptions, since)
+
+
+# --------------------------------------------------------------------------
+# Account flags
+# --------------------------------------------------------------------------
+
+def subscription_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.subscription_flags(t.companies, t.subscriptions)
+
+
+def bot_flags(spark: SparkSession, base_dir: str, require_active: bool = True) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.bot_flags(t.companies, t.bots, require_active)
+
+
+def wallet_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.wallet_flags(t.companies, t.credit_wallets)
+
+
+def payment_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.payment_flags(t.companies, t.invoices)
+
+
+def template_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.template_flags(t.companies, t.template_events)
+
+
+def execution_flags(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.execution_flags(t.companies, t.workflow_runs, since)
+
+
+def node_type_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.node_type_flags(t.companies, _node_usage_groups(t))
+
+
+def lifecycle_features(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.lifecycle_features(t.companies, t.app_sessions, as_of)
+
+
+def retention_flags(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return flags.retention_flags(t.companies, t.app_sessions, as_of)
+
+
+def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, excluded_names: DataFrame | None = None,
+                  save: bool = True) -> DataFrame:
+    """The wide account table: signup columns plus every flag block, one row
+    per account, optionally without internal accounts; kept as a table."""
+    from traction.operators.population import exclude_internal
+    t = Tables(spark, base_dir)
+    base = t.companies.select("company_id", "company_name", "slug", "plan", "email", "environment",
+                              "in_production", "created_at")
+    if excluded_names is not None:
+        base = exclude_internal(base, excluded_names)
+    table = attach(base, flags.subscription_block(t.subscriptions), flags.bot_block(t.bots),
+                   flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices),
+                   flags.template_block(t.template_events), flags.execution_block(t.workflow_runs),
+                   flags.duration_block(t.app_sessions), flags.lifecycle_block(t.app_sessions, as_of),
+                   flags.node_block(_node_usage_groups(t)))
+    table = table.withColumns(flags.retention_flag_columns())
+    return _save(spark, table, "account_table") if save else table
 
-def _population(t: Tables, start=None, end=None, plan=None) -> DataFrame:
-    return population(t.companies, start, end, plan)
 
+# --------------------------------------------------------------------------
+# Funnels
+# --------------------------------------------------------------------------
 
-def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = None,
-                      end: str | None = None, plan: str | None = None) -> DataFrame:
+def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None,
+                      plan: str | None = None) -> DataFrame:
     """Six-stage activation funnel: signup, bot, live production channel,
     used conversations, over the free allowance, paid."""
     t = Tables(spark, base_dir)
-    pop = _population(t, start, end, plan).select("company_id")
-    features = flags.attach(pop, flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
-                            flags.payment_block(t.invoices))
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
+                      flags.payment_block(t.invoices))
     return funnels.activation_funnel(features)
+
+
+def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.execution_block(t.workflow_runs),
+                      flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices))
+    return funnels.builder_funnel(features)
+
+
+def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
+                      flags.template_block(t.template_events))
+    return funnels.addon_funnel(features)
+
+
+def subscription_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "in_production")),
+                      flags.subscription_block(t.subscriptions))
+    return funnels.subscription_funnel(features)
+
+
+def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions))
+    return funnels.trial_funnel(features)
+
+
+def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices))
+    return funnels.conversion_status(features)
+
+
+def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices),
+                      flags.duration_block(t.app_sessions))
+    return funnels.furthest_stage_time(features)
+
+
+# --------------------------------------------------------------------------
+# Journeys and node groups
+# --------------------------------------------------------------------------
+
+def _journey_inputs(t: Tables, start=None, end=None, plan=None):
+    usage_groups = _node_usage_groups(t)
+    features = attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
+                      flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
+                      flags.template_block(t.template_events))
+    ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
+    return usage_groups, features, ranks
+
+
+def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    usage_groups = _node_usage_groups(t)
+    node_flags = flags.node_type_flags(_pop(t, start, end, plan), usage_groups)
+    return journeys.group_popularity(usage_groups, node_flags).select(
+        "node_group", "total_nodes", "accounts_using", "rank")
+
+
+def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    _, features, ranks = _journey_inputs(t, start, end, plan)
+    primary = journeys.primary_group(features.select("company_id", "node_groups"), ranks)
+    return journeys.journey_states(features, primary)
+
+
+def journey_edges(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan))
+
+
+def journey_outcomes(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan))
+
+
+# --------------------------------------------------------------------------
+# Retention
+# --------------------------------------------------------------------------
+
+def _lifecycle_pop(t: Tables, start=None, end=None, plan=None, as_of: str = AS_OF, extra: Sequence[Block] = ()):
+    pop = _pop(t, start, end, plan, ("company_id", "created_at"))
+    return attach(pop, flags.lifecycle_block(t.app_sessions, as_of), *extra)
+
+
+def retention_curve(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                    as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention.retention_curve(_lifecycle_pop(t, start, end, plan, as_of))
+
+
+def retention_by_segment(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                         as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    accounts = _lifecycle_pop(t, start, end, plan, as_of, [flags.subscription_block(t.subscriptions)])
+    segments = [("all", F.lit(True)), ("builder", F.col("has_builder")), ("addon", F.col("has_addon"))]
+    return retention.retention_by_segment(accounts, segments).select(
+        "segment", "period_order", "period", "eligible", "retained", "retention_pct")
+
+
+def cohort_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                     as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention.cohort_retention(_lifecycle_pop(t, start, end, plan, as_of))
+
+
+def cohort_matrix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                  as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention.cohort_matrix(_lifecycle_pop(t, start, end, plan, as_of))
+
+
+def retention_headline(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention.retention_headline(_lifecycle_pop(t, start, end, plan, as_of))
+
+
+def bounded_weekly_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                             as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return retention.bounded_weekly_retention(_pop(t, start, end, plan, ("company_id", "created_at")),
+                                              t.app_sessions, as_of)
+
+
+# --------------------------------------------------------------------------
+# Metrics
+# --------------------------------------------------------------------------
+
+def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    has_session = Block(t.app_sessions.where(F.col("company_id").isNotNull())
+                        .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_sessions")),
+                        {"total_sessions": 0})
+    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs), has_session)
+    return metrics.login_vs_execution(features)
+
+
+def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    engagement = rollups.company_engagement(t.workflow_runs).select("company_id", "first_execution")
+    features = _pop(t, start, end, plan, ("company_id", "created_at")).join(engagement, "company_id", "inner")
+    return metrics.time_to_first_run(features)
+
+
+def account_timeline(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
+    timeline = explore.account_timeline(t.companies, t.subscriptions, t.bots, t.invoices, t.app_sessions,
+                                        t.template_events, t.workflow_runs)
+    return explore.restrict_to(timeline, ids)
+
+
+def weekly_signup_growth(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.weekly_signup_growth(_pop(t, start, end, plan, ("created_at",)))
+
+
+def daily_signups(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.daily_signups(_pop(t, start, end, plan, ("created_at",)))
+
+
+def daily_signup_stats(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.daily_signup_stats(_pop(t, start, end, plan, ("created_at",)))
+
+
+def latest_daily_signups(spark: SparkSession, base_dir: str, n: int = 10, start=None, end=None,
+                         plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.latest_days(metrics.daily_signups(_pop(t, start, end, plan, ("created_at",))), n)
+
+
+def signup_week_list(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.signup_week_list(_pop(t, start, end, plan, ("created_at",)))
+
+
+def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None,
+                  plan: str | None = None, floor: str = "2025-09-01") -> DataFrame:
+    """Overview figures for a signup range; the default range runs from the
+    later of the first signup and ``floor`` to the last signup, computed by
+    scalar subqueries inside the plan."""
+    from traction.functions.expressions import ts_lit
+    t = Tables(spark, base_dir)
+    default_start, default_end = metrics.default_date_range(t.companies, floor)
+    lo = ts_lit(start) if start is not None else default_start
+    hi = ts_lit(end) if end is not None else default_end
+    pop = t.companies.where((F.col("created_at") >= lo) & (F.col("created_at") <= hi))
+    if plan is not None:
+        pop = pop.where(F.col("plan") == plan)
+    features = attach(pop.select("company_id"), flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
+                      flags.payment_block(t.invoices), flags.subscription_block(t.subscriptions),
+                      flags.template_block(t.template_events))
+    return metrics.overview_kpis(features, lo, hi)
+
+
+def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "plan", "in_production")),
+                      flags.subscription_block(t.subscriptions), flags.execution_block(t.workflow_runs))
+    return metrics.activity_kpis(features)
+
+
+def product_conversion(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
+                      flags.wallet_block(t.credit_wallets))
+    return metrics.product_conversion(features)
+
+
+def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions),
+                      flags.bot_block(t.bots))
+    return metrics.conversion_by_segment(features, "plan").select(
+        "plan", "total", "subscribed", "active", "in_production", "subscribed_pct", "active_pct", "production_pct")
+
+
+def segment_summary(spark: SparkSession, base_dir: str, plan: str | None = None, start=None,
+                    end=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "environment")),
+                      flags.subscription_block(t.subscriptions), flags.bot_block(t.bots))
+    return metrics.segment_summary(features)
+
+
+def plan_product_mix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions))
+    return metrics.plan_and_product_mix(features)
+
+
+def product_match_counts(spark: SparkSession, base_dir: str,
+                         families: dict[str, str] | None = None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    families = families or {"builder": rollups.BUILDER_PATTERN, "addon": rollups.ADDON_PATTERN}
+    return metrics.product_match_counts(rollups.subscription_items(t.subscriptions), families)
+
+
+def free_tier_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.free_tier_conversion(Tables(spark, base_dir).credit_wallets)
+
+
+def usage_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.usage_histogram(rollups.wallet_usage(Tables(spark, base_dir).credit_wallets))
+
+
+def active_day_buckets(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.active_day_buckets(_lifecycle_pop(t, start, end, plan))
+
+
+def active_day_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    return metrics.active_day_thresholds(rollups.session_rollup(Tables(spark, base_dir).app_sessions))
+
+
+def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.time_in_app(attach(_pop(t, start, end, plan), flags.duration_block(t.app_sessions)))
+
+
+def product_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.crosstab_with_totals(rollups.subscription_items(t.subscriptions), "product_name", "status")
+
+
+def children_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.children_per_account({
+        "bots": t.bots, "subscriptions": rollups.subscription_items(t.subscriptions),
+        "credit_wallets": t.credit_wallets})
+
+
+def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    engagement = rollups.company_engagement(t.workflow_runs)
+    values = (engagement.select(F.lit("total_executions").alias("measure"),
+                                F.col("total_executions").cast("double").alias("value"))
+              .unionByName(engagement.select(F.lit("workflow_count").alias("measure"),
+                                             F.col("workflow_count").cast("double").alias("value")))
+              .unionByName(t.credit_wallets.select(F.lit("total_used").alias("measure"),
+                                                   F.col("total_used").cast("double").alias("value"))))
+    return metrics.describe(values)
+
+
+def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    parts = [metrics.value_frequency(t.companies, ["plan", "environment"], "companies"),
+             metrics.value_frequency(rollups.subscription_items(t.subscriptions), ["status", "product_name"],
+                                     "subscriptions"),
+             metrics.value_frequency(t.bots, ["type"], "bots")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("field", "value", "count", "pct")
+
+
+def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs),
+                      flags.subscription_block(t.subscriptions))
+    return metrics.product_overlap(features)
+
+
+def sandbox_only_accounts(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                          since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Population accounts with a sandbox run and no production run: the
+    accounts that ran in the sandbox minus those that ran in production."""
+    t = Tables(spark, base_dir)
+    runs = rollups.skill_runs(t.workflow_runs, since).select("company_id", "isDebug")
+    sandbox = runs.where(F.col("isDebug")).select("company_id")
+    production = runs.where(~F.col("isDebug")).select("company_id")
+    pop = _pop(t, start, end, plan)
+    return pop.join(sandbox, "company_id", "left_semi").join(production, "company_id", "left_anti")
+
+
+def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.approx_distinct_users([t.app_sessions, t.template_events])
+
+
+def approx_run_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return metrics.approx_run_quantiles(rollups.company_engagement(t.workflow_runs))
+
+
+# --------------------------------------------------------------------------
+# Account lookup
+# --------------------------------------------------------------------------
+
+def account_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return explore.account_directory(Tables(spark, base_dir).companies)
+
+
+def account_search(spark: SparkSession, base_dir: str, text: str = "salud") -> DataFrame:
+    return explore.search_accounts(Tables(spark, base_dir).companies, text)
+
+
+def account_listing(spark: SparkSession, base_dir: str, start=None, end=None, plan=None, week: str | None = None,
+                    required_flags: Sequence[str] = (), retained_period: str | None = None,
+                    search: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    pop = population(t.companies, start, end, plan)
+    if week is not None:
+        pop = signup_week(pop, week)
+    base = pop.select("company_id", "company_name", "plan", "created_at")
+    features = attach(base, flags.bot_block(t.bots), flags.subscription_block(t.subscriptions),
+                      flags.payment_block(t.invoices), flags.lifecycle_block(t.app_sessions, as_of))
+    features = features.withColumns(flags.retention_flag_columns())
+    found = explore.search_accounts(t.companies, search) if search is not None else None
+    return explore.account_listing(features, required_flags, retained_period, found)
+
+
+def account_export_csv(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+    """The account listing, also written as one CSV file with a header in
+    display order (newest signup first)."""
+    rows = account_listing(spark, base_dir, **params)
+    files.export_csv(explore.listing_order(rows), new_output_dir(spark, "account_export_csv"))
+    return rows
+
+
+def account_profile(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None,
+                    as_of: str = AS_OF) -> DataFrame:
+    t = Tables(spark, base_dir)
+    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
+    base = explore.restrict_to(t.companies.select("company_id", "company_name", "plan", "created_at"), ids)
+    features = attach(base, flags.bot_block(t.bots), flags.subscription_block(t.subscriptions),
+                      flags.payment_block(t.invoices))
+    return explore.account_profile(features, as_of)
+
+
+def account_related_counts(spark: SparkSession, base_dir: str,
+                           company_ids: Sequence[int] | None = None) -> DataFrame:
+    t = Tables(spark, base_dir)
+    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
+    accounts = explore.restrict_to(t.companies.select("company_id"), ids)
+    return explore.account_related_counts(accounts, t.subscriptions, t.bots, t.wallet_transactions, t.invoices,
+                                          t.app_sessions)
+
+
+def source_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, keys and time span of every raw table; absent tables report 0."""
+    from traction.sources.tables import read_table
+    tables = {name: read_table(spark, base_dir, name) for name in schemas.TABLES}
+    return files.source_inventory(tables, schemas.TIME_COLUMNS)

@@ -654,3 +654,29 @@ def source_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     from traction.sources.tables import read_table
     tables = {name: read_table(spark, base_dir, name) for name in schemas.TABLES}
     return files.source_inventory(tables, schemas.TIME_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Streams
+# --------------------------------------------------------------------------
+
+def engagement_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the engagement stream over the run documents until every file that
+    is there has been processed, then return the current summary table.
+
+    ``root`` holds the stream's update log and checkpoint; running again with
+    the same root resumes where the last run stopped.
+    """
+    from traction.streaming import runs as streams
+    paths = streams.StreamPaths.below(root or new_output_dir(spark, "engagement_stream"))
+    streams.start_engagement_stream(spark, f"{base_dir.rstrip('/')}/workflow_runs.parquet", paths).awaitTermination()
+    return streams.engagement_table(spark, paths)
+
+
+def daily_runs_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily run-count stream over the available run documents and
+    return the current per-account daily table."""
+    from traction.streaming import runs as streams
+    paths = streams.StreamPaths.below(root or new_output_dir(spark, "daily_runs_stream"))
+    streams.start_daily_runs_stream(spark, f"{base_dir.rstrip('/')}/workflow_runs.parquet", paths).awaitTermination()
+    return streams.daily_runs_table(spark, paths)

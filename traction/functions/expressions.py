@@ -69,6 +69,17 @@ def week_label(monday: str | Column) -> Column:
                     F.date_format(F.date_add(monday, 6), "MMM dd"))
 
 
+def utc_timestamp_text(ts: str | Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of a timestamp in UTC, whatever the
+    session time zone."""
+    micros = F.unix_micros(as_col(ts))
+    of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    clock = F.format_string("%02d:%02d:%02d.%06d",
+                            (of_day / 3_600_000_000).cast("int"), (F.pmod(of_day, F.lit(3_600_000_000)) / 60_000_000).cast("int"),
+                            (F.pmod(of_day, F.lit(60_000_000)) / 1_000_000).cast("int"), F.pmod(of_day, F.lit(1_000_000)))
+    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock)
+
+
 def calendar_days(later: str | Column, earlier: str | Column) -> Column:
     """Whole calendar days between two dates (may be negative)."""
     return F.datediff(as_col(later), as_col(earlier))
@@ -97,9 +108,15 @@ def contains_any_ci(c: str | Column, texts: Iterable[str]) -> Column:
     return cond
 
 
+# Unicode white space: ASCII controls \t \n \v \f \r, the separators
+# \x1c-\x1f, next-line \x85 and every space, line and paragraph separator.
+UNICODE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]"
+
+
 def normalize_name(c: str | Column) -> Column:
     """Strip all leading and trailing Unicode white space, then lower-case."""
-    return F.lower(F.regexp_replace(as_col(c), r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$", ""))
+    edges = f"^{UNICODE_SPACE}+|{UNICODE_SPACE}+$"
+    return F.lower(F.regexp_replace(as_col(c), edges, ""))
 
 
 def percent(n: str | Column, d: str | Column) -> Column:

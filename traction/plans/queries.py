@@ -680,3 +680,27 @@ def daily_runs_stream(spark: SparkSession, base_dir: str, root: str | None = Non
     paths = streams.StreamPaths.below(root or new_output_dir(spark, "daily_runs_stream"))
     streams.start_daily_runs_stream(spark, f"{base_dir.rstrip('/')}/workflow_runs.parquet", paths).awaitTermination()
     return streams.daily_runs_table(spark, paths)
+
+
+# --------------------------------------------------------------------------
+# Internal accounts
+# --------------------------------------------------------------------------
+
+def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_list: str | None = None,
+                               excluded_names: Sequence[str] = ("test", "qa"),
+                               email_patterns: Sequence[str] = ("@corp.example", "impersonate"),
+                               slug_patterns: Sequence[str] = ("vendorlab",), report: bool = True) -> DataFrame:
+    """Accounts left after dropping staff and impersonation emails, vendor
+    slugs and listed test names. Names come from the JSON exclusion list at
+    ``exclusion_list`` when given, else from ``excluded_names``."""
+    from traction.operators.population import exclude_internal, names_frame
+    t = Tables(spark, base_dir)
+    names = (files.read_exclusion_list(spark, exclusion_list) if exclusion_list is not None
+             else names_frame(spark, excluded_names))
+    companies = t.companies.select("company_id", "company_name", "email", "slug")
+    kept = exclude_internal(companies, names, email_patterns, slug_patterns)
+    if report:
+        total = companies.count()
+        left = kept.count()
+        log.info("internal accounts: %s kept, %s dropped of %s", left, total - left, total)
+    return kept

@@ -45,9 +45,9 @@ def accounts_with_subscriptions(companies: DataFrame, subs: DataFrame, since: st
     """Every account with each of its subscription items since ``since``,
     keeping accounts that have none (one row of null item columns)."""
     items = extract_since(subs, "created_at", since).where(F.col("company_id").isNotNull())
-    items = items.dropDuplicates(["subscription_id", "product_id"]).select(
-        "company_id", "subscription_id", "product_name", "status",
-        F.col("created_at").alias("subscription_created_at"))
+    items = (items.select("subscription_id", "product_id", "company_id", "product_name", "status",
+                          F.col("created_at").alias("subscription_created_at"))
+             .distinct().drop("product_id"))
     return (companies.select("company_id", "company_name", "plan")
             .join(items, "company_id", "left"))
 

@@ -112,7 +112,7 @@ def wallet_block(wallets: DataFrame) -> Block:
 def payment_block(invoices: DataFrame) -> Block:
     paid = (invoices.where(F.col("company_id").isNotNull() & (F.col("amount_paid") > 0))
             .select("id", "company_id", "amount_paid")
-            .dropDuplicates(["id"]))
+            .transform(rollups.one_per_id))
     rollup = (paid.groupBy("company_id")
               .agg(F.lit(True).alias("actually_paid"), F.sum("amount_paid").alias("total_paid")))
     return Block(rollup, {"actually_paid": False, "total_paid": 0},
@@ -123,7 +123,7 @@ TEMPLATE_COUNTERS = ["total_events", "created_templates", "updated_templates", "
 
 
 def template_block(events: DataFrame) -> Block:
-    rollup = rollups.template_event_rollup(events).select("company_id", *TEMPLATE_COUNTERS)
+    rollup = rollups.template_counts(events).select("company_id", *TEMPLATE_COUNTERS)
     return Block(rollup, {name: 0 for name in TEMPLATE_COUNTERS},
                  {"has_template_usage": F.col("created_templates") > 0},
                  columns=TEMPLATE_COUNTERS + ["has_template_usage"])

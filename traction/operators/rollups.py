@@ -33,6 +33,15 @@ DEBIT_ACTIONS = ("DEDUCT", "CHARGE", "DEBIT")
 CREDIT_ACTIONS = ("ADD", "CREDIT", "TOPUP")
 
 
+def one_per_id(df: DataFrame) -> DataFrame:
+    """One row per source id, for sources whose repeated ids are exact copies
+    (re-exports). ``distinct`` on the projected columns is a code-generated
+    hash aggregation; ``dropDuplicates(id)`` would instead keep a ``first`` of
+    every other column, which Spark runs as a sort-based aggregate when text
+    columns are involved."""
+    return df.distinct()
+
+
 def earliest(order: Sequence[str | Column], value: str | Column) -> Column:
     """Value on the row that sorts first by ``order`` (nulls in the value kept)."""
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -74,7 +83,7 @@ def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE,
                     F.col("data.channel").alias("channel"),
                     F.col("data.company.id").alias("company_id"),
                     F.col("data.company.name").alias("company_name"))
-            .dropDuplicates(["run_id"]))
+            .transform(one_per_id))
 
 
 def engagement_aggregates() -> list[Column]:
@@ -145,7 +154,7 @@ def execution_breakdown(runs: DataFrame, since: str | None = RUNS_SINCE) -> Data
     cond = F.lit(True) if since is None else F.col("createdAt") >= ts_lit(since)
     flat = (runs.where(cond)
             .select("run_id", "isDebug", "status", "createdAt", F.col("data.channel").alias("channel"))
-            .dropDuplicates(["run_id"]))
+            .transform(one_per_id))
     mode = (F.when(F.col("isDebug"), "sandbox").when(~F.col("isDebug"), "production")
             .otherwise("unknown"))
     pairs = F.array(
@@ -196,7 +205,7 @@ def node_execution_rollup(node_runs: DataFrame, since: str | None = RUNS_SINCE,
     df = (df.select("node_run_id", "type", "createdAt",
                     F.col("Node.workflowId").alias("workflow_id"),
                     F.col("Node.nodeTypeId").alias("node_type_id"))
-          .dropDuplicates(["node_run_id"]))
+          .transform(one_per_id))
     return (df.groupBy("workflow_id")
             .agg(F.count(F.lit(1)).alias("total_node_executions"),
                  F.count_if(F.col("type") == "SUCCESS").alias("success_count"),
@@ -222,7 +231,7 @@ def builder_edits(activity: DataFrame, since: str | None = RUNS_SINCE) -> DataFr
     if since is not None:
         df = df.where(F.col("createdAt") >= ts_lit(since))
     return (df.select("activity_id", "workflowId", "userOperation", "user", "nodeTypeId", "createdAt")
-            .dropDuplicates(["activity_id"]))
+            .transform(one_per_id))
 
 
 def builder_activity_rollup(activity: DataFrame, since: str | None = RUNS_SINCE) -> DataFrame:
@@ -302,7 +311,7 @@ def wallet_ledger_rollup(txns: DataFrame, debit_actions: Sequence[str] = DEBIT_A
     credit = F.col("action").isin(list(credit_actions))
     return (txns.where(F.col("company_id").isNotNull())
             .select("transaction_id", "company_id", "action", "amount", "status", "created_at")
-            .dropDuplicates(["transaction_id"])
+            .transform(one_per_id)
             .groupBy("company_id")
             .agg(F.count(F.lit(1)).alias("total_transactions"),
                  F.count_if(debit).alias("charge_count"),
@@ -314,9 +323,13 @@ def wallet_ledger_rollup(txns: DataFrame, debit_actions: Sequence[str] = DEBIT_A
                  distinct_list("status").alias("statuses")))
 
 
-def subscription_items(subs: DataFrame) -> DataFrame:
-    """Subscription items, one row per (subscription, product)."""
-    return subs.dropDuplicates(["subscription_id", "product_id"])
+def subscription_items(subs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Subscription items, one row per (subscription, product), with the
+    item keys and the requested columns."""
+    keys = ["subscription_id", "product_id"]
+    if columns is not None:
+        subs = subs.select(*keys, *[c for c in columns if c not in keys])
+    return one_per_id(subs)
 
 
 def subscription_rollup(subs: DataFrame, builder: str = BUILDER_PATTERN,
@@ -326,9 +339,8 @@ def subscription_rollup(subs: DataFrame, builder: str = BUILDER_PATTERN,
     is_builder = contains_ci("product_name", builder)
     is_addon = contains_ci("product_name", addon)
     status = F.col("status")
-    items = subscription_items(
-        subs.where(F.col("company_id").isNotNull())
-        .select("subscription_id", "product_id", "company_id", "product_name", "status", "created_at"))
+    items = subscription_items(subs.where(F.col("company_id").isNotNull()),
+                               ["company_id", "product_name", "status", "created_at"])
     return (items.groupBy("company_id")
             .agg(F.count(F.lit(1)).alias("subscription_count"),
                  F.countDistinct("subscription_id").alias("distinct_subscriptions"),
@@ -372,7 +384,7 @@ def invoice_rollup(invoices: DataFrame, since: str | None = BILLING_SINCE) -> Da
     invoices, paid statuses, first and last payment, statuses and reasons."""
     df = (recent_invoices(invoices.where(F.col("company_id").isNotNull()), since)
           .select("id", "company_id", "status", "billing_reason", "total", "amount_paid", "paid_at")
-          .dropDuplicates(["id"]))
+          .transform(one_per_id))
     return (df.groupBy("company_id")
             .agg(F.count(F.lit(1)).alias("invoice_count"),
                  F.coalesce(F.sum("amount_paid"), F.lit(0).cast("decimal(28,4)")).alias("total_paid"),
@@ -389,8 +401,8 @@ def payment_method_rollup(methods: DataFrame, customers: DataFrame) -> DataFrame
     """Per account: payment methods on file and the first one added, resolved
     to the account through billing customers."""
     owners = customers.where(F.col("company_id").isNotNull()).select(
-        F.col("id").alias("customer_id"), "company_id").dropDuplicates()
-    return (methods.dropDuplicates(["id"]).join(owners, "customer_id", "inner")
+        F.col("id").alias("customer_id"), "company_id").distinct()
+    return (one_per_id(methods.select("id", "customer_id", "created_at")).join(owners, "customer_id", "inner")
             .groupBy("company_id")
             .agg(F.countDistinct("id").alias("payment_methods"),
                  F.min("created_at").alias("first_method_added")))
@@ -402,8 +414,7 @@ def payment_method_rollup(methods: DataFrame, customers: DataFrame) -> DataFrame
 
 def sessions(app_sessions: DataFrame) -> DataFrame:
     """App sessions with an account, one row per session id."""
-    return (app_sessions.where(F.col("company_id").isNotNull())
-            .dropDuplicates(["session_id"]))
+    return one_per_id(app_sessions.where(F.col("company_id").isNotNull()))
 
 
 def session_rollup(app_sessions: DataFrame) -> DataFrame:
@@ -430,22 +441,29 @@ def session_duration_rollup(app_sessions: DataFrame) -> DataFrame:
             .select("company_id", "total_time_minutes", "avg_session_minutes", "session_count"))
 
 
-def template_event_rollup(events: DataFrame) -> DataFrame:
+def template_events_once(events: DataFrame) -> DataFrame:
+    return (events.where(F.col("company_id").isNotNull())
+            .select("event_id", "company_id", "company_name", "user_id", "action", "created_at")
+            .transform(one_per_id))
+
+
+def template_counts(events: DataFrame) -> DataFrame:
     """Per account: template events, creates, updates, deletes (exact action
     names), first and last event, distinct users."""
     action = F.col("action")
-    df = (events.where(F.col("company_id").isNotNull())
-          .select("event_id", "company_id", "company_name", "user_id", "action", "created_at")
-          .dropDuplicates(["event_id"]))
-    counts = (df.groupBy("company_id")
-              .agg(F.count(F.lit(1)).alias("total_events"),
+    return (template_events_once(events).groupBy("company_id")
+            .agg(F.count(F.lit(1)).alias("total_events"),
                  F.count_if(action == "CREATE").alias("created_templates"),
                  F.count_if(action == "UPDATE").alias("updated_templates"),
                  F.count_if(action == "DELETE").alias("deleted_templates"),
                  F.min("created_at").alias("first_event"),
                  F.max("created_at").alias("last_event"),
                  F.countDistinct("user_id").alias("user_count")))
-    return with_earliest(counts, df, "company_id", ["created_at", "event_id"], "company_name",
-                         "company_name").select(
+
+
+def template_event_rollup(events: DataFrame) -> DataFrame:
+    """``template_counts`` with the account name on its earliest event."""
+    return with_earliest(template_counts(events), template_events_once(events), "company_id",
+                         ["created_at", "event_id"], "company_name", "company_name").select(
         "company_id", "company_name", "total_events", "created_templates", "updated_templates",
         "deleted_templates", "first_event", "last_event", "user_count")

@@ -145,7 +145,7 @@ def ledger_country_usage(spark: SparkSession, base_dir: str, actions: Sequence[s
     details; rows with null, invalid or country-less details add nothing."""
     t = Tables(spark, base_dir)
     rows = (t.wallet_transactions.where(F.col("action").isin(list(actions)) & (F.col("status") == "COMPLETED"))
-            .select("transaction_id", "details").dropDuplicates(["transaction_id"])
+            .select("transaction_id", "details").transform(rollups.one_per_id)
             .withColumn("d", F.from_json("details", LEDGER_DETAILS)))
     if report:
         counts = rows.agg(F.count(F.lit(1)).alias("rows"),
@@ -505,7 +505,7 @@ def product_match_counts(spark: SparkSession, base_dir: str,
                          families: dict[str, str] | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
     families = families or {"builder": rollups.BUILDER_PATTERN, "addon": rollups.ADDON_PATTERN}
-    return metrics.product_match_counts(rollups.subscription_items(t.subscriptions), families)
+    return metrics.product_match_counts(rollups.subscription_items(t.subscriptions, ["product_name"]), families)
 
 
 def free_tier_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -532,13 +532,14 @@ def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=N
 
 def product_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return metrics.crosstab_with_totals(rollups.subscription_items(t.subscriptions), "product_name", "status")
+    return metrics.crosstab_with_totals(rollups.subscription_items(t.subscriptions, ["product_name", "status"]),
+                                        "product_name", "status")
 
 
 def children_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return metrics.children_per_account({
-        "bots": t.bots, "subscriptions": rollups.subscription_items(t.subscriptions),
+        "bots": t.bots, "subscriptions": rollups.subscription_items(t.subscriptions, ["company_id"]),
         "credit_wallets": t.credit_wallets})
 
 
@@ -557,7 +558,8 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     parts = [metrics.value_frequency(t.companies, ["plan", "environment"], "companies"),
-             metrics.value_frequency(rollups.subscription_items(t.subscriptions), ["status", "product_name"],
+             metrics.value_frequency(rollups.subscription_items(t.subscriptions, ["status", "product_name"]),
+                                     ["status", "product_name"],
                                      "subscriptions"),
              metrics.value_frequency(t.bots, ["type"], "bots")]
     out = parts[0]

@@ -112,34 +112,44 @@ def _fixed_edge_specs() -> list[tuple[str, str, Column]]:
     return specs
 
 
-def _group_counts(states: DataFrame) -> DataFrame:
+def state_counts(states: DataFrame) -> DataFrame:
+    """Accounts per distinct journey state. There are at most a few hundred
+    states (two node flags, seven groups, four classes, four flags), so
+    everything computed from this table after the one aggregation is small."""
+    return states.groupBy(*STATE_COLUMNS[1:]).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _weighted(cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("n"))), F.lit(0)).cast("long")
+
+
+def _group_counts(counts: DataFrame) -> DataFrame:
     """Accounts per (primary group, product class) among node builders."""
-    return (states.where(F.col("created_node") & F.col("primary_group").isNotNull())
-            .groupBy("primary_group", "product_class").agg(F.count(F.lit(1)).alias("accounts")))
+    return (counts.where(F.col("created_node") & F.col("primary_group").isNotNull())
+            .groupBy("primary_group", "product_class").agg(F.sum("n").cast("long").alias("accounts")))
 
 
 def journey_edges(states: DataFrame) -> DataFrame:
     """Weighted flow edges ``(source, target, accounts)``; zero edges dropped.
 
-    Group edges come from one grouped count per (group, class); the other
-    edges from one conditional aggregation. The "both" class flows to sandbox
-    and to templates independently, and its drop-off is
-    ``max(0, both - sandbox - templates)`` taken on the totals.
+    The "both" class flows to sandbox and to templates independently, and its
+    drop-off is ``max(0, both - sandbox - templates)`` taken on the totals.
     """
+    counts = state_counts(states)
     specs = _fixed_edge_specs()
     cls = F.col("product_class")
-    aggs = [F.count_if(F.coalesce(cond, F.lit(False))).alias(f"e{i}") for i, (_, _, cond) in enumerate(specs)]
-    aggs += [F.count_if(cls == "both").alias("both_n"),
-             F.count_if((cls == "both") & F.col("has_sandbox")).alias("both_s"),
-             F.count_if((cls == "both") & F.col("has_template_usage")).alias("both_t")]
+    aggs = [_weighted(cond).alias(f"e{i}") for i, (_, _, cond) in enumerate(specs)]
+    aggs += [_weighted(cls == "both").alias("both_n"),
+             _weighted((cls == "both") & F.col("has_sandbox")).alias("both_s"),
+             _weighted((cls == "both") & F.col("has_template_usage")).alias("both_t")]
     entries = [F.struct(F.lit(s).alias("source"), F.lit(t).alias("target"), F.col(f"e{i}").alias("accounts"))
                for i, (s, t, _) in enumerate(specs)]
     both_drop = F.greatest(F.lit(0).cast("long"), F.col("both_n") - F.col("both_s") - F.col("both_t"))
     entries.append(F.struct(F.lit("both").alias("source"), F.lit("dropped").alias("target"),
                             both_drop.alias("accounts")))
-    fixed = states.agg(*aggs).select(F.inline(F.array(*entries)))
+    fixed = counts.agg(*aggs).select(F.inline(F.array(*entries)))
 
-    per_group = _group_counts(states)
+    per_group = _group_counts(counts)
     label = F.concat(F.lit("group:"), F.col("primary_group"))
     into_group = per_group.select(F.lit("created_node").alias("source"), label.alias("target"), "accounts")
     out_of_group = per_group.select(
@@ -156,6 +166,7 @@ def journey_outcomes(states: DataFrame) -> DataFrame:
     production, paid add-on and no further action are counted directly;
     dropped is the remainder and may be negative, as flows are not conserved.
     """
+    counts = state_counts(states)
     cls = F.col("product_class")
     created = F.col("created_node")
     nodes = [
@@ -169,14 +180,14 @@ def journey_outcomes(states: DataFrame) -> DataFrame:
         ("paid_addon", F.col("addon_active")),
         ("no_further_action", ~created & (cls == "none")),
     ]
-    row = states.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(f"n{i}") for i, (_, c) in enumerate(nodes)])
+    row = counts.agg(*[_weighted(c).alias(f"n{i}") for i, (_, c) in enumerate(nodes)])
     idx = {name: i for i, (name, _) in enumerate(nodes)}
     dropped = (F.col("n0") - F.col(f"n{idx['production']}") - F.col(f"n{idx['paid_addon']}")
                - F.col(f"n{idx['no_further_action']}"))
     entries = [F.struct(F.lit(n).alias("node"), F.col(f"n{i}").alias("accounts")) for i, (n, _) in enumerate(nodes)]
     entries.append(F.struct(F.lit("dropped").alias("node"), dropped.alias("accounts")))
     fixed = row.select(F.inline(F.array(*entries)), F.col("n0").alias("total"))
-    groups = (_group_counts(states).groupBy("primary_group").agg(F.sum("accounts").cast("long").alias("accounts"))
+    groups = (_group_counts(counts).groupBy("primary_group").agg(F.sum("accounts").cast("long").alias("accounts"))
               .select(F.concat(F.lit("group:"), F.col("primary_group")).alias("node"), "accounts"))
     # The union holds at most twenty aggregated rows, so one window over all
     # of them (a single partition) is bounded.

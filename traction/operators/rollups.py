@@ -49,19 +49,6 @@ def earliest(order: Sequence[str | Column], value: str | Column) -> Column:
     return F.min(F.struct(*cols, val.alias("_v")))["_v"]
 
 
-def with_earliest(counts: DataFrame, rows: DataFrame, key: str, order: Sequence[str],
-                  value: str, alias: str) -> DataFrame:
-    """Join onto per-key ``counts`` the ``value`` of each key's first row.
-
-    Spark can only aggregate a struct minimum with a sort-based aggregate, so
-    it runs on its own narrow projection of ``rows`` while the counters stay
-    in a code-generated hash aggregate; both results are one row per key.
-    """
-    first = (rows.select(key, *order, value).groupBy(key)
-             .agg(earliest(order, value).alias(alias)))
-    return counts.join(first, key, "left")
-
-
 # --------------------------------------------------------------------------
 # Workflow runs
 # --------------------------------------------------------------------------
@@ -89,6 +76,7 @@ def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE,
 def engagement_aggregates() -> list[Column]:
     """Aggregates of the engagement summary over flat runs."""
     return [
+        earliest(["createdAt", "run_id"], "company_name").alias("company_name"),
         F.count(F.lit(1)).alias("total_executions"),
         F.count_if(F.col("isDebug")).alias("sandbox_executions"),
         F.count_if(~F.col("isDebug")).alias("prod_executions"),
@@ -116,12 +104,18 @@ def company_engagement(runs: DataFrame, since: str | None = RUNS_SINCE,
 
     ``accounts`` (a DataFrame with ``company_id``) optionally restricts the
     runs to a population with a semi join.
+
+    One scan and one de-duplicating shuffle feed a single aggregation. The
+    account name on the earliest run is a struct minimum, which Spark only
+    aggregates sort-based; that costs a per-task sort, where a separate
+    hash-aggregated branch for the counters would read and shuffle the runs a
+    second time. Partial aggregation leaves one row per account per task, so
+    a very large account does not concentrate in one task.
     """
     flat = skill_runs(runs, since)
     if accounts is not None:
         flat = flat.join(accounts.select("company_id"), "company_id", "left_semi")
-    counts = flat.groupBy("company_id").agg(*engagement_aggregates())
-    return (with_earliest(counts, flat, "company_id", ["createdAt", "run_id"], "company_name", "company_name")
+    return (flat.groupBy("company_id").agg(*engagement_aggregates())
             .withColumn("tested_sandbox", F.col("sandbox_executions") > 0)
             .withColumn("went_to_prod", F.col("prod_executions") > 0)
             .select(*ENGAGEMENT_COLUMNS))
@@ -462,8 +456,15 @@ def template_counts(events: DataFrame) -> DataFrame:
 
 
 def template_event_rollup(events: DataFrame) -> DataFrame:
-    """``template_counts`` with the account name on its earliest event."""
-    return with_earliest(template_counts(events), template_events_once(events), "company_id",
-                         ["created_at", "event_id"], "company_name", "company_name").select(
-        "company_id", "company_name", "total_events", "created_templates", "updated_templates",
-        "deleted_templates", "first_event", "last_event", "user_count")
+    """``template_counts`` plus the account name on its earliest event, in
+    the same single aggregation."""
+    action = F.col("action")
+    return (template_events_once(events).groupBy("company_id")
+            .agg(earliest(["created_at", "event_id"], "company_name").alias("company_name"),
+                 F.count(F.lit(1)).alias("total_events"),
+                 F.count_if(action == "CREATE").alias("created_templates"),
+                 F.count_if(action == "UPDATE").alias("updated_templates"),
+                 F.count_if(action == "DELETE").alias("deleted_templates"),
+                 F.min("created_at").alias("first_event"),
+                 F.max("created_at").alias("last_event"),
+                 F.countDistinct("user_id").alias("user_count")))

@@ -312,17 +312,21 @@ def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None
 # --------------------------------------------------------------------------
 
 def _journey_inputs(t: Tables, start=None, end=None, plan=None):
-    usage_groups = _node_usage_groups(t)
+    """Labelled node usage, the population's journey features and the group
+    ranks. Each feeds several branches of the journey plans, so each is
+    checkpointed to the shared folder once (one row per account or fewer)
+    instead of being recomputed from the raw tables by every branch."""
+    usage_groups = _node_usage_groups(t).checkpoint()
     features = attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
                       flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
-                      flags.template_block(t.template_events))
-    ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
+                      flags.template_block(t.template_events)).checkpoint()
+    ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups")).checkpoint()
     return usage_groups, features, ranks
 
 
 def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     t = Tables(spark, base_dir)
-    usage_groups = _node_usage_groups(t)
+    usage_groups = _node_usage_groups(t).checkpoint()
     node_flags = flags.node_type_flags(_pop(t, start, end, plan), usage_groups)
     return journeys.group_popularity(usage_groups, node_flags).select(
         "node_group", "total_nodes", "accounts_using", "rank")
@@ -336,11 +340,11 @@ def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, pla
 
 
 def journey_edges(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
-    return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan))
+    return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan).checkpoint())
 
 
 def journey_outcomes(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
-    return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan))
+    return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan).checkpoint())
 
 
 # --------------------------------------------------------------------------
@@ -544,15 +548,16 @@ def children_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary statistics of runs and workflows per account (one pass over
+    the runs, both measures taken from each account row) and of wallet usage."""
     t = Tables(spark, base_dir)
     engagement = rollups.company_engagement(t.workflow_runs)
-    values = (engagement.select(F.lit("total_executions").alias("measure"),
-                                F.col("total_executions").cast("double").alias("value"))
-              .unionByName(engagement.select(F.lit("workflow_count").alias("measure"),
-                                             F.col("workflow_count").cast("double").alias("value")))
-              .unionByName(t.credit_wallets.select(F.lit("total_used").alias("measure"),
-                                                   F.col("total_used").cast("double").alias("value"))))
-    return metrics.describe(values)
+    per_account = engagement.select(F.inline(F.array(
+        F.struct(F.lit("total_executions").alias("measure"), F.col("total_executions").cast("double").alias("value")),
+        F.struct(F.lit("workflow_count").alias("measure"), F.col("workflow_count").cast("double").alias("value")))))
+    wallets = t.credit_wallets.select(F.lit("total_used").alias("measure"),
+                                      F.col("total_used").cast("double").alias("value"))
+    return metrics.describe(per_account.unionByName(wallets))
 
 
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -180,6 +180,27 @@ def invoice_extract(spark: SparkSession, base_dir: str, since: str | None = roll
     return spark.read.parquet(path)
 
 
+def bot_extract(spark: SparkSession, base_dir: str, since: str | None = SIGNUPS_SINCE) -> DataFrame:
+    """Bots created since ``since`` with their columns (the table carries no
+    secrets), written newest first."""
+    t = Tables(spark, base_dir)
+    rows = extracts.extract_since(t.bots, "created_at", since)
+    path = new_output_dir(spark, "bot_extract")
+    files.write_table(extracts.newest_first(rows, "created_at", "bot_id"), path)
+    return spark.read.parquet(path)
+
+
+def wallet_transaction_extract(spark: SparkSession, base_dir: str,
+                               since: str | None = SIGNUPS_SINCE) -> DataFrame:
+    """Ledger rows since ``since`` with their eleven columns, rows copied as
+    they are (repeats stay), written newest first."""
+    t = Tables(spark, base_dir)
+    rows = extracts.extract_since(t.wallet_transactions, "created_at", since)
+    path = new_output_dir(spark, "wallet_transaction_extract")
+    files.write_table(extracts.newest_first(rows, "created_at", "transaction_id"), path)
+    return spark.read.parquet(path)
+
+
 def accounts_with_subscriptions(spark: SparkSession, base_dir: str, since: str | None = SIGNUPS_SINCE) -> DataFrame:
     t = Tables(spark, base_dir)
     return extracts.accounts_with_subscriptions(t.companies, t.subscriptions, since)

@@ -650,11 +650,12 @@ def account_listing(spark: SparkSession, base_dir: str, start=None, end=None, pl
     return explore.account_listing(features, required_flags, retained_period, found)
 
 
-def account_export_csv(spark: SparkSession, base_dir: str, **params) -> DataFrame:
+def account_export_csv(spark: SparkSession, base_dir: str, path: str | None = None, **params) -> DataFrame:
     """The account listing, also written as one CSV file with a header in
-    display order (newest signup first)."""
+    display order (newest signup first) to ``path`` (by default a new folder
+    below the shared folder)."""
     rows = account_listing(spark, base_dir, **params)
-    files.export_csv(explore.listing_order(rows), new_output_dir(spark, "account_export_csv"))
+    files.export_csv(explore.listing_order(rows), path or new_output_dir(spark, "account_export_csv"))
     return rows
 
 

@@ -130,7 +130,7 @@ def template_block(events: DataFrame) -> Block:
 
 
 def execution_block(runs: DataFrame, since: str | None = RUNS_SINCE) -> Block:
-    flat = rollups.skill_runs(runs, since).select("company_id", "isDebug")
+    flat = rollups.skill_runs(runs, since, columns=["company_id", "isDebug"])
     rollup = (flat.groupBy("company_id")
               .agg(F.count_if(F.col("isDebug")).alias("sandbox_executions"),
                    F.count_if(~F.col("isDebug")).alias("prod_executions")))

@@ -53,24 +53,41 @@ def earliest(order: Sequence[str | Column], value: str | Column) -> Column:
 # Workflow runs
 # --------------------------------------------------------------------------
 
-def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE,
-               require_account: bool = True) -> DataFrame:
+RUN_COLUMNS = ["run_id", "workflowId", "isDebug", "status", "createdAt", "channel", "company_id", "company_name"]
+
+
+def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE, require_account: bool = True,
+               columns: Sequence[str] | None = None) -> DataFrame:
     """Flat SKILL runs since ``since``: one row per run id.
 
     The type, time and account predicates reach the Parquet scan (the account
-    test as a nested-field predicate), and only the used fields are read.
+    test as a nested-field predicate) and only the used fields are read.
+    ``columns`` narrows the flat run to what the caller needs, so the
+    de-duplicating shuffle carries only those columns (``run_id`` is always
+    kept, as it is what makes a run distinct).
     """
     cond = F.col("type") == "SKILL"
     if since is not None:
         cond = cond & (F.col("createdAt") >= ts_lit(since))
     if require_account:
         cond = cond & F.col("data.company.id").isNotNull()
-    return (runs.where(cond)
-            .select("run_id", "workflowId", "isDebug", "status", "createdAt",
-                    F.col("data.channel").alias("channel"),
-                    F.col("data.company.id").alias("company_id"),
-                    F.col("data.company.name").alias("company_name"))
-            .transform(one_per_id))
+    flat = {
+        "run_id": F.col("run_id"), "workflowId": F.col("workflowId"), "isDebug": F.col("isDebug"),
+        "status": F.col("status"), "createdAt": F.col("createdAt"), "channel": F.col("data.channel"),
+        "company_id": F.col("data.company.id"), "company_name": F.col("data.company.name"),
+    }
+    wanted = RUN_COLUMNS if columns is None else ["run_id", *[c for c in columns if c != "run_id"]]
+    return runs.where(cond).select(*[flat[c].alias(c) for c in wanted]).transform(one_per_id)
+
+
+def first_runs(runs: DataFrame, since: str | None = RUNS_SINCE) -> DataFrame:
+    """Per account, the time of its first SKILL run since ``since``. A minimum
+    cannot change with repeated rows, so no de-duplication is needed."""
+    cond = (F.col("type") == "SKILL") & F.col("data.company.id").isNotNull()
+    if since is not None:
+        cond = cond & (F.col("createdAt") >= ts_lit(since))
+    return (runs.where(cond).groupBy(F.col("data.company.id").alias("company_id"))
+            .agg(F.min("createdAt").alias("first_execution")))
 
 
 def engagement_aggregates() -> list[Column]:

@@ -24,6 +24,7 @@ from pyspark.sql.types import DecimalType, LongType, MapType, StringType, Struct
 from traction import schemas
 from traction.operators import explore, extracts, flags, funnels, journeys, metrics, retention, rollups
 from traction.operators.flags import AS_OF, Block, attach
+from traction.functions.expressions import ts_lit
 from traction.operators.population import population, signup_week
 from traction.session import new_output_dir
 from traction.sources import files
@@ -432,8 +433,8 @@ def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None,
 
 def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     t = Tables(spark, base_dir)
-    engagement = rollups.company_engagement(t.workflow_runs).select("company_id", "first_execution")
-    features = _pop(t, start, end, plan, ("company_id", "created_at")).join(engagement, "company_id", "inner")
+    first = rollups.first_runs(t.workflow_runs)
+    features = _pop(t, start, end, plan, ("company_id", "created_at")).join(first, "company_id", "inner")
     return metrics.time_to_first_run(features)
 
 
@@ -476,7 +477,6 @@ def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None,
     """Overview figures for a signup range; the default range runs from the
     later of the first signup and ``floor`` to the last signup, computed by
     scalar subqueries inside the plan."""
-    from traction.functions.expressions import ts_lit
     t = Tables(spark, base_dir)
     default_start, default_end = metrics.default_date_range(t.companies, floor)
     lo = ts_lit(start) if start is not None else default_start
@@ -572,7 +572,9 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary statistics of runs and workflows per account (one pass over
     the runs, both measures taken from each account row) and of wallet usage."""
     t = Tables(spark, base_dir)
-    engagement = rollups.company_engagement(t.workflow_runs)
+    engagement = (rollups.skill_runs(t.workflow_runs, columns=["company_id", "workflowId"])
+                  .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions"),
+                                             F.countDistinct("workflowId").alias("workflow_count")))
     per_account = engagement.select(F.inline(F.array(
         F.struct(F.lit("total_executions").alias("measure"), F.col("total_executions").cast("double").alias("value")),
         F.struct(F.lit("workflow_count").alias("measure"), F.col("workflow_count").cast("double").alias("value")))))
@@ -606,9 +608,13 @@ def sandbox_only_accounts(spark: SparkSession, base_dir: str, start=None, end=No
     """Population accounts with a sandbox run and no production run: the
     accounts that ran in the sandbox minus those that ran in production."""
     t = Tables(spark, base_dir)
-    runs = rollups.skill_runs(t.workflow_runs, since).select("company_id", "isDebug")
-    sandbox = runs.where(F.col("isDebug")).select("company_id")
-    production = runs.where(~F.col("isDebug")).select("company_id")
+    cond = ((F.col("type") == "SKILL") & F.col("data.company.id").isNotNull()
+            & (F.col("createdAt") >= ts_lit(since) if since is not None else F.lit(True)))
+    runs = t.workflow_runs.where(cond).select(F.col("data.company.id").alias("company_id"), "isDebug")
+    # Distinct ids are aggregated map-side, so the largest account adds one
+    # row per task to the join, not all of its runs.
+    sandbox = runs.where(F.col("isDebug")).select("company_id").distinct()
+    production = runs.where(~F.col("isDebug")).select("company_id").distinct()
     pop = _pop(t, start, end, plan)
     return pop.join(sandbox, "company_id", "left_semi").join(production, "company_id", "left_anti")
 
@@ -620,7 +626,9 @@ def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_run_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return metrics.approx_run_quantiles(rollups.company_engagement(t.workflow_runs))
+    runs = rollups.skill_runs(t.workflow_runs, columns=["company_id"])
+    per_account = runs.groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions"))
+    return metrics.approx_run_quantiles(per_account)
 
 
 # --------------------------------------------------------------------------

@@ -69,6 +69,11 @@ def week_label(monday: str | Column) -> Column:
                     F.date_format(F.date_add(monday, 6), "MMM dd"))
 
 
+def week_label_with_size(monday: str | Column, size: str | Column) -> Column:
+    """``'Nov 17 - Nov 23 (n=12)'``: the week label with the cohort size."""
+    return F.concat(week_label(monday), F.lit(" (n="), as_col(size).cast("string"), F.lit(")"))
+
+
 def utc_timestamp_text(ts: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSSSSS`` of a timestamp in UTC, whatever the
     session time zone."""
@@ -131,6 +136,11 @@ def ratio_or_null(n: str | Column, d: str | Column, scale: float = 100.0) -> Col
     return ratio * F.lit(scale)
 
 
+def percent_text(n: str | Column, d: str | Column, digits: int = 1) -> Column:
+    """``percent`` rounded half to even and formatted as ``'12.5%'``."""
+    return F.format_string(f"%.{digits}f%%", round_half_even(percent(n, d), digits))
+
+
 def round_half_even(c: str | Column, digits: int = 1) -> Column:
     """Round half to even at ``digits`` places, the way NumPy and pandas do.
 
@@ -176,3 +186,45 @@ def fill_defaults(df, defaults: Mapping[str, object]):
     """Replace nulls with defaults column by column, keeping column types."""
     return df.withColumns({name: F.coalesce(F.col(name), F.lit(value).cast(df.schema[name].dataType))
                            for name, value in defaults.items()})
+
+
+def to_utc(text: str | Column) -> Column:
+    """Parse ISO-8601 text into a timestamp: an offset or ``Z`` is honoured and
+    text without one is taken as UTC, whatever the session time zone; bad
+    text becomes null."""
+    t = F.regexp_replace(F.trim(as_col(text)), " ", "T")
+    has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
+    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.coalesce(*[F.try_to_timestamp(with_zone, F.lit(fmt)) for fmt in (
+        "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX", "yyyy-MM-dd'T'HH:mm[:ss]XXX", "yyyy-MM-ddXXX")])
+
+
+DATE_COLUMN_SUFFIXES = ("_at", "_date")
+DATE_COLUMN_NAMES = ("first_subscription", "first_execution", "last_execution")
+
+
+def parse_date_columns(df, suffixes=DATE_COLUMN_SUFFIXES, names=DATE_COLUMN_NAMES):
+    """Parse every text column whose name ends with a date suffix or is a
+    known date column into a UTC timestamp; bad text becomes null."""
+    targets = [f.name for f in df.schema.fields
+               if f.dataType.simpleString() == "string"
+               and (f.name.endswith(tuple(suffixes)) or f.name in names)]
+    return df.withColumns({name: to_utc(name) for name in targets})
+
+
+def nested_field(path: str) -> Column:
+    """A dotted document path such as ``data.company.id``."""
+    return F.col(path)
+
+
+def has_field(path: str) -> Column:
+    """Whether a dotted document path holds a value (a null parent counts as
+    missing)."""
+    return F.col(path).isNotNull()
+
+
+def sort_rows(df, keys):
+    """Order final rows by ``(column, ascending)`` pairs with nulls last in
+    both directions, then by every key column, so ties are deterministic."""
+    order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
+    return df.orderBy(*order)

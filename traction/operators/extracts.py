@@ -62,3 +62,24 @@ def account_payment_methods(methods: DataFrame, customers: DataFrame) -> DataFra
     """Payment methods resolved to their account through billing customers."""
     owners = customers.select(F.col("id").alias("customer_id"), "company_id")
     return methods.join(owners, "customer_id", "inner")
+
+
+def subscription_items_from_parts(subs: DataFrame, items: DataFrame, products: DataFrame,
+                                  since: str | None = None) -> DataFrame:
+    """One row per subscription item with its product name, from the
+    normalised billing tables (subscriptions, items, products)."""
+    subs = extract_since(subs, "created_at", since)
+    named = items.join(products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name")),
+                       "product_id", "inner")
+    return subs.join(named, "subscription_id", "inner")
+
+
+def live_nodes_from_parts(nodes: DataFrame, workflows: DataFrame, apps: DataFrame) -> DataFrame:
+    """Nodes resolved to their account through workflow and app, dropping
+    soft-deleted nodes and workflows (apps are not checked)."""
+    live_workflows = workflows.where(F.col("deletedAt").isNull()).select(
+        F.col("id").alias("workflowId"), "appId")
+    owners = apps.select(F.col("id").alias("appId"), F.col("companyId").alias("company_id"))
+    return (nodes.where(F.col("deletedAt").isNull())
+            .join(live_workflows, "workflowId", "inner")
+            .join(owners, "appId", "inner"))

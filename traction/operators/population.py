@@ -7,12 +7,13 @@ bounds are inclusive timestamps and become Parquet filters. Internal accounts
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traction.functions.expressions import contains_any_ci, normalize_name, ts_lit, week_start, utc_date
+from traction.functions.expressions import contains_any_ci, normalize_name, to_utc_datetime, ts_lit, utc_date
 
 STAFF_EMAIL_PATTERNS = ("@corp.example", "impersonate")
 VENDOR_SLUG_PATTERNS = ("vendorlab",)
@@ -40,8 +41,13 @@ def population(companies: DataFrame, start: str | None = None, end: str | None =
 
 
 def signup_week(companies: DataFrame, week: str) -> DataFrame:
-    """Accounts that signed up in the Monday-based week starting ``week``."""
-    return companies.where(week_start(utc_date("created_at")) == F.lit(week).cast("date"))
+    """Accounts that signed up in the Monday-based (UTC) week starting on the
+    Monday ``week``, as a range on ``created_at`` so that it reaches the scan."""
+    start = to_utc_datetime(week)
+    if start.weekday() != 0:
+        raise ValueError(f"{week} is not a Monday")
+    end = start + dt.timedelta(days=7)
+    return companies.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
 
 
 def names_frame(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -64,5 +70,12 @@ def exclude_internal(companies: DataFrame, excluded_names: DataFrame | None = No
     kept = companies.where(~internal)
     if excluded_names is None:
         return kept
-    keyed = kept.withColumn("name_key", normalize_name("company_name"))
+    return exclude_listed(kept, excluded_names)
+
+
+def exclude_listed(accounts: DataFrame, excluded_names: DataFrame) -> DataFrame:
+    """Drop accounts whose normalised name is in ``excluded_names``
+    (``name_key`` column). An anti join keeps null names, which a ``NOT IN``
+    would drop; the list is small and Spark broadcasts it once measured."""
+    keyed = accounts.withColumn("name_key", normalize_name("company_name"))
     return keyed.join(excluded_names.select("name_key").distinct(), "name_key", "left_anti").drop("name_key")

@@ -23,6 +23,15 @@ def read_exclusion_list(spark: SparkSession, path: str, field: str = "excluded_c
             .where(F.col("name_key").isNotNull()).distinct())
 
 
+def read_positional(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """A CSV export whose header is in another language or spelling: the
+    header line is skipped and columns are named by position."""
+    df = spark.read.option("header", True).csv(path)
+    if len(df.columns) != len(names):
+        raise ValueError(f"{path} has {len(df.columns)} columns, expected {len(names)}")
+    return df.toDF(*names)
+
+
 def source_inventory(tables: Mapping[str, DataFrame | None], time_columns: Mapping[str, str]) -> DataFrame:
     """Rows, distinct first-column keys and creation-time span per table.
 

@@ -240,16 +240,27 @@ def conversion_by_segment(features: DataFrame, by: str = "plan") -> DataFrame:
 def segment_summary(features: DataFrame) -> DataFrame:
     """Subscribed, active, trialing and production shares of the base, and
     the environment split of unsubscribed accounts (null environments stay
-    in that denominator but get no row)."""
-    row = features.agg(F.count(F.lit(1)).alias("n"), F.count_if("has_subscription").alias("subscribed"),
-                       F.count_if("has_active_subscription").alias("active"),
-                       F.count_if("has_trialing").alias("trialing"),
-                       F.count_if("has_prod_channel").alias("production"))
+    in that denominator but get no row).
+
+    Accounts are first counted per (environment, four flags): a table of at
+    most a few rows per environment, from which both sections are taken.
+    """
+    flag_cols = ["has_subscription", "has_active_subscription", "has_trialing", "has_prod_channel"]
+    counts = features.groupBy("environment", *flag_cols).agg(F.count(F.lit(1)).alias("n"))
+
+    def total(cond: Column | None = None) -> Column:
+        picked = F.col("n") if cond is None else F.when(cond, F.col("n"))
+        return F.coalesce(F.sum(picked), F.lit(0)).cast("long")
+
+    row = counts.agg(total().alias("n"), total(F.col("has_subscription")).alias("subscribed"),
+                     total(F.col("has_active_subscription")).alias("active"),
+                     total(F.col("has_trialing")).alias("trialing"),
+                     total(F.col("has_prod_channel")).alias("production"))
     shares = _inline_rows(row, [
         {"section": F.lit("share"), "measure": F.lit(m), "accounts": F.col(m), "pct": percent(m, "n")}
         for m in ("subscribed", "active", "trialing", "production")])
-    unsub = features.where(~F.col("has_subscription"))
-    envs = unsub.groupBy("environment").agg(F.count(F.lit(1)).alias("accounts"))
+    envs = (counts.where(~F.col("has_subscription")).groupBy("environment")
+            .agg(F.sum("n").cast("long").alias("accounts")))
     # One row per environment value: the window spans only those rows.
     env_rows = (envs.withColumn("pct", percent("accounts", F.sum("accounts").over(Window.partitionBy())))
                 .where(F.col("environment").isNotNull())

@@ -605,18 +605,18 @@ def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, pl
 
 def sandbox_only_accounts(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                           since: str | None = rollups.RUNS_SINCE) -> DataFrame:
-    """Population accounts with a sandbox run and no production run: the
-    accounts that ran in the sandbox minus those that ran in production."""
+    """Population accounts with a sandbox run and no production run (runs of
+    unknown mode are ignored): accounts that ran in the sandbox minus those
+    that ran in production, from one pass over the runs."""
     t = Tables(spark, base_dir)
     cond = ((F.col("type") == "SKILL") & F.col("data.company.id").isNotNull()
             & (F.col("createdAt") >= ts_lit(since) if since is not None else F.lit(True)))
-    runs = t.workflow_runs.where(cond).select(F.col("data.company.id").alias("company_id"), "isDebug")
-    # Distinct ids are aggregated map-side, so the largest account adds one
-    # row per task to the join, not all of its runs.
-    sandbox = runs.where(F.col("isDebug")).select("company_id").distinct()
-    production = runs.where(~F.col("isDebug")).select("company_id").distinct()
-    pop = _pop(t, start, end, plan)
-    return pop.join(sandbox, "company_id", "left_semi").join(production, "company_id", "left_anti")
+    modes = (t.workflow_runs.where(cond)
+             .groupBy(F.col("data.company.id").alias("company_id"))
+             .agg(F.bool_or(F.coalesce(F.col("isDebug"), F.lit(False))).alias("sandbox"),
+                  F.bool_or(F.coalesce(~F.col("isDebug"), F.lit(False))).alias("production")))
+    sandbox_only = modes.where(F.col("sandbox") & ~F.col("production")).select("company_id")
+    return _pop(t, start, end, plan).join(sandbox_only, "company_id", "left_semi")
 
 
 def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:

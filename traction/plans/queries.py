@@ -335,14 +335,16 @@ def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None
 
 def _journey_inputs(t: Tables, start=None, end=None, plan=None):
     """Labelled node usage, the population's journey features and the group
-    ranks. Each feeds several branches of the journey plans, so each is
-    checkpointed to the shared folder once (one row per account or fewer)
-    instead of being recomputed from the raw tables by every branch."""
+    ranks. Usage and features feed several branches of the journey plans, so
+    each is checkpointed to the shared folder once (one row per account or
+    per account and node type) instead of being recomputed from the raw
+    tables by every branch; the ranks (at most six rows) are computed from
+    them."""
     usage_groups = _node_usage_groups(t).checkpoint()
     features = attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
                       flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
                       flags.template_block(t.template_events)).checkpoint()
-    ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups")).checkpoint()
+    ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
     return usage_groups, features, ranks
 
 
@@ -362,11 +364,11 @@ def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, pla
 
 
 def journey_edges(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
-    return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan).checkpoint())
+    return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan))
 
 
 def journey_outcomes(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
-    return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan).checkpoint())
+    return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan))
 
 
 # --------------------------------------------------------------------------

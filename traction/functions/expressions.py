@@ -21,6 +21,7 @@ NODE_TYPE_NAMES = {3: "message", 5: "code", 14: "conditional", 16: "skill", 18:
 
 
 def as_col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -107,6 +108,7 @@ def contains_ci(c: str | Column, text: str) -> Column:
 
 
 def contains_any_ci(c: str | Column, texts: Iterable[str]) -> Column:
+    """Whether the value contains any of ``texts``, ignoring case; null never matches."""
     cond = F.lit(False)
     for text in texts:
         cond = cond | contains_ci(c, text)

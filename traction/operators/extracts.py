@@ -23,6 +23,7 @@ def extract_since(df: DataFrame, time_col: str, since: str | None, columns: Sequ
 
 
 def newest_first(df: DataFrame, time_col: str, key: str) -> DataFrame:
+    """Order by ``time_col`` descending (nulls last), then ``key``."""
     return df.orderBy(F.col(time_col).desc_nulls_last(), F.asc(key))
 
 

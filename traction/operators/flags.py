@@ -62,6 +62,7 @@ def _flags_of(accounts: DataFrame, block: Block, base: tuple[str, ...] = ("compa
 
 def subscription_block(subs: DataFrame, builder: str = BUILDER_PATTERN,
                        addon: str = ADDON_PATTERN) -> Block:
+    """Eight subscription flags; product and status must hold on the same item."""
     is_builder = contains_ci("product_name", builder)
     is_addon = contains_ci("product_name", addon)
     active = F.col("status") == "ACTIVE"
@@ -83,6 +84,7 @@ def subscription_block(subs: DataFrame, builder: str = BUILDER_PATTERN,
 
 
 def bot_block(bots: DataFrame, require_active: bool = True) -> Block:
+    """Bot presence, live production channel and bot count."""
     live = F.col("in_production")
     if require_active:
         live = live & (F.col("state") == 1)
@@ -96,6 +98,7 @@ def bot_block(bots: DataFrame, require_active: bool = True) -> Block:
 
 
 def wallet_block(wallets: DataFrame) -> Block:
+    """Usage and over-allowance flags with summed usage and allowance."""
     used = F.col("total_used")
     over = F.coalesce(used > F.col("free_conversations").cast("decimal(20,0)"), F.lit(False))
     rollup = (wallets.where(F.col("company_id").isNotNull())
@@ -110,6 +113,7 @@ def wallet_block(wallets: DataFrame) -> Block:
 
 
 def payment_block(invoices: DataFrame) -> Block:
+    """Positive payments, one per invoice id."""
     paid = (invoices.where(F.col("company_id").isNotNull() & (F.col("amount_paid") > 0))
             .select("id", "company_id", "amount_paid")
             .transform(rollups.one_per_id))
@@ -123,6 +127,7 @@ TEMPLATE_COUNTERS = ["total_events", "created_templates", "updated_templates", "
 
 
 def template_block(events: DataFrame) -> Block:
+    """Template event counters and whether a template was created."""
     rollup = rollups.template_counts(events).select("company_id", *TEMPLATE_COUNTERS)
     return Block(rollup, {name: 0 for name in TEMPLATE_COUNTERS},
                  {"has_template_usage": F.col("created_templates") > 0},
@@ -130,6 +135,7 @@ def template_block(events: DataFrame) -> Block:
 
 
 def execution_block(runs: DataFrame, since: str | None = RUNS_SINCE) -> Block:
+    """Sandbox and production run counts and the run flags."""
     flat = rollups.skill_runs(runs, since, columns=["company_id", "isDebug"])
     rollup = (flat.groupBy("company_id")
               .agg(F.count_if(F.col("isDebug")).alias("sandbox_executions"),
@@ -144,6 +150,7 @@ def execution_block(runs: DataFrame, since: str | None = RUNS_SINCE) -> Block:
 
 
 def duration_block(app_sessions: DataFrame) -> Block:
+    """Minutes in the app, mean session minutes and measured sessions."""
     rollup = rollups.session_duration_rollup(app_sessions)
     return Block(rollup, {"total_time_minutes": 0.0, "avg_session_minutes": 0.0, "session_count": 0},
                  columns=["total_time_minutes", "avg_session_minutes", "session_count"])

@@ -47,6 +47,7 @@ def unpivot_stages(row: DataFrame, stages: Sequence[Stage],
 
 def funnel(accounts: DataFrame, stages: Sequence[Stage],
            measures: Callable[[int, Column, Column | None, Column], dict[str, Column]]) -> DataFrame:
+    """Count every stage in one aggregation and expand to one row per stage."""
     return unpivot_stages(stage_counts_row(accounts, stages), stages, measures)
 
 
@@ -84,6 +85,7 @@ def signed_drop_and_kept(i: int, cur: Column, prev: Column | None, first: Column
 
 
 def share_of_first(column: str, digits: int | None = None):
+    """A measure giving each stage's share of the first stage."""
     def measure(i: int, cur: Column, prev: Column | None, first: Column) -> dict[str, Column]:
         value = percent(cur, first)
         if digits is not None:
@@ -148,6 +150,7 @@ def addon_funnel(features: DataFrame) -> DataFrame:
 
 
 def subscription_funnel(features: DataFrame) -> DataFrame:
+    """Signups, subscriptions by product, active, and accounts flagged in production."""
     return funnel(features, stages_of(SUBSCRIPTION_STAGES), share_of_first("pct_of_signups", 1))
 
 

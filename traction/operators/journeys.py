@@ -70,6 +70,7 @@ def primary_group(node_flags: DataFrame, ranks: DataFrame) -> DataFrame:
 
 
 def product_class(ran: Column, addon: Column) -> Column:
+    """'both', 'workflows_only', 'addon_only' or 'none'."""
     return (F.when(ran & addon, "both").when(ran, "workflows_only")
             .when(addon, "addon_only").otherwise("none"))
 

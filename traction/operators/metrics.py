@@ -140,6 +140,7 @@ def latest_days(daily: DataFrame, n: int = 10) -> DataFrame:
 
 
 def weekly_signups(accounts: DataFrame) -> DataFrame:
+    """Signups per Monday-based UTC week."""
     return accounts.groupBy(week_start(utc_date("created_at")).alias("signup_week")).agg(
         F.count(F.lit(1)).alias("signups"))
 

@@ -238,6 +238,7 @@ def _builder_edit_aggregates() -> list[Column]:
 
 
 def builder_edits(activity: DataFrame, since: str | None = RUNS_SINCE) -> DataFrame:
+    """Builder edits since ``since``, one row per activity id."""
     df = activity
     if since is not None:
         df = df.where(F.col("createdAt") >= ts_lit(since))
@@ -453,6 +454,7 @@ def session_duration_rollup(app_sessions: DataFrame) -> DataFrame:
 
 
 def template_events_once(events: DataFrame) -> DataFrame:
+    """Template events with an account, one row per event id."""
     return (events.where(F.col("company_id").isNotNull())
             .select("event_id", "company_id", "company_name", "user_id", "action", "created_at")
             .transform(one_per_id))

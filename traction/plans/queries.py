@@ -97,22 +97,31 @@ def node_usage_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wallet_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per usage wallet: over the free allowance, paid excess and share of the allowance used."""
     return rollups.wallet_usage(Tables(spark, base_dir).credit_wallets)
 
 
 def wallet_ledger_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: ledger rows, charges, amounts charged and credited, first and last transaction,
+    actions and statuses."""
     return rollups.wallet_ledger_rollup(Tables(spark, base_dir).wallet_transactions)
 
 
 def subscription_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: subscription items, distinct subscriptions, statuses, products, first subscription
+    and product flags."""
     return rollups.subscription_rollup(Tables(spark, base_dir).subscriptions)
 
 
 def bot_rollup(spark: SparkSession, base_dir: str, since: str | None = None) -> DataFrame:
+    """Per account: bots, bots in production, connected bots, channel types, states, first and last
+    creation."""
     return rollups.bot_rollup(Tables(spark, base_dir).bots, since)
 
 
 def invoice_rollup(spark: SparkSession, base_dir: str, since: str | None = rollups.BILLING_SINCE) -> DataFrame:
+    """Per account: invoices of the recent window, net paid, invoiced, paying invoices, payments,
+    statuses and reasons."""
     return rollups.invoice_rollup(Tables(spark, base_dir).invoices, since)
 
 
@@ -123,6 +132,7 @@ def session_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def session_duration_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: minutes in the app over closed sessions, mean session minutes and measured sessions."""
     return rollups.session_duration_rollup(Tables(spark, base_dir).app_sessions)
 
 
@@ -133,6 +143,7 @@ def template_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def execution_breakdown(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Runs since ``since`` by mode, channel and UTC day, with failure counts and rates."""
     return rollups.execution_breakdown(Tables(spark, base_dir).workflow_runs, since)
 
 
@@ -203,6 +214,8 @@ def wallet_transaction_extract(spark: SparkSession, base_dir: str,
 
 
 def accounts_with_subscriptions(spark: SparkSession, base_dir: str, since: str | None = SIGNUPS_SINCE) -> DataFrame:
+    """Every account with each of its subscription items since ``since``; accounts without items keep
+    one row."""
     t = Tables(spark, base_dir)
     return extracts.accounts_with_subscriptions(t.companies, t.subscriptions, since)
 
@@ -212,46 +225,55 @@ def accounts_with_subscriptions(spark: SparkSession, base_dir: str, since: str |
 # --------------------------------------------------------------------------
 
 def subscription_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: eight subscription flags (any, active, trialing; builder; add-on active and trialing)."""
     t = Tables(spark, base_dir)
     return flags.subscription_flags(t.companies, t.subscriptions)
 
 
 def bot_flags(spark: SparkSession, base_dir: str, require_active: bool = True) -> DataFrame:
+    """Per account: has a bot, has a live production channel, and how many bots."""
     t = Tables(spark, base_dir)
     return flags.bot_flags(t.companies, t.bots, require_active)
 
 
 def wallet_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: used conversations, went over the free allowance, summed usage and allowance."""
     t = Tables(spark, base_dir)
     return flags.wallet_flags(t.companies, t.credit_wallets)
 
 
 def payment_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: paid an invoice and the total of positive payments."""
     t = Tables(spark, base_dir)
     return flags.payment_flags(t.companies, t.invoices)
 
 
 def template_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: template event counters and whether it created a template."""
     t = Tables(spark, base_dir)
     return flags.template_flags(t.companies, t.template_events)
 
 
 def execution_flags(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Per account: sandbox and production run counts and the three run flags."""
     t = Tables(spark, base_dir)
     return flags.execution_flags(t.companies, t.workflow_runs, since)
 
 
 def node_type_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: node-type groups built, live node total and whether it built any node."""
     t = Tables(spark, base_dir)
     return flags.node_type_flags(t.companies, _node_usage_groups(t))
 
 
 def lifecycle_features(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per account: days from signup to first and last session and to ``as_of``, active days and sessions."""
     t = Tables(spark, base_dir)
     return flags.lifecycle_features(t.companies, t.app_sessions, as_of)
 
 
 def retention_flags(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Per account: last session on or after day 1 and weeks 1 to 8 after signup."""
     t = Tables(spark, base_dir)
     return flags.retention_flags(t.companies, t.app_sessions, as_of)
 
@@ -290,6 +312,7 @@ def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = No
 
 
 def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Eight-stage funnel of the usage-billed builder product with signed drop and kept ratio."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.execution_block(t.workflow_runs),
                       flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices))
@@ -297,6 +320,7 @@ def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, pla
 
 
 def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Add-on funnel: started, trialing, created a template (whole population), paying."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
                       flags.template_block(t.template_events))
@@ -304,6 +328,7 @@ def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=
 
 
 def subscription_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Signups, subscriptions by product, active subscriptions and accounts flagged in production."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "in_production")),
                       flags.subscription_block(t.subscriptions))
@@ -311,18 +336,21 @@ def subscription_funnel(spark: SparkSession, base_dir: str, start=None, end=None
 
 
 def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Add-on starts, trials and paid add-ons as shares of signups, with the trial-to-paid rate."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions))
     return funnels.trial_funnel(features)
 
 
 def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Four conversion slices from stage totals: no bot, bot without production, production not paid, paid."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices))
     return funnels.conversion_status(features)
 
 
 def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Accounts and mean minutes in the app per furthest stage reached."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices),
                       flags.duration_block(t.app_sessions))
@@ -349,6 +377,7 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
 
 
 def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Node-type groups with nodes built overall, accounts using each and their rank ('other' last)."""
     t = Tables(spark, base_dir)
     usage_groups = _node_usage_groups(t).checkpoint()
     node_flags = flags.node_type_flags(_pop(t, start, end, plan), usage_groups)
@@ -357,6 +386,7 @@ def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=Non
 
 
 def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Per account journey state: node group, product class, sandbox, production, templates, paid add-on."""
     t = Tables(spark, base_dir)
     _, features, ranks = _journey_inputs(t, start, end, plan)
     primary = journeys.primary_group(features.select("company_id", "node_groups"), ranks)
@@ -364,10 +394,12 @@ def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, pla
 
 
 def journey_edges(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Weighted edges of the account journey flow, for a flow diagram."""
     return journeys.journey_edges(journey_states(spark, base_dir, start, end, plan))
 
 
 def journey_outcomes(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Accounts and share of signups at every node of the account journey flow."""
     return journeys.journey_outcomes(journey_states(spark, base_dir, start, end, plan))
 
 
@@ -382,12 +414,14 @@ def _lifecycle_pop(t: Tables, start=None, end=None, plan=None, as_of: str = AS_O
 
 def retention_curve(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                     as_of: str = AS_OF) -> DataFrame:
+    """Retention curve from day 1 to week 8 with a 100% day-0 row, from each account's last session."""
     t = Tables(spark, base_dir)
     return retention.retention_curve(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def retention_by_segment(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                          as_of: str = AS_OF) -> DataFrame:
+    """Retention curves for all accounts, builder subscribers and add-on subscribers."""
     t = Tables(spark, base_dir)
     accounts = _lifecycle_pop(t, start, end, plan, as_of, [flags.subscription_block(t.subscriptions)])
     segments = [("all", F.lit(True)), ("builder", F.col("has_builder")), ("addon", F.col("has_addon"))]
@@ -397,24 +431,28 @@ def retention_by_segment(spark: SparkSession, base_dir: str, start=None, end=Non
 
 def cohort_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                      as_of: str = AS_OF) -> DataFrame:
+    """Weekly signup cohorts: size, eligible, retained and rate per retention period."""
     t = Tables(spark, base_dir)
     return retention.cohort_retention(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def cohort_matrix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                   as_of: str = AS_OF) -> DataFrame:
+    """Cohort-by-period matrix of retention rates, one row per signup week."""
     t = Tables(spark, base_dir)
     return retention.cohort_matrix(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def retention_headline(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                        as_of: str = AS_OF) -> DataFrame:
+    """Population size with the day 1, week 1 and week 4 retention rates."""
     t = Tables(spark, base_dir)
     return retention.retention_headline(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def bounded_weekly_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
                              as_of: str = AS_OF) -> DataFrame:
+    """Share of eligible accounts active during each of the nine weeks after signup."""
     t = Tables(spark, base_dir)
     return retention.bounded_weekly_retention(_pop(t, start, end, plan, ("company_id", "created_at")),
                                               t.app_sessions, as_of)
@@ -425,6 +463,7 @@ def bounded_weekly_retention(spark: SparkSession, base_dir: str, start=None, end
 # --------------------------------------------------------------------------
 
 def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Accounts that ran a workflow, only logged in, or never logged in."""
     t = Tables(spark, base_dir)
     has_session = Block(t.app_sessions.where(F.col("company_id").isNotNull())
                         .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_sessions")),
@@ -434,6 +473,7 @@ def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None,
 
 
 def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Distribution of days from signup to the first workflow run."""
     t = Tables(spark, base_dir)
     first = rollups.first_runs(t.workflow_runs)
     features = _pop(t, start, end, plan, ("company_id", "created_at")).join(first, "company_id", "inner")
@@ -441,6 +481,8 @@ def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None,
 
 
 def account_timeline(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None) -> DataFrame:
+    """Every account's events across sources (signup, subscriptions, bots, payments, sessions,
+    templates, runs)."""
     t = Tables(spark, base_dir)
     ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
     timeline = explore.account_timeline(t.companies, t.subscriptions, t.bots, t.invoices, t.app_sessions,
@@ -449,27 +491,32 @@ def account_timeline(spark: SparkSession, base_dir: str, company_ids: Sequence[i
 
 
 def weekly_signup_growth(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Signups per observed week with the previous week's count and percent change."""
     t = Tables(spark, base_dir)
     return metrics.weekly_signup_growth(_pop(t, start, end, plan, ("created_at",)))
 
 
 def daily_signups(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Signups per UTC day over the days that have any."""
     t = Tables(spark, base_dir)
     return metrics.daily_signups(_pop(t, start, end, plan, ("created_at",)))
 
 
 def daily_signup_stats(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Mean, minimum and maximum daily signups over observed and calendar days."""
     t = Tables(spark, base_dir)
     return metrics.daily_signup_stats(_pop(t, start, end, plan, ("created_at",)))
 
 
 def latest_daily_signups(spark: SparkSession, base_dir: str, n: int = 10, start=None, end=None,
                          plan=None) -> DataFrame:
+    """The ``n`` most recent days with signups."""
     t = Tables(spark, base_dir)
     return metrics.latest_days(metrics.daily_signups(_pop(t, start, end, plan, ("created_at",))), n)
 
 
 def signup_week_list(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Monday-based signup weeks with labels and sizes, for choosing a cohort."""
     t = Tables(spark, base_dir)
     return metrics.signup_week_list(_pop(t, start, end, plan, ("created_at",)))
 
@@ -493,6 +540,7 @@ def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None,
 
 
 def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Subscribers, self-service and flagged-production accounts, workflow runners and their shares."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan", "in_production")),
                       flags.subscription_block(t.subscriptions), flags.execution_block(t.workflow_runs))
@@ -500,6 +548,7 @@ def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan
 
 
 def product_conversion(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Builder over-allowance rate, add-on adoption and activation, and the share not trialing."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
                       flags.wallet_block(t.credit_wallets))
@@ -507,6 +556,7 @@ def product_conversion(spark: SparkSession, base_dir: str, start=None, end=None,
 
 
 def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Per plan: accounts, subscribed, active, in production and the three rates."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions),
                       flags.bot_block(t.bots))
@@ -516,6 +566,8 @@ def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None,
 
 def segment_summary(spark: SparkSession, base_dir: str, plan: str | None = None, start=None,
                     end=None) -> DataFrame:
+    """Shares of subscribed, active, trialing and production accounts, and the environment split of
+    unsubscribed ones."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "environment")),
                       flags.subscription_block(t.subscriptions), flags.bot_block(t.bots))
@@ -523,6 +575,7 @@ def segment_summary(spark: SparkSession, base_dir: str, plan: str | None = None,
 
 
 def plan_product_mix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Accounts by plan class, by product held and by add-on status (overlapping groups)."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions))
     return metrics.plan_and_product_mix(features)
@@ -530,40 +583,48 @@ def plan_product_mix(spark: SparkSession, base_dir: str, start=None, end=None, p
 
 def product_match_counts(spark: SparkSession, base_dir: str,
                          families: dict[str, str] | None = None) -> DataFrame:
+    """Subscription items matching each product family."""
     t = Tables(spark, base_dir)
     families = families or {"builder": rollups.BUILDER_PATTERN, "addon": rollups.ADDON_PATTERN}
     return metrics.product_match_counts(rollups.subscription_items(t.subscriptions, ["product_name"]), families)
 
 
 def free_tier_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallets with usage, wallets over the free allowance and their ratio."""
     return metrics.free_tier_conversion(Tables(spark, base_dir).credit_wallets)
 
 
 def usage_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallets by share of the free allowance used, in right-closed bins with empty bins shown."""
     return metrics.usage_histogram(rollups.wallet_usage(Tables(spark, base_dir).credit_wallets))
 
 
 def active_day_buckets(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Accounts with sessions by distinct active days in fixed ranges."""
     t = Tables(spark, base_dir)
     return metrics.active_day_buckets(_lifecycle_pop(t, start, end, plan))
 
 
 def active_day_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with at least 1, 7, 14 and 28 distinct active days."""
     return metrics.active_day_thresholds(rollups.session_rollup(Tables(spark, base_dir).app_sessions))
 
 
 def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Total time in the app and the accounts that spent any."""
     t = Tables(spark, base_dir)
     return metrics.time_in_app(attach(_pop(t, start, end, plan), flags.duration_block(t.app_sessions)))
 
 
 def product_status_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscription items by product and status with row, column and grand totals."""
     t = Tables(spark, base_dir)
     return metrics.crosstab_with_totals(rollups.subscription_items(t.subscriptions, ["product_name", "status"]),
                                         "product_name", "status")
 
 
 def children_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and rows-per-account distribution for bots, subscription items and wallets."""
     t = Tables(spark, base_dir)
     return metrics.children_per_account({
         "bots": t.bots, "subscriptions": rollups.subscription_items(t.subscriptions, ["company_id"]),
@@ -586,6 +647,7 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and percent of each value of categorical account, subscription and bot fields."""
     t = Tables(spark, base_dir)
     parts = [metrics.value_frequency(t.companies, ["plan", "environment"], "companies"),
              metrics.value_frequency(rollups.subscription_items(t.subscriptions, ["status", "product_name"]),
@@ -599,6 +661,7 @@ def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Overlap of workflow runners and add-on holders."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs),
                       flags.subscription_block(t.subscriptions))
@@ -622,11 +685,13 @@ def sandbox_only_accounts(spark: SparkSession, base_dir: str, start=None, end=No
 
 
 def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct active users per account across sessions and template events."""
     t = Tables(spark, base_dir)
     return metrics.approx_distinct_users([t.app_sessions, t.template_events])
 
 
 def approx_run_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of runs per account, for sizing and spotting heavy accounts."""
     t = Tables(spark, base_dir)
     runs = rollups.skill_runs(t.workflow_runs, columns=["company_id"])
     per_account = runs.groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions"))
@@ -638,16 +703,19 @@ def approx_run_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def account_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named accounts labelled 'name (slug)' for lookup."""
     return explore.account_directory(Tables(spark, base_dir).companies)
 
 
 def account_search(spark: SparkSession, base_dir: str, text: str = "salud") -> DataFrame:
+    """Accounts whose name or slug contains ``text``, ignoring case."""
     return explore.search_accounts(Tables(spark, base_dir).companies, text)
 
 
 def account_listing(spark: SparkSession, base_dir: str, start=None, end=None, plan=None, week: str | None = None,
                     required_flags: Sequence[str] = (), retained_period: str | None = None,
                     search: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Accounts narrowed by signup range, plan, week, flags, retention and search, with status columns."""
     t = Tables(spark, base_dir)
     pop = population(t.companies, start, end, plan)
     if week is not None:
@@ -671,6 +739,7 @@ def account_export_csv(spark: SparkSession, base_dir: str, path: str | None = No
 
 def account_profile(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None,
                     as_of: str = AS_OF) -> DataFrame:
+    """Chosen accounts' plan, age, subscription, bot and payment status."""
     t = Tables(spark, base_dir)
     ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
     base = explore.restrict_to(t.companies.select("company_id", "company_name", "plan", "created_at"), ids)
@@ -681,6 +750,7 @@ def account_profile(spark: SparkSession, base_dir: str, company_ids: Sequence[in
 
 def account_related_counts(spark: SparkSession, base_dir: str,
                            company_ids: Sequence[int] | None = None) -> DataFrame:
+    """Chosen accounts' subscriptions, bots, ledger rows, invoices and sessions."""
     t = Tables(spark, base_dir)
     ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
     accounts = explore.restrict_to(t.companies.select("company_id"), ids)

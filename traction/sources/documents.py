@@ -37,6 +37,7 @@ def flatten_runs(docs: DataFrame) -> DataFrame:
 
 
 def read_run_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Run documents from JSON lines, flattened."""
     return flatten_runs(read_documents(spark, path, schemas.WORKFLOW_RUNS))
 
 

@@ -50,6 +50,7 @@ def source_glob(path: str) -> str:
 
 def read_run_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     # Arriving files may sit in dated sub-folders; pick them up at any depth.
+    """Run documents as a file stream with the declared schema."""
     reader = spark.readStream.schema(schemas.WORKFLOW_RUNS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -128,6 +129,7 @@ def start_engagement_stream(spark: SparkSession, source: str, paths: StreamPaths
 
 
 def engagement_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The engagement stream's current table."""
     return current_rows(spark, paths.table, ["company_id"], ENGAGEMENT_COLUMNS)
 
 
@@ -156,4 +158,5 @@ def start_daily_runs_stream(spark: SparkSession, source: str, paths: StreamPaths
 
 
 def daily_runs_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The daily run stream's current table."""
     return current_rows(spark, paths.table, ["company_id", "run_date"], DAILY_COLUMNS)

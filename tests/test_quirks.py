@@ -227,3 +227,11 @@ def test_unescaped_json_field_is_recovered_with_columns_aligned(spark):
     assert rows["t1"].amount == money("2.0000") and rows["t1"].status == "COMPLETED"
     assert rows["t2"].details is None and rows["t2"].company_id is None and rows["t2"].amount is None
     assert read.report.first().unrecoverable == 1
+
+
+def test_every_product_family_is_reported(spark):
+    items = frame(spark, "subscriptions", [{"subscription_id": "s", "product_id": "p", "product_name": "Brain"},
+                                           {"subscription_id": "t", "product_id": "q", "product_name": "Other"}])
+    out = {r.family: r.items for r in metrics.product_match_counts(
+        items, {"builder": "brain", "addon": "connect"}).collect()}
+    assert out == {"builder": 1, "addon": 0}

@@ -285,11 +285,11 @@ def plan_and_product_mix(features: DataFrame) -> DataFrame:
 
 
 def product_match_counts(items: DataFrame, families: dict[str, str]) -> DataFrame:
-    """Items whose product name contains each family's text (ignoring case);
-    a row may match several families, families with no match get no row."""
+    """Items whose product name contains each family's text (ignoring case),
+    one row per family (0 allowed); an item may match several families, and
+    items matching none are not counted anywhere."""
     row = items.agg(*[F.count_if(contains_ci("product_name", text)).alias(name) for name, text in families.items()])
-    return (_inline_rows(row, [{"family": F.lit(n), "items": F.col(n)} for n in families])
-            .where(F.col("items") > 0))
+    return _inline_rows(row, [{"family": F.lit(n), "items": F.col(n)} for n in families])
 
 
 def free_tier_conversion(wallets: DataFrame) -> DataFrame:

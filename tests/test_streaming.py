@@ -80,3 +80,19 @@ def test_daily_runs_stream_counts_late_rows_in_their_own_day(spark):
     # Run 10 came 16 days after later-timed runs, beyond the promised lateness.
     assert (10, "2025-11-05") not in days
     assert sum(actual["runs"]) == 7
+
+
+def test_daily_runs_stream_resumes_without_double_counting(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "runs")
+    batches = _made_up_runs()
+    paths = streams.StreamPaths.below(os.path.join(root, "out"))
+    _write_files(spark, source, batches[:2])
+    streams.start_daily_runs_stream(spark, source, paths, max_files_per_trigger=1).awaitTermination()
+    _write_files(spark, os.path.join(source, "later"), batches[2:])
+    streams.start_daily_runs_stream(spark, source, paths, max_files_per_trigger=1).awaitTermination()
+    # Running again with nothing new must change nothing.
+    streams.start_daily_runs_stream(spark, source, paths, max_files_per_trigger=1).awaitTermination()
+    actual = streams.daily_runs_table(spark, paths).toPandas()
+    assert sum(actual["runs"]) == 7
+    assert actual.groupby(["company_id", "run_date"]).size().max() == 1

@@ -813,3 +813,28 @@ def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_lis
         left = kept.count()
         log.info("internal accounts: %s kept, %s dropped of %s", left, total - left, total)
     return kept
+
+
+# --------------------------------------------------------------------------
+# Segment breakdowns
+# --------------------------------------------------------------------------
+
+def conversion_by_source(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+    """Per acquisition source (ad campaign): accounts, subscribed, active, in
+    production and the three rates; accounts without a source are left out."""
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "ad_campaign_source")),
+                      flags.subscription_block(t.subscriptions), flags.bot_block(t.bots))
+    return metrics.conversion_by_segment(features, "ad_campaign_source").select(
+        "ad_campaign_source", "total", "subscribed", "active", "in_production", "subscribed_pct", "active_pct",
+        "production_pct")
+
+
+def retention_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, as_of: str = AS_OF) -> DataFrame:
+    """One retention curve per plan value as stored (null plans form their own
+    curve), with the same periods and rules as the overall curve."""
+    t = Tables(spark, base_dir)
+    pop = _pop(t, start, end, None, ("company_id", "created_at", "plan"))
+    accounts = attach(pop, flags.lifecycle_block(t.app_sessions, as_of))
+    return retention.retention_curve(accounts, ["plan"]).select(
+        "plan", "period_order", "period", "eligible", "retained", "retention_pct")

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, MapType, StringType, StructField, StructType
 
@@ -44,10 +44,11 @@ def _pop(t: Tables, start=None, end=None, plan=None, cols: Sequence[str] = ("com
 
 
 def _save(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as a Parquet table to a new shared folder and read it back."""
+    """Write ``df`` as a Parquet table to a new shared folder and read it back
+    with its known schema (no footer inference)."""
     path = new_output_dir(spark, name)
     files.write_table(df, path, partition_by=partition_by)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _node_usage_groups(t: Tables) -> DataFrame:
@@ -151,23 +152,30 @@ LEDGER_DETAILS = StructType([StructField("countryDistribution", MapType(StringTy
     StructField("amount", DecimalType(18, 4)), StructField("quantity", LongType())])))])
 
 
-def ledger_country_usage(spark: SparkSession, base_dir: str, actions: Sequence[str] = ("DEDUCT", "CHARGE"),
-                         report: bool = True) -> DataFrame:
+def ledger_country_usage(spark: SparkSession, base_dir: str,
+                         actions: Sequence[str] = ("DEDUCT", "CHARGE")) -> DataFrame:
     """Charged conversations and amounts per country from the ledger's JSON
-    details; rows with null, invalid or country-less details add nothing."""
+    details; rows with null, invalid or country-less details add nothing.
+
+    Rows with unparsable details are counted while the ledger is read (an
+    observation, no extra pass) and logged once the per-country table is
+    written; the table is returned as read back.
+    """
     t = Tables(spark, base_dir)
     rows = (t.wallet_transactions.where(F.col("action").isin(list(actions)) & (F.col("status") == "COMPLETED"))
             .select("transaction_id", "details").transform(rollups.one_per_id)
             .withColumn("d", F.from_json("details", LEDGER_DETAILS)))
-    if report:
-        counts = rows.agg(F.count(F.lit(1)).alias("rows"),
-                          F.count_if(F.col("details").isNotNull() & F.col("d").isNull()).alias("unparsable")).first()
-        log.info("ledger details: %s rows, %s unparsable", counts["rows"], counts["unparsable"])
+    observation = Observation("ledger_details")
+    rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"),
+                        F.count_if(F.col("details").isNotNull() & F.col("d").isNull()).alias("unparsable"))
     per_country = rows.select(F.explode(F.col("d.countryDistribution")).alias("country", "v"))
-    return (per_country.groupBy("country")
-            .agg(F.count(F.lit(1)).alias("transactions"),
-                 F.coalesce(F.sum("v.quantity"), F.lit(0).cast("long")).alias("quantity"),
-                 F.coalesce(F.sum("v.amount"), F.lit(0).cast("decimal(28,4)")).alias("amount")))
+    usage = (per_country.groupBy("country")
+             .agg(F.count(F.lit(1)).alias("transactions"),
+                  F.coalesce(F.sum("v.quantity"), F.lit(0).cast("long")).alias("quantity"),
+                  F.coalesce(F.sum("v.amount"), F.lit(0).cast("decimal(28,4)")).alias("amount")))
+    saved = _save(spark, usage, "ledger_country_usage")
+    log.info("ledger details: %s", observation.get)
+    return saved
 
 
 # --------------------------------------------------------------------------
@@ -798,21 +806,28 @@ def daily_runs_stream(spark: SparkSession, base_dir: str, root: str | None = Non
 def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_list: str | None = None,
                                excluded_names: Sequence[str] = ("test", "qa"),
                                email_patterns: Sequence[str] = ("@corp.example", "impersonate"),
-                               slug_patterns: Sequence[str] = ("vendorlab",), report: bool = True) -> DataFrame:
+                               slug_patterns: Sequence[str] = ("vendorlab",)) -> DataFrame:
     """Accounts left after dropping staff and impersonation emails, vendor
     slugs and listed test names. Names come from the JSON exclusion list at
-    ``exclusion_list`` when given, else from ``excluded_names``."""
+    ``exclusion_list`` when given, else from ``excluded_names``.
+
+    Rows kept and dropped are counted while the table is written (two
+    observations, no extra pass) and logged; the kept accounts are returned
+    as read back.
+    """
     from traction.operators.population import exclude_internal, names_frame
     t = Tables(spark, base_dir)
     names = (files.read_exclusion_list(spark, exclusion_list) if exclusion_list is not None
              else names_frame(spark, excluded_names))
-    companies = t.companies.select("company_id", "company_name", "email", "slug")
-    kept = exclude_internal(companies, names, email_patterns, slug_patterns)
-    if report:
-        total = companies.count()
-        left = kept.count()
-        log.info("internal accounts: %s kept, %s dropped of %s", left, total - left, total)
-    return kept
+    seen, left = Observation("accounts_seen"), Observation("accounts_kept")
+    companies = (t.companies.select("company_id", "company_name", "email", "slug")
+                 .observe(seen, F.count(F.lit(1)).alias("rows")))
+    kept = exclude_internal(companies, names, email_patterns, slug_patterns).observe(
+        left, F.count(F.lit(1)).alias("rows"))
+    saved = _save(spark, kept, "internal_account_exclusion")
+    total, remaining = seen.get["rows"], left.get["rows"]
+    log.info("internal accounts: %s kept, %s dropped of %s", remaining, total - remaining, total)
+    return saved
 
 
 # --------------------------------------------------------------------------

@@ -100,3 +100,25 @@ def test_sort_rows_puts_nulls_last_both_ways(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "k long, v long")
     assert [r.k for r in X.sort_rows(df, [("v", False)]).collect()] == [3, 2, 1]
     assert [r.k for r in X.sort_rows(df, [("v", True)]).collect()] == [2, 3, 1]
+
+
+def test_execution_log_documents_roll_up(spark):
+    from traction.operators import rollups
+    from traction.sources import documents
+    folder = tempfile.mkdtemp(prefix="logs-")
+    path = os.path.join(folder, "logs.json")
+    # Made-up log documents for the test.
+    with open(path, "w") as fh:
+        fh.write('{"company": {"id": 1, "name": "Acme"}, "skill": {"name": "greet"}, "total": 5, '
+                 '"status": {"completed": 4, "waiting": 0, "processing": 1, "crashed": 0}, '
+                 '"createdAt": "2025-11-20T00:00:00Z"}\n')
+        fh.write('{"company": {"id": 1, "name": "Acme Inc"}, "skill": {"name": "route"}, "total": 2, '
+                 '"status": {"completed": 1, "waiting": 1, "processing": 0, "crashed": 0}, '
+                 '"createdAt": "2025-11-21T00:00:00Z"}\n')
+        fh.write('{"company": null, "skill": {"name": "x"}, "total": 9, "status": null, '
+                 '"createdAt": "2025-11-21T00:00:00Z"}\n')
+    out = rollups.execution_log_rollup(documents.read_execution_logs(spark, path)).collect()
+    assert len(out) == 1
+    row = out[0]
+    assert (row.total_executions, row.completed, row.waiting, row.skill_count, row.company_name) == \
+        (7, 5, 1, 2, "Acme")

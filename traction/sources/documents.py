@@ -44,3 +44,9 @@ def read_run_documents(spark: SparkSession, path: str) -> DataFrame:
 def documents_to_csv(docs: DataFrame, path: str) -> None:
     """Write flattened documents as CSV part files with a header."""
     docs.write.mode("errorifexists").option("header", True).csv(path)
+
+
+def read_execution_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Pre-aggregated execution-log documents (account, skill, counters,
+    time) from JSON lines, for ``rollups.execution_log_rollup``."""
+    return read_documents(spark, path, schemas.EXECUTION_LOGS)

@@ -80,3 +80,21 @@ def test_scan_reads_only_needed_columns_with_pushed_filters(spark, sf001):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
     assert "ReadSchema: struct<company_id:bigint,created_at:timestamp>" in plan
+
+
+@pytest.mark.parametrize("name", ["company_engagement", "lifecycle_features", "cohort_retention",
+                                  "execution_breakdown", "account_timeline", "bounded_weekly_retention",
+                                  "weekly_signup_growth", "account_profile"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
+    from tests.conftest import duck_for
+    from traction.plans.reference_sql import load
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = getattr(queries, name)(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    # The plan was analysed in the other zone; collect it as UTC to compare.
+    actual = df.toPandas()
+    expected = duck_for(sf001).execute(load(name)).fetchdf()
+    assert_same_rows(actual, expected)

@@ -122,3 +122,15 @@ def test_execution_log_documents_roll_up(spark):
     row = out[0]
     assert (row.total_executions, row.completed, row.waiting, row.skill_count, row.company_name) == \
         (7, 5, 1, 2, "Acme")
+
+
+def test_conform_casts_fills_and_drops(spark):
+    from traction.sources.tables import conform
+    raw = spark.createDataFrame([("7", "Acme", "2025-11-01 00:00:00", "extra", "not a number")],
+                                "company_id string, company_name string, created_at string, junk string, "
+                                "owner_id string")
+    out = conform(raw, "companies")
+    assert out.columns[:3] == ["company_id", "company_name", "slug"]
+    row = out.first()
+    assert row.company_id == 7 and row.slug is None and row.owner_id is None
+    assert "junk" not in out.columns and dict(out.dtypes)["created_at"] == "timestamp"

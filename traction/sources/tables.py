@@ -8,8 +8,9 @@ was not exported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traction import schemas
 
@@ -52,3 +53,26 @@ class Tables:
         if name in schemas.TABLES:
             return self[name]
         raise AttributeError(name)
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Bring a DataFrame from any source (JDBC, CSV, JSON) to the declared
+    schema of table ``name``: declared columns in order, cast with
+    ``try_cast`` so a bad value becomes null, absent columns as typed nulls,
+    other columns dropped. Nested documents are expected to match already."""
+    have = set(df.columns)
+    cols = []
+    for field in schemas.TABLES[name].fields:
+        if field.name in have:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str,
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A relational source read over JDBC and conformed to table ``name``.
+    Filters and column choices on the result are pushed into the database
+    query by Spark's JDBC source."""
+    return conform(spark.read.jdbc(url, table, properties=properties or {}), name)

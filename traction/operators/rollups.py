@@ -227,6 +227,32 @@ def node_execution_rollup(node_runs: DataFrame, since: str | None = RUNS_SINCE,
                  F.max("createdAt").alias("last_node_exec")))
 
 
+def node_execution_by_account(node_runs: DataFrame, workflow_map: DataFrame, since: str | None = RUNS_SINCE,
+                              ai_type: int = AI_AGENT_NODE_TYPE) -> DataFrame:
+    """Node runs attributed to accounts through the workflow map: per account,
+    node runs, successes, failures, workflows and node types used, use of the
+    AI-agent node, first and last node run. The map has one row per workflow,
+    so the join never multiplies node runs; distinct counts are taken over
+    the account's own node runs."""
+    df = node_runs
+    if since is not None:
+        df = df.where(F.col("createdAt") >= ts_lit(since))
+    runs = one_per_id(df.select("node_run_id", "type", "createdAt",
+                                F.col("Node.workflowId").alias("workflow_id"),
+                                F.col("Node.nodeTypeId").alias("node_type_id")))
+    mapped = workflow_map.where(F.col("company_id").isNotNull()).select("workflow_id", "company_id")
+    return (runs.join(mapped, "workflow_id", "inner")
+            .groupBy("company_id")
+            .agg(F.count(F.lit(1)).alias("total_node_executions"),
+                 F.count_if(F.col("type") == "SUCCESS").alias("success_count"),
+                 F.count_if(F.col("type") == "FAILED").alias("failed_count"),
+                 F.countDistinct("workflow_id").alias("workflow_count"),
+                 F.countDistinct("node_type_id").alias("node_type_count"),
+                 F.coalesce(F.bool_or(F.col("node_type_id") == ai_type), F.lit(False)).alias("has_ai_agent"),
+                 F.min("createdAt").alias("first_node_exec"),
+                 F.max("createdAt").alias("last_node_exec")))
+
+
 def _builder_edit_aggregates() -> list[Column]:
     op = F.col("userOperation")
     return [

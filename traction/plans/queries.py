@@ -91,6 +91,14 @@ def builder_activity_by_account(spark: SparkSession, base_dir: str,
     return rollups.builder_activity_by_account(t.builder_activity, wmap, since)
 
 
+def node_execution_by_account(spark: SparkSession, base_dir: str,
+                              since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Node runs attributed to accounts through the workflow map."""
+    t = Tables(spark, base_dir)
+    wmap = rollups.workflow_account_map(t.workflow_runs, since)
+    return rollups.node_execution_by_account(t.node_runs, wmap, since)
+
+
 def node_usage_by_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Live nodes per account and node type, kept as a table."""
     t = Tables(spark, base_dir)

@@ -5,9 +5,10 @@ every other type is ``other``. The group table never has more than six rows,
 which is what makes broadcasting it and ranking it in one partition safe.
 
 The journey is one state row per account (nodes built, main node group,
-product class, sandbox, production, templates, paid add-on); edges and
-outcomes are conditional counts over those states in a single aggregation,
-expanded into rows with ``inline``. Flows are not conserved by design: the
+product class, sandbox, production, templates, paid add-on). Accounts are
+counted once per distinct state (a few hundred states at most); edges and
+outcomes are conditional sums over those counts, expanded into rows with
+``inline``. Flows are not conserved by design: the
 "both" class feeds sandbox and templates independently, and the sandbox and
 template steps count every account that reached them.
 """

@@ -1,9 +1,10 @@
 """Profiles, KPIs, distributions and signup series.
 
 Each KPI row is one aggregation of conditional counts over an account feature
-table; distributions are a grouped count over fixed bins joined from the bin
-list, so empty bins appear. Windows appear only over already aggregated rows
-(days, weeks, at most a handful of categories) and are noted where they occur.
+table; distributions count every fixed bin in the same aggregation and expand
+the bins with ``inline``, so empty bins appear. Windows appear only over
+already aggregated rows (days, weeks, at most a handful of categories) and
+are noted where they occur.
 """
 
 from __future__ import annotations

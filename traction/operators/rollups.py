@@ -1,11 +1,13 @@
 """Per-account and per-workflow rollups of the raw sources.
 
-Each rollup is one hash aggregation keyed by the account (or workflow) id.
-Spark aggregates map-side before the shuffle, so a very large account costs
-one partial row per input partition, not one task holding all of its rows.
-Sources that may repeat rows (re-exports) are reduced to one row per id first;
-where a result only takes minima or maxima, repeats cannot change it and the
-reduction is skipped.
+Each rollup is one aggregation keyed by the account (or workflow) id. Spark
+aggregates map-side before the shuffle, so a very large account costs one
+partial row per input partition, not one task holding all of its rows. The
+aggregations are code-generated hash aggregations, except where a value is
+taken from a group's earliest row (a struct minimum, which Spark aggregates
+sort-based). Sources that may repeat rows (re-exports) are reduced to one row
+per id first; where a result only takes minima or maxima, repeats cannot
+change it and the reduction is skipped.
 """
 
 from __future__ import annotations

@@ -235,3 +235,13 @@ def test_every_product_family_is_reported(spark):
     out = {r.family: r.items for r in metrics.product_match_counts(
         items, {"builder": "brain", "addon": "connect"}).collect()}
     assert out == {"builder": 1, "addon": 0}
+
+
+def test_gap_filling_adds_empty_days_and_weeks(spark):
+    times = [ts("2025-11-03T10:00:00")] * 4 + [ts("2025-11-17T10:00:00")] * 6
+    accounts = spark.createDataFrame([(t,) for t in times], "created_at timestamp")
+    days = metrics.daily_signups(accounts, fill_gaps=True).orderBy("signup_date").collect()
+    assert len(days) == 15 and sum(r.signups for r in days) == 10 and days[1].signups == 0
+    weeks = metrics.weekly_signup_growth(accounts, fill_gaps=True).orderBy("signup_week").collect()
+    assert [r.signups for r in weeks] == [4, 0, 6]
+    assert weeks[1].pct_change == -100.0 and weeks[2].previous_signups == 0 and weeks[2].pct_change is None

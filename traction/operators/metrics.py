@@ -111,10 +111,22 @@ def crosstab_with_totals(df: DataFrame, row: str, col: str, total_label: str = "
 # Signup series
 # --------------------------------------------------------------------------
 
-def daily_signups(accounts: DataFrame) -> DataFrame:
-    """Signups per UTC day over the days that have any."""
-    return accounts.groupBy(utc_date("created_at").alias("signup_date")).agg(
+def _fill_calendar(counts: DataFrame, key: str, step_days: int) -> DataFrame:
+    """Every day (or week) from the first to the last key, with 0 where the
+    series has no row. The calendar is one ``sequence`` over the span, so its
+    size follows the time span, not the data."""
+    span = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {step_days} DAYS"))).alias(key))
+    return (calendar.join(counts, key, "left")
+            .withColumn("signups", F.coalesce(F.col("signups"), F.lit(0).cast("long"))))
+
+
+def daily_signups(accounts: DataFrame, fill_gaps: bool = False) -> DataFrame:
+    """Signups per UTC day over the days that have any, or over every day of
+    the span with ``fill_gaps``."""
+    counts = accounts.groupBy(utc_date("created_at").alias("signup_date")).agg(
         F.count(F.lit(1)).alias("signups"))
+    return _fill_calendar(counts, "signup_date", 1) if fill_gaps else counts
 
 
 def daily_signup_stats(accounts: DataFrame) -> DataFrame:
@@ -139,22 +151,25 @@ def latest_days(daily: DataFrame, n: int = 10) -> DataFrame:
     return daily.orderBy(F.desc("signup_date")).limit(n)
 
 
-def weekly_signups(accounts: DataFrame) -> DataFrame:
-    """Signups per Monday-based UTC week."""
-    return accounts.groupBy(week_start(utc_date("created_at")).alias("signup_week")).agg(
+def weekly_signups(accounts: DataFrame, fill_gaps: bool = False) -> DataFrame:
+    """Signups per Monday-based UTC week (every week of the span with
+    ``fill_gaps``)."""
+    counts = accounts.groupBy(week_start(utc_date("created_at")).alias("signup_week")).agg(
         F.count(F.lit(1)).alias("signups"))
+    return _fill_calendar(counts, "signup_week", 7) if fill_gaps else counts
 
 
-def weekly_signup_growth(accounts: DataFrame) -> DataFrame:
+def weekly_signup_growth(accounts: DataFrame, fill_gaps: bool = False) -> DataFrame:
     """Signups per observed week with the previous observed week's count and
-    percent change. The window runs over weekly totals (one row per week)."""
-    weeks = weekly_signups(accounts)
+    percent change (with ``fill_gaps`` the previous calendar week, so growth
+    after an empty week is null). The window runs over weekly totals."""
+    weeks = weekly_signups(accounts, fill_gaps)
     prev = F.lag("signups").over(Window.orderBy("signup_week"))
     return (weeks.withColumn("previous_signups", prev)
             .select("signup_week", F.date_add("signup_week", 6).alias("week_end"),
                     week_label("signup_week").alias("week_label"), "signups", "previous_signups",
-                    ((F.col("signups") - F.col("previous_signups")) / F.col("previous_signups")
-                     * F.lit(100.0)).alias("pct_change")))
+                    (F.try_divide((F.col("signups") - F.col("previous_signups")).cast("double"),
+                                  F.col("previous_signups").cast("double")) * F.lit(100.0)).alias("pct_change")))
 
 
 def signup_week_list(accounts: DataFrame) -> DataFrame:

@@ -506,16 +506,18 @@ def account_timeline(spark: SparkSession, base_dir: str, company_ids: Sequence[i
     return explore.restrict_to(timeline, ids)
 
 
-def weekly_signup_growth(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def weekly_signup_growth(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                         fill_gaps: bool = False) -> DataFrame:
     """Signups per observed week with the previous week's count and percent change."""
     t = Tables(spark, base_dir)
-    return metrics.weekly_signup_growth(_pop(t, start, end, plan, ("created_at",)))
+    return metrics.weekly_signup_growth(_pop(t, start, end, plan, ("created_at",)), fill_gaps)
 
 
-def daily_signups(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def daily_signups(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                  fill_gaps: bool = False) -> DataFrame:
     """Signups per UTC day over the days that have any."""
     t = Tables(spark, base_dir)
-    return metrics.daily_signups(_pop(t, start, end, plan, ("created_at",)))
+    return metrics.daily_signups(_pop(t, start, end, plan, ("created_at",)), fill_gaps)
 
 
 def daily_signup_stats(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:

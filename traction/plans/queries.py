@@ -51,6 +51,15 @@ def _save(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> D
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _observed(observation: Observation) -> dict:
+    """Metrics of an observation after its action; empty when Spark had no
+    rows to observe (an empty input can be planned away entirely)."""
+    try:
+        return dict(observation.get)
+    except Exception:
+        return {}
+
+
 def _node_usage_groups(t: Tables) -> DataFrame:
     return journeys.label_node_groups(rollups.node_usage_by_account(t.workflow_nodes))
 
@@ -182,7 +191,7 @@ def ledger_country_usage(spark: SparkSession, base_dir: str,
                   F.coalesce(F.sum("v.quantity"), F.lit(0).cast("long")).alias("quantity"),
                   F.coalesce(F.sum("v.amount"), F.lit(0).cast("decimal(28,4)")).alias("amount")))
     saved = _save(spark, usage, "ledger_country_usage")
-    log.info("ledger details: %s", observation.get)
+    log.info("ledger details: %s", _observed(observation))
     return saved
 
 
@@ -835,7 +844,7 @@ def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_lis
     kept = exclude_internal(companies, names, email_patterns, slug_patterns).observe(
         left, F.count(F.lit(1)).alias("rows"))
     saved = _save(spark, kept, "internal_account_exclusion")
-    total, remaining = seen.get["rows"], left.get["rows"]
+    total, remaining = _observed(seen).get("rows", 0), _observed(left).get("rows", 0)
     log.info("internal accounts: %s kept, %s dropped of %s", remaining, total - remaining, total)
     return saved
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,9 +86,25 @@ def _start(updates: DataFrame, paths: StreamPaths, available_now: bool, query_na
     return writer.start()
 
 
-def current_rows(spark: SparkSession, table_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The current table: each key's row from the latest batch that logged it."""
-    log = spark.read.parquet(table_path)
+ENGAGEMENT_SCHEMA = (
+    "company_id bigint, company_name string, total_executions bigint, sandbox_executions bigint, "
+    "prod_executions bigint, whatsapp_executions bigint, web_executions bigint, completed bigint, failed bigint, "
+    "workflow_count bigint, first_execution timestamp, last_execution timestamp, tested_sandbox boolean, "
+    "went_to_prod boolean")
+DAILY_SCHEMA = ("company_id bigint, run_date date, runs bigint, sandbox_runs bigint, production_runs bigint, "
+                "failed_runs bigint")
+
+
+def current_rows(spark: SparkSession, table_path: str, keys: list[str], columns: list[str],
+                 schema: str) -> DataFrame:
+    """The current table: each key's row from the latest batch that logged it
+    (empty, with ``schema``, before the first batch has written anything)."""
+    try:
+        log = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in (err.getCondition() or str(err)):
+            raise
+        return spark.createDataFrame([], schema)
     latest = F.max(F.struct("batch_id", *[c for c in columns if c not in keys])).alias("r")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in columns
                                                           if c not in keys]).select(*columns)
@@ -130,7 +147,7 @@ def start_engagement_stream(spark: SparkSession, source: str, paths: StreamPaths
 
 def engagement_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The engagement stream's current table."""
-    return current_rows(spark, paths.table, ["company_id"], ENGAGEMENT_COLUMNS)
+    return current_rows(spark, paths.table, ["company_id"], ENGAGEMENT_COLUMNS, ENGAGEMENT_SCHEMA)
 
 
 # --------------------------------------------------------------------------
@@ -159,4 +176,4 @@ def start_daily_runs_stream(spark: SparkSession, source: str, paths: StreamPaths
 
 def daily_runs_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The daily run stream's current table."""
-    return current_rows(spark, paths.table, ["company_id", "run_date"], DAILY_COLUMNS)
+    return current_rows(spark, paths.table, ["company_id", "run_date"], DAILY_COLUMNS, DAILY_SCHEMA)

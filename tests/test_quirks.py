@@ -245,3 +245,15 @@ def test_gap_filling_adds_empty_days_and_weeks(spark):
     weeks = metrics.weekly_signup_growth(accounts, fill_gaps=True).orderBy("signup_week").collect()
     assert [r.signups for r in weeks] == [4, 0, 6]
     assert weeks[1].pct_change == -100.0 and weeks[2].previous_signups == 0 and weeks[2].pct_change is None
+
+
+def test_jobs_run_on_a_folder_without_tables(spark):
+    empty = tempfile.mkdtemp(prefix="no-tables-")
+    for name in ("activation_funnel", "company_engagement", "retention_curve", "cohort_matrix",
+                 "journey_edges", "overview_kpis", "account_table", "ledger_country_usage",
+                 "engagement_stream", "daily_runs_stream", "internal_account_exclusion"):
+        getattr(queries, name)(spark, empty).collect()
+    inventory = queries.source_inventory(spark, empty).collect()
+    assert len(inventory) == 12 and all(r.row_count == 0 and r.min_time is None for r in inventory)
+    funnel = queries.activation_funnel(spark, empty).collect()
+    assert [r.accounts for r in funnel] == [0] * 6 and funnel[1].drop_pct == 0.0

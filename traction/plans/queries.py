@@ -26,7 +26,7 @@ from traction.operators import explore, extracts, flags, funnels, journeys, metr
 from traction.operators.flags import AS_OF, Block, attach
 from traction.functions.expressions import ts_lit
 from traction.operators.population import population, signup_week
-from traction.session import new_output_dir
+from traction.session import new_output_dir, shared_dir
 from traction.sources import files
 from traction.sources.tables import Tables
 
@@ -60,6 +60,12 @@ def _observed(observation: Observation) -> dict:
         return {}
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored in the shared folder (lineage cut)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _node_usage_groups(t: Tables) -> DataFrame:
     return journeys.label_node_groups(rollups.node_usage_by_account(t.workflow_nodes))
 
@@ -393,10 +399,10 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
     per account and node type) instead of being recomputed from the raw
     tables by every branch; the ranks (at most six rows) are computed from
     them."""
-    usage_groups = _node_usage_groups(t).checkpoint()
-    features = attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
-                      flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
-                      flags.template_block(t.template_events)).checkpoint()
+    usage_groups = _checkpointed(_node_usage_groups(t))
+    features = _checkpointed(attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
+                                    flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
+                                    flags.template_block(t.template_events)))
     ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
     return usage_groups, features, ranks
 
@@ -404,7 +410,7 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
 def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Node-type groups with nodes built overall, accounts using each and their rank ('other' last)."""
     t = Tables(spark, base_dir)
-    usage_groups = _node_usage_groups(t).checkpoint()
+    usage_groups = _checkpointed(_node_usage_groups(t))
     node_flags = flags.node_type_flags(_pop(t, start, end, plan), usage_groups)
     return journeys.group_popularity(usage_groups, node_flags).select(
         "node_group", "total_nodes", "accounts_using", "rank")

@@ -9,6 +9,7 @@ written tables.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Written tables and streaming checkpoints go below it so that they survive
-    the loss of any executor. The setting must be present; a job never falls
-    back to a machine-local folder.
+    the loss of any executor. On a cluster the setting must be present: a job
+    never falls back to a machine-local folder there. A local-mode session
+    (one machine, as in tests) without the setting gets a fresh scratch
+    folder, which is then also its checkpoint folder.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="traction-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "

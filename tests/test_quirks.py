@@ -257,3 +257,20 @@ def test_jobs_run_on_a_folder_without_tables(spark):
     assert len(inventory) == 12 and all(r.row_count == 0 and r.min_time is None for r in inventory)
     funnel = queries.activation_funnel(spark, empty).collect()
     assert [r.accounts for r in funnel] == [0] * 6 and funnel[1].drop_pct == 0.0
+
+
+def test_wide_forms_have_the_requested_columns(spark):
+    node_flags = spark.createDataFrame([(1, ["code", "other"], 3, True), (2, [], 0, False)],
+                                       "company_id long, node_groups array<string>, total_nodes_created long, "
+                                       "created_node boolean")
+    wide = {r.company_id: r for r in flags.node_type_flags_wide(node_flags, ["message", "code", "other"]).collect()}
+    assert (wide[1].node_type_message, wide[1].node_type_code, wide[1].node_type_other) == (0, 1, 1)
+    assert wide[2].node_type_code == 0
+    items = frame(spark, "subscriptions", [
+        {"subscription_id": "a", "product_id": "p", "product_name": "Brain", "status": "ACTIVE"},
+        {"subscription_id": "b", "product_id": "p", "product_name": "Brain", "status": "CANCELED"},
+        {"subscription_id": "c", "product_id": "q", "product_name": "Connect", "status": "ACTIVE"}])
+    table = {r.product_name: r for r in metrics.crosstab_wide(
+        items, "product_name", "status", ["ACTIVE", "CANCELED", "TRIALING"]).collect()}
+    assert (table["Brain"].ACTIVE, table["Brain"].CANCELED, table["Brain"].TRIALING, table["Brain"].All) == (1, 1, 0, 2)
+    assert table["Connect"].CANCELED == 0

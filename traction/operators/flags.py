@@ -257,3 +257,13 @@ def node_type_flags(accounts: DataFrame, usage_groups: DataFrame) -> DataFrame:
     """Sorted node-type groups among the account's live nodes, live node
     total and whether it built any."""
     return _flags_of(accounts, node_block(usage_groups))
+
+
+def node_type_flags_wide(node_flags: DataFrame, groups: list[str]) -> DataFrame:
+    """One 0/1 column ``node_type_<group>`` per given group label, from the
+    ``node_groups`` array (a projection, so no pivot shuffle is needed and
+    the columns are the ones asked for even when a group has no nodes)."""
+    return node_flags.select(
+        "company_id",
+        *[F.array_contains("node_groups", g).cast("int").alias(f"node_type_{g}") for g in groups],
+        "total_nodes_created", "created_node")

@@ -107,6 +107,16 @@ def crosstab_with_totals(df: DataFrame, row: str, col: str, total_label: str = "
         "items")
 
 
+def crosstab_wide(df: DataFrame, row: str, col: str, values: list[str]) -> DataFrame:
+    """The cross table as one row per ``row`` value and one count column per
+    given ``col`` value (fixed columns; absent pairs are 0) plus the row total."""
+    keyed = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    wide = keyed.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
+    wide = wide.fillna(0, subset=values)
+    total = keyed.groupBy(row).agg(F.count(F.lit(1)).alias("All"))
+    return wide.join(total, row, "inner")
+
+
 # --------------------------------------------------------------------------
 # Signup series
 # --------------------------------------------------------------------------

@@ -98,3 +98,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001, name):
     actual = df.toPandas()
     expected = duck_for(sf001).execute(load(name)).fetchdf()
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_exported_csv_reads_back_exactly(spark, request, folder_fixture):
+    from traction.sources import csv_files
+    from pyspark.sql.types import StructType
+    folder = request.getfixturevalue(folder_fixture)
+    path = os.path.join(tempfile.mkdtemp(prefix="export-"), "accounts")
+    rows = queries.account_export_csv(spark, folder, path=path)
+    schema = StructType([f for f in rows.schema.fields])
+    back = csv_files.read_csv_tolerant(spark, path, schema)
+    assert_same_rows(back.rows.toPandas(), rows.toPandas())

@@ -42,8 +42,10 @@ def read_run_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def documents_to_csv(docs: DataFrame, path: str) -> None:
-    """Write flattened documents as CSV part files with a header."""
-    docs.write.mode("errorifexists").option("header", True).csv(path)
+    """Write flattened documents as CSV part files with a header, values kept
+    as they are (see ``files.export_csv``)."""
+    from traction.sources.files import export_csv
+    export_csv(docs, path, single_file=False)
 
 
 def read_execution_logs(spark: SparkSession, path: str) -> DataFrame:

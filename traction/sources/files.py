@@ -80,6 +80,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """
     if single_file:
         df = df.coalesce(1)
+    # Spark's CSV writer trims edge white space unless told not to; values are
+    # written as they are.
     (df.write.mode("errorifexists").option("header", True).option("quote", '"').option("escape", '"')
      .option("escapeQuotes", True).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))

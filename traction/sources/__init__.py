@@ -1,0 +1 @@
+"""Readers and writers: declared tables, tolerant CSV exports, JSON documents, small files."""

@@ -233,26 +233,35 @@ def node_execution_by_account(node_runs: DataFrame, workflow_map: DataFrame, sin
                               ai_type: int = AI_AGENT_NODE_TYPE) -> DataFrame:
     """Node runs attributed to accounts through the workflow map: per account,
     node runs, successes, failures, workflows and node types used, use of the
-    AI-agent node, first and last node run. The map has one row per workflow,
-    so the join never multiplies node runs; distinct counts are taken over
-    the account's own node runs."""
+    AI-agent node, first and last node run.
+
+    Node runs are first aggregated per (workflow, node type), a few rows per
+    workflow, and only those partial rows meet the map (one row per
+    workflow), so the join never sees the raw node runs; distinct workflows
+    and node types stay exact because they are keys of the partial rows.
+    """
     df = node_runs
     if since is not None:
         df = df.where(F.col("createdAt") >= ts_lit(since))
     runs = one_per_id(df.select("node_run_id", "type", "createdAt",
                                 F.col("Node.workflowId").alias("workflow_id"),
                                 F.col("Node.nodeTypeId").alias("node_type_id")))
+    partial = (runs.groupBy("workflow_id", "node_type_id")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.count_if(F.col("type") == "SUCCESS").alias("ok"),
+                    F.count_if(F.col("type") == "FAILED").alias("bad"),
+                    F.min("createdAt").alias("first"), F.max("createdAt").alias("last")))
     mapped = workflow_map.where(F.col("company_id").isNotNull()).select("workflow_id", "company_id")
-    return (runs.join(mapped, "workflow_id", "inner")
+    return (partial.join(mapped, "workflow_id", "inner")
             .groupBy("company_id")
-            .agg(F.count(F.lit(1)).alias("total_node_executions"),
-                 F.count_if(F.col("type") == "SUCCESS").alias("success_count"),
-                 F.count_if(F.col("type") == "FAILED").alias("failed_count"),
+            .agg(F.sum("n").alias("total_node_executions"),
+                 F.sum("ok").alias("success_count"),
+                 F.sum("bad").alias("failed_count"),
                  F.countDistinct("workflow_id").alias("workflow_count"),
                  F.countDistinct("node_type_id").alias("node_type_count"),
                  F.coalesce(F.bool_or(F.col("node_type_id") == ai_type), F.lit(False)).alias("has_ai_agent"),
-                 F.min("createdAt").alias("first_node_exec"),
-                 F.max("createdAt").alias("last_node_exec")))
+                 F.min("first").alias("first_node_exec"),
+                 F.max("last").alias("last_node_exec")))
 
 
 def _builder_edit_aggregates() -> list[Column]:
@@ -290,20 +299,30 @@ def builder_activity_by_account(activity: DataFrame, workflow_map: DataFrame,
                                 since: str | None = RUNS_SINCE) -> DataFrame:
     """Builder edits attributed to accounts through the workflow map.
 
-    The raw edits are joined to the map (one row per workflow, so the join
-    never multiplies edits) and then aggregated per account, so distinct
-    editors and node types are exact rather than sums of per-workflow counts.
+    Edits are first aggregated per (workflow, operation, editor, node type)
+    and only those partial rows meet the map (one row per workflow), so the
+    join never sees the raw edits. Distinct editors and node types stay exact
+    per account, because they are keys of the partial rows rather than sums
+    of per-workflow counts.
     """
+    op = F.col("userOperation")
+    partial = (builder_edits(activity, since)
+               .groupBy("workflowId", "userOperation", "user", "nodeTypeId")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("createdAt").alias("first"),
+                    F.max("createdAt").alias("last")))
     mapped = workflow_map.where(F.col("company_id").isNotNull()).select(
         F.col("workflow_id").alias("workflowId"), "company_id")
-    return (builder_edits(activity, since).join(mapped, "workflowId", "inner")
+    return (partial.join(mapped, "workflowId", "inner")
             .groupBy("company_id")
-            .agg(*_builder_edit_aggregates(),
+            .agg(F.sum("n").alias("total_actions"),
+                 F.coalesce(F.sum(F.when(op == "CREATE_NODE", F.col("n"))), F.lit(0)).cast("long").alias("create_node"),
+                 F.coalesce(F.sum(F.when(op == "UPDATE_NODE", F.col("n"))), F.lit(0)).cast("long").alias("update_node"),
+                 F.coalesce(F.sum(F.when(op == "DELETE_NODE", F.col("n"))), F.lit(0)).cast("long").alias("delete_node"),
                  F.countDistinct("workflowId").alias("workflow_count"),
                  F.countDistinct("user").alias("user_count"),
                  F.countDistinct("nodeTypeId").alias("node_type_count"),
-                 F.min("createdAt").alias("first_activity"),
-                 F.max("createdAt").alias("last_activity")))
+                 F.min("first").alias("first_activity"),
+                 F.max("last").alias("last_activity")))
 
 
 def live_nodes(nodes: DataFrame) -> DataFrame:

@@ -134,3 +134,14 @@ def test_conform_casts_fills_and_drops(spark):
     row = out.first()
     assert row.company_id == 7 and row.slug is None and row.owner_id is None
     assert "junk" not in out.columns and dict(out.dtypes)["created_at"] == "timestamp"
+
+
+def test_command_line_runs_a_job_with_parameters(spark, sf0001, capsys):
+    from traction.__main__ import jobs, main
+    assert "activation_funnel" in jobs() and "_pop" not in jobs()
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "funnel")
+    assert main(["activation_funnel", sf0001, out, "start=2025-10-01"]) == 0
+    written = spark.read.parquet(out).orderBy("stage_order").collect()
+    assert [r.stage for r in written][0] == "signup" and len(written) == 6
+    assert main(["--list"]) == 0
+    assert "retention_curve:" in capsys.readouterr().out

@@ -379,6 +379,22 @@ def time_in_app(features: DataFrame) -> DataFrame:
                       "mean_minutes_with_time")
 
 
+def executor_comparison(features: DataFrame) -> DataFrame:
+    """Accounts that ran a workflow against those that did not: shares with a
+    bot, a live production channel, builder nodes and templates, and mean
+    active days, sessions and minutes in the app. One aggregation grouped by
+    the two classes."""
+    group = F.when(F.col("has_workflow"), "ran_workflow").otherwise("no_workflow")
+    def share(flag: str) -> Column:
+        return (F.avg(F.col(flag).cast("double")) * F.lit(100.0)).alias(f"{flag}_pct")
+    return (features.groupBy(group.alias("group"))
+            .agg(F.count(F.lit(1)).alias("accounts"), share("has_bot"), share("has_prod_channel"),
+                 share("created_node"), share("has_template_usage"),
+                 F.avg(F.col("days_active").cast("double")).alias("mean_active_days"),
+                 F.avg(F.col("total_sessions").cast("double")).alias("mean_sessions"),
+                 F.avg("total_time_minutes").alias("mean_minutes")))
+
+
 def product_overlap(features: DataFrame) -> DataFrame:
     """Workflow runners and add-on holders: both, only one, only the other, either."""
     ran, addon = F.col("has_workflow"), F.col("has_addon")

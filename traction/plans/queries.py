@@ -859,6 +859,17 @@ def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_lis
 # Segment breakdowns
 # --------------------------------------------------------------------------
 
+def executor_comparison(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                        as_of: str = AS_OF) -> DataFrame:
+    """How accounts that ran a workflow differ from those that did not."""
+    t = Tables(spark, base_dir)
+    features = attach(_pop(t, start, end, plan, ("company_id", "created_at")),
+                      flags.execution_block(t.workflow_runs), flags.bot_block(t.bots),
+                      flags.node_block(_node_usage_groups(t)), flags.template_block(t.template_events),
+                      flags.lifecycle_block(t.app_sessions, as_of), flags.duration_block(t.app_sessions))
+    return metrics.executor_comparison(features)
+
+
 def conversion_by_source(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Per acquisition source (ad campaign): accounts, subscribed, active, in
     production and the three rates; accounts without a source are left out."""

@@ -3,6 +3,7 @@ All runs below are made up for the test."""
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import Row
 
@@ -52,6 +53,5 @@ def test_rollup_aggregates_before_every_shuffle(spark):
     plan = rollups.company_engagement(df)._jdf.queryExecution().executedPlan().toString()
     # Both the copy removal and the account aggregation run a partial
     # aggregate on the map side, so no key sends all of its rows anywhere.
-    import re
     assert "partial_count" in plan
     assert re.search(r"HashAggregate\(keys=\[[^\]]*run_id[^\]]*\], functions=\[\]", plan)

@@ -35,8 +35,7 @@ def test_run_quantiles_are_values_with_close_ranks(spark, request, folder_fixtur
     for q, got in ((0.5, out.p50), (0.9, out.p90), (0.99, out.p99)):
         ranks = [i + 1 for i, v in enumerate(values) if v == got]
         assert ranks, f"{got} is not one of the values"
-        slack = max(1.0, 0.01 * n)
-        assert min(abs(r - q * n) for r in ranks) <= slack
+        assert min(abs(r - q * n) for r in ranks) <= max(0.5, 0.01 * n) + 1e-9
 
 
 def test_export_writes_one_csv_with_header_in_display_order(spark, sf001):

@@ -426,13 +426,21 @@ def time_to_first_run(features: DataFrame) -> DataFrame:
 
 def approx_run_quantiles(per_account: DataFrame, value: str = "total_executions",
                          quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Approximate quantiles of a per-account measure with a bounded sketch:
-    rank error at most ``1 / accuracy`` of the count, answers are values of
-    the set; the count and maximum are exact."""
-    q = F.percentile_approx(F.col(value), list(quantiles), accuracy)
+    """Approximate quantiles of a per-account measure with a bounded sketch
+    (``percentile_approx``); the count and maximum are exact and every answer
+    is one of the values.
+
+    The sketch answers the value at rank ``ceil(p * n)``. Asking it for
+    ``p = q - 1 / (2n)`` makes that the rank nearest to ``q * n``, so the
+    answer is off by at most half a rank plus the sketch's ``n / accuracy``.
+    ``n`` is one count over the per-account rows.
+    """
+    n = per_account.count()
+    targets = [min(1.0, max(0.0, q - 0.5 / n)) if n else q for q in quantiles]
+    q = F.percentile_approx(F.col(value), targets, accuracy)
     row = per_account.agg(F.count(F.lit(1)).alias("accounts"), q.alias("_q"), F.max(value).alias("max"))
     names = [f"p{int(round(p * 100))}" for p in quantiles]
-    return row.select("accounts", *[F.col("_q")[i].cast("long").alias(n) for i, n in enumerate(names)],
+    return row.select("accounts", *[F.col("_q")[i].cast("long").alias(n_) for i, n_ in enumerate(names)],
                       F.col("max").cast("long").alias("max"))
 
 

@@ -727,7 +727,9 @@ def approx_run_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantiles of runs per account, for sizing and spotting heavy accounts."""
     t = Tables(spark, base_dir)
     runs = rollups.skill_runs(t.workflow_runs, columns=["company_id"])
-    per_account = runs.groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions"))
+    # One row per account, stored once: the quantiles read it twice (a count
+    # and the sketch) without reading the runs twice.
+    per_account = _checkpointed(runs.groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions")))
     return metrics.approx_run_quantiles(per_account)
 
 

@@ -109,3 +109,13 @@ def test_exported_csv_reads_back_exactly(spark, request, folder_fixture):
     schema = StructType([f for f in rows.schema.fields])
     back = csv_files.read_csv_tolerant(spark, path, schema)
     assert_same_rows(back.rows.toPandas(), rows.toPandas())
+
+
+def test_sketch_variant_of_distinct_users_stays_within_five_percent(spark, sf001):
+    from traction.operators import metrics
+    from traction.sources.tables import read_table
+    tables = [read_table(spark, sf001, "app_sessions"), read_table(spark, sf001, "template_events")]
+    exact = {r.company_id: r.users_estimate for r in metrics.approx_distinct_users(tables).collect()}
+    sketch = {r.company_id: r.users_estimate for r in metrics.approx_distinct_users(tables, exact=False).collect()}
+    assert set(exact) == set(sketch)
+    assert all(abs(sketch[c] - n) <= 0.05 * n for c, n in exact.items())

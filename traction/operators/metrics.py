@@ -444,13 +444,19 @@ def approx_run_quantiles(per_account: DataFrame, value: str = "total_executions"
                       F.col("max").cast("long").alias("max"))
 
 
-def approx_distinct_users(events: Sequence[DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per account over several event sources, with
-    a HyperLogLog++ sketch merged map-side (relative error about ``rsd``)."""
+def approx_distinct_users(events: Sequence[DataFrame], rsd: float = 0.01, exact: bool = True) -> DataFrame:
+    """Distinct users per account over several event sources.
+
+    By default the count is exact: distinct (account, user) pairs are removed
+    map-side and counted per account, which needs a few bytes per pair.
+    ``exact=False`` uses HyperLogLog++ with relative error about ``rsd``;
+    Spark keeps its registers dense, about 13 KB per account at 1%, which
+    only pays off for accounts with very many users.
+    """
     users = None
     for df in events:
         part = df.where(F.col("company_id").isNotNull() & F.col("user_id").isNotNull()).select(
             "company_id", "user_id")
         users = part if users is None else users.unionByName(part)
-    return users.groupBy("company_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+    estimate = F.countDistinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
+    return users.groupBy("company_id").agg(estimate.cast("double").alias("users_estimate"))

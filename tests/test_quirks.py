@@ -274,3 +274,9 @@ def test_wide_forms_have_the_requested_columns(spark):
         items, "product_name", "status", ["ACTIVE", "CANCELED", "TRIALING"]).collect()}
     assert (table["Brain"].ACTIVE, table["Brain"].CANCELED, table["Brain"].TRIALING, table["Brain"].All) == (1, 1, 0, 2)
     assert table["Connect"].CANCELED == 0
+
+
+def test_account_table_can_leave_out_internal_accounts(spark, sf001):
+    full = queries.account_table(spark, sf001, save=False).count()
+    kept = queries.account_table(spark, sf001, exclude_internal=True, save=False)
+    assert kept.count() == queries.internal_account_exclusion(spark, sf001).count() < full

@@ -309,16 +309,17 @@ def retention_flags(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> D
     return flags.retention_flags(t.companies, t.app_sessions, as_of)
 
 
-def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, excluded_names: DataFrame | None = None,
-                  save: bool = True) -> DataFrame:
+def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, exclude_internal: bool = False,
+                  excluded_names: Sequence[str] = ("test", "qa"), save: bool = True) -> DataFrame:
     """The wide account table: signup columns plus every flag block, one row
-    per account, optionally without internal accounts; kept as a table."""
-    from traction.operators.population import exclude_internal
+    per account, optionally without internal accounts (staff and
+    impersonation emails, vendor slugs, listed names); kept as a table."""
+    from traction.operators.population import exclude_internal as drop_internal, names_frame
     t = Tables(spark, base_dir)
     base = t.companies.select("company_id", "company_name", "slug", "plan", "email", "environment",
                               "in_production", "created_at")
-    if excluded_names is not None:
-        base = exclude_internal(base, excluded_names)
+    if exclude_internal:
+        base = drop_internal(base, names_frame(spark, excluded_names))
     table = attach(base, flags.subscription_block(t.subscriptions), flags.bot_block(t.bots),
                    flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices),
                    flags.template_block(t.template_events), flags.execution_block(t.workflow_runs),

@@ -112,8 +112,14 @@ def wallet_block(wallets: DataFrame) -> Block:
                           "total_used": 0, "free_conversations": 0}, columns=cols)
 
 
-def payment_block(invoices: DataFrame) -> Block:
-    """Positive payments, one per invoice id."""
+def payment_block(invoices: DataFrame, amounts: bool = True) -> Block:
+    """Positive payments, one per invoice id. With ``amounts=False`` only the
+    ``actually_paid`` flag is made; repeated invoices cannot change a flag,
+    so the invoices are aggregated as they are, without removing copies."""
+    if not amounts:
+        rollup = (invoices.where(F.col("company_id").isNotNull() & (F.col("amount_paid") > 0))
+                  .groupBy("company_id").agg(F.lit(True).alias("actually_paid")))
+        return Block(rollup, {"actually_paid": False}, columns=["actually_paid"])
     paid = (invoices.where(F.col("company_id").isNotNull() & (F.col("amount_paid") > 0))
             .select("id", "company_id", "amount_paid")
             .transform(rollups.one_per_id))
@@ -126,16 +132,33 @@ def payment_block(invoices: DataFrame) -> Block:
 TEMPLATE_COUNTERS = ["total_events", "created_templates", "updated_templates", "deleted_templates"]
 
 
-def template_block(events: DataFrame) -> Block:
-    """Template event counters and whether a template was created."""
+def template_block(events: DataFrame, counts: bool = True) -> Block:
+    """Template event counters and whether a template was created. With
+    ``counts=False`` only the flag is made, from the events as they are
+    (repeated events cannot change it)."""
+    if not counts:
+        rollup = (events.where(F.col("company_id").isNotNull()).groupBy("company_id")
+                  .agg(F.bool_or(F.col("action") == "CREATE").alias("has_template_usage")))
+        return Block(rollup, {"has_template_usage": False}, columns=["has_template_usage"])
     rollup = rollups.template_counts(events).select("company_id", *TEMPLATE_COUNTERS)
     return Block(rollup, {name: 0 for name in TEMPLATE_COUNTERS},
                  {"has_template_usage": F.col("created_templates") > 0},
                  columns=TEMPLATE_COUNTERS + ["has_template_usage"])
 
 
-def execution_block(runs: DataFrame, since: str | None = RUNS_SINCE) -> Block:
-    """Sandbox and production run counts and the run flags."""
+def execution_block(runs: DataFrame, since: str | None = RUNS_SINCE, counts: bool = True) -> Block:
+    """Sandbox and production run counts and the run flags. With
+    ``counts=False`` only the flags are made: repeated runs cannot change
+    them, so the runs are aggregated map-side as they are, with no
+    copy-removing shuffle of the run table."""
+    if not counts:
+        rollup = (runs.where(rollups.skill_filter(since))
+                  .groupBy(F.col("data.company.id").alias("company_id"))
+                  .agg(F.bool_or(F.coalesce(F.col("isDebug"), F.lit(False))).alias("has_sandbox"),
+                       F.bool_or(F.coalesce(~F.col("isDebug"), F.lit(False))).alias("has_prod_exec")))
+        derived = {"has_workflow": F.col("has_sandbox") | F.col("has_prod_exec")}
+        return Block(rollup, {"has_sandbox": False, "has_prod_exec": False}, derived,
+                     columns=["has_workflow", "has_sandbox", "has_prod_exec"])
     flat = rollups.skill_runs(runs, since, columns=["company_id", "isDebug"])
     rollup = (flat.groupBy("company_id")
               .agg(F.count_if(F.col("isDebug")).alias("sandbox_executions"),
@@ -186,6 +209,29 @@ def lifecycle_block(app_sessions: DataFrame, as_of: str = AS_OF) -> Block:
                  columns=LIFECYCLE_COLUMNS)
 
 
+ACTIVITY_COLUMNS = ["first_activity", "last_activity", "days_to_first_activity", "days_to_last_activity",
+                    "days_since_signup", "days_active"]
+
+
+def activity_block(app_sessions: DataFrame, as_of: str = AS_OF) -> Block:
+    """``lifecycle_block`` without the session count: first and last session
+    and distinct active days are unaffected by repeated sessions, so the
+    sessions are aggregated as they are (distinct days only shuffle distinct
+    (account, day) pairs). Needs ``created_at`` on the accounts."""
+    rollup = (app_sessions.where(F.col("company_id").isNotNull())
+              .groupBy("company_id")
+              .agg(F.min("started_at").alias("first_activity"),
+                   F.max("started_at").alias("last_activity"),
+                   F.countDistinct(utc_date("started_at")).alias("days_active")))
+    signup = utc_date("created_at")
+    derived = {
+        "days_to_first_activity": calendar_days(utc_date("first_activity"), signup),
+        "days_to_last_activity": calendar_days(utc_date("last_activity"), signup),
+        "days_since_signup": calendar_days(date_lit(as_of), signup),
+    }
+    return Block(rollup, {"days_active": 0}, derived, columns=ACTIVITY_COLUMNS)
+
+
 def node_block(usage_groups: DataFrame) -> Block:
     """``usage_groups``: live node usage with a ``node_group`` column."""
     rollup = (usage_groups.groupBy("company_id")

@@ -58,6 +58,17 @@ def earliest(order: Sequence[str | Column], value: str | Column) -> Column:
 RUN_COLUMNS = ["run_id", "workflowId", "isDebug", "status", "createdAt", "channel", "company_id", "company_name"]
 
 
+def skill_filter(since: str | None = RUNS_SINCE, require_account: bool = True) -> Column:
+    """SKILL runs since ``since`` (with an account id by default); every part
+    is a predicate the Parquet scan can apply, nested account id included."""
+    cond = F.col("type") == "SKILL"
+    if since is not None:
+        cond = cond & (F.col("createdAt") >= ts_lit(since))
+    if require_account:
+        cond = cond & F.col("data.company.id").isNotNull()
+    return cond
+
+
 def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE, require_account: bool = True,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Flat SKILL runs since ``since``: one row per run id.
@@ -68,11 +79,7 @@ def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE, require_account:
     de-duplicating shuffle carries only those columns (``run_id`` is always
     kept, as it is what makes a run distinct).
     """
-    cond = F.col("type") == "SKILL"
-    if since is not None:
-        cond = cond & (F.col("createdAt") >= ts_lit(since))
-    if require_account:
-        cond = cond & F.col("data.company.id").isNotNull()
+    cond = skill_filter(since, require_account)
     flat = {
         "run_id": F.col("run_id"), "workflowId": F.col("workflowId"), "isDebug": F.col("isDebug"),
         "status": F.col("status"), "createdAt": F.col("createdAt"), "channel": F.col("data.channel"),
@@ -85,10 +92,7 @@ def skill_runs(runs: DataFrame, since: str | None = RUNS_SINCE, require_account:
 def first_runs(runs: DataFrame, since: str | None = RUNS_SINCE) -> DataFrame:
     """Per account, the time of its first SKILL run since ``since``. A minimum
     cannot change with repeated rows, so no de-duplication is needed."""
-    cond = (F.col("type") == "SKILL") & F.col("data.company.id").isNotNull()
-    if since is not None:
-        cond = cond & (F.col("createdAt") >= ts_lit(since))
-    return (runs.where(cond).groupBy(F.col("data.company.id").alias("company_id"))
+    return (runs.where(skill_filter(since)).groupBy(F.col("data.company.id").alias("company_id"))
             .agg(F.min("createdAt").alias("first_execution")))
 
 

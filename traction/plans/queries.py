@@ -339,15 +339,15 @@ def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = No
     used conversations, over the free allowance, paid."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
-                      flags.payment_block(t.invoices))
+                      flags.payment_block(t.invoices, amounts=False))
     return funnels.activation_funnel(features)
 
 
 def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Eight-stage funnel of the usage-billed builder product with signed drop and kept ratio."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.execution_block(t.workflow_runs),
-                      flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices))
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.execution_block(t.workflow_runs, counts=False),
+                      flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices, amounts=False))
     return funnels.builder_funnel(features)
 
 
@@ -355,7 +355,7 @@ def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=
     """Add-on funnel: started, trialing, created a template (whole population), paying."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
-                      flags.template_block(t.template_events))
+                      flags.template_block(t.template_events, counts=False))
     return funnels.addon_funnel(features)
 
 
@@ -377,14 +377,14 @@ def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=
 def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Four conversion slices from stage totals: no bot, bot without production, production not paid, paid."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices))
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices, amounts=False))
     return funnels.conversion_status(features)
 
 
 def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Accounts and mean minutes in the app per furthest stage reached."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices),
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices, amounts=False),
                       flags.duration_block(t.app_sessions))
     return funnels.furthest_stage_time(features)
 
@@ -402,8 +402,8 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
     them."""
     usage_groups = _checkpointed(_node_usage_groups(t))
     features = _checkpointed(attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
-                                    flags.execution_block(t.workflow_runs), flags.subscription_block(t.subscriptions),
-                                    flags.template_block(t.template_events)))
+                                    flags.execution_block(t.workflow_runs, counts=False), flags.subscription_block(t.subscriptions),
+                                    flags.template_block(t.template_events, counts=False)))
     ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
     return usage_groups, features, ranks
 
@@ -441,7 +441,7 @@ def journey_outcomes(spark: SparkSession, base_dir: str, start=None, end=None, p
 
 def _lifecycle_pop(t: Tables, start=None, end=None, plan=None, as_of: str = AS_OF, extra: Sequence[Block] = ()):
     pop = _pop(t, start, end, plan, ("company_id", "created_at"))
-    return attach(pop, flags.lifecycle_block(t.app_sessions, as_of), *extra)
+    return attach(pop, flags.activity_block(t.app_sessions, as_of), *extra)
 
 
 def retention_curve(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
@@ -500,7 +500,7 @@ def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None,
     has_session = Block(t.app_sessions.where(F.col("company_id").isNotNull())
                         .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_sessions")),
                         {"total_sessions": 0})
-    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs), has_session)
+    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs, counts=False), has_session)
     return metrics.login_vs_execution(features)
 
 
@@ -568,8 +568,8 @@ def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None,
     if plan is not None:
         pop = pop.where(F.col("plan") == plan)
     features = attach(pop.select("company_id"), flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
-                      flags.payment_block(t.invoices), flags.subscription_block(t.subscriptions),
-                      flags.template_block(t.template_events))
+                      flags.payment_block(t.invoices, amounts=False), flags.subscription_block(t.subscriptions),
+                      flags.template_block(t.template_events, counts=False))
     return metrics.overview_kpis(features, lo, hi)
 
 
@@ -577,7 +577,7 @@ def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan
     """Subscribers, self-service and flagged-production accounts, workflow runners and their shares."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan", "in_production")),
-                      flags.subscription_block(t.subscriptions), flags.execution_block(t.workflow_runs))
+                      flags.subscription_block(t.subscriptions), flags.execution_block(t.workflow_runs, counts=False))
     return metrics.activity_kpis(features)
 
 
@@ -697,7 +697,7 @@ def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Overlap of workflow runners and add-on holders."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs),
+    features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs, counts=False),
                       flags.subscription_block(t.subscriptions))
     return metrics.product_overlap(features)
 
@@ -758,7 +758,7 @@ def account_listing(spark: SparkSession, base_dir: str, start=None, end=None, pl
         pop = signup_week(pop, week)
     base = pop.select("company_id", "company_name", "plan", "created_at")
     features = attach(base, flags.bot_block(t.bots), flags.subscription_block(t.subscriptions),
-                      flags.payment_block(t.invoices), flags.lifecycle_block(t.app_sessions, as_of))
+                      flags.payment_block(t.invoices), flags.activity_block(t.app_sessions, as_of))
     features = features.withColumns(flags.retention_flag_columns())
     found = explore.search_accounts(t.companies, search) if search is not None else None
     return explore.account_listing(features, required_flags, retained_period, found)
@@ -867,8 +867,8 @@ def executor_comparison(spark: SparkSession, base_dir: str, start=None, end=None
     """How accounts that ran a workflow differ from those that did not."""
     t = Tables(spark, base_dir)
     features = attach(_pop(t, start, end, plan, ("company_id", "created_at")),
-                      flags.execution_block(t.workflow_runs), flags.bot_block(t.bots),
-                      flags.node_block(_node_usage_groups(t)), flags.template_block(t.template_events),
+                      flags.execution_block(t.workflow_runs, counts=False), flags.bot_block(t.bots),
+                      flags.node_block(_node_usage_groups(t)), flags.template_block(t.template_events, counts=False),
                       flags.lifecycle_block(t.app_sessions, as_of), flags.duration_block(t.app_sessions))
     return metrics.executor_comparison(features)
 
@@ -889,6 +889,6 @@ def retention_by_plan(spark: SparkSession, base_dir: str, start=None, end=None,
     curve), with the same periods and rules as the overall curve."""
     t = Tables(spark, base_dir)
     pop = _pop(t, start, end, None, ("company_id", "created_at", "plan"))
-    accounts = attach(pop, flags.lifecycle_block(t.app_sessions, as_of))
+    accounts = attach(pop, flags.activity_block(t.app_sessions, as_of))
     return retention.retention_curve(accounts, ["plan"]).select(
         "plan", "period_order", "period", "eligible", "retained", "retention_pct")

@@ -24,7 +24,7 @@ from pyspark.sql.types import DecimalType, LongType, MapType, StringType, Struct
 from traction import schemas
 from traction.operators import explore, extracts, flags, funnels, journeys, metrics, retention, rollups
 from traction.operators.flags import AS_OF, Block, attach
-from traction.functions.expressions import ts_lit
+from traction.functions.expressions import ts_lit, utc_date
 from traction.operators.population import population, signup_week
 from traction.session import new_output_dir, shared_dir
 from traction.sources import files
@@ -640,8 +640,13 @@ def active_day_buckets(spark: SparkSession, base_dir: str, start=None, end=None,
 
 
 def active_day_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts with at least 1, 7, 14 and 28 distinct active days."""
-    return metrics.active_day_thresholds(rollups.session_rollup(Tables(spark, base_dir).app_sessions))
+    """Accounts with at least 1, 7, 14 and 28 distinct active days, over
+    every account id in the sessions. Distinct days cannot change with
+    repeated sessions, so the sessions are not de-duplicated first."""
+    t = Tables(spark, base_dir)
+    days = (t.app_sessions.where(F.col("company_id").isNotNull()).groupBy("company_id")
+            .agg(F.countDistinct(utc_date("started_at")).alias("days_active")))
+    return metrics.active_day_thresholds(days)
 
 
 def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:

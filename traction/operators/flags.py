@@ -294,8 +294,9 @@ def lifecycle_features(accounts: DataFrame, app_sessions: DataFrame, as_of: str
 
 def retention_flags(accounts: DataFrame, app_sessions: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Whether the last session came on or after day 1 and weeks 1 to 8
-    after signup ("last seen on or after", not activity during the period)."""
-    life = lifecycle_features(accounts, app_sessions, as_of)
+    after signup ("last seen on or after", not activity during the period).
+    Only the last session matters, so copies of sessions are not removed."""
+    life = _flags_of(accounts, activity_block(app_sessions, as_of), ("company_id", "created_at"))
     return life.select("company_id", *[c.alias(n) for n, c in retention_flag_columns().items()])
 
 

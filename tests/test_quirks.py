@@ -280,3 +280,10 @@ def test_account_table_can_leave_out_internal_accounts(spark, sf001):
     full = queries.account_table(spark, sf001, save=False).count()
     kept = queries.account_table(spark, sf001, exclude_internal=True, save=False)
     assert kept.count() == queries.internal_account_exclusion(spark, sf001).count() < full
+
+
+def test_csv_reader_ignores_a_byte_order_mark(spark):
+    schema = schemas._struct("a long, b string")
+    path = _write_text(["\ufeffa,b", "1,x", "2,y"])
+    rows = csv_files.read_csv_tolerant(spark, path, schema).rows.collect()
+    assert sorted((r.a, r.b) for r in rows) == [(1, "x"), (2, "y")]

@@ -145,3 +145,16 @@ def test_command_line_runs_a_job_with_parameters(spark, sf0001, capsys):
     assert [r.stage for r in written][0] == "signup" and len(written) == 6
     assert main(["--list"]) == 0
     assert "retention_curve:" in capsys.readouterr().out
+
+
+def test_account_related_lists_only_chosen_accounts(spark, sf001):
+    from traction.operators.explore import account_related, id_frame
+    from traction.sources.tables import Tables
+    t = Tables(spark, sf001)
+    related = account_related({n: t[n] for n in ("subscriptions", "bots", "wallet_transactions", "invoices",
+                                                 "app_sessions")}, id_frame(spark, [1001]))
+    assert set(related) == {"subscriptions", "bots", "wallet_transactions", "invoices", "app_sessions"}
+    for df in related.values():
+        assert {r.company_id for r in df.select("company_id").distinct().collect()} <= {1001}
+    sessions = related["app_sessions"].count()
+    assert sessions == t.app_sessions.where("company_id = 1001").select("session_id").distinct().count()

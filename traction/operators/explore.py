@@ -100,6 +100,22 @@ def account_related_counts(accounts: DataFrame, subs: DataFrame, bots: DataFrame
     return out
 
 
+RELATED_COLUMNS = {
+    "subscriptions": ["company_id", "subscription_id", "product_name", "status", "created_at"],
+    "bots": ["company_id", "bot_id", "bot_name", "type", "state", "in_production", "created_at"],
+    "wallet_transactions": ["company_id", "transaction_id", "action", "amount", "status", "created_at"],
+    "invoices": ["company_id", "id", "status", "amount_paid", "paid_at", "created_at"],
+    "app_sessions": ["company_id", "session_id", "user_id", "started_at", "ended_at"],
+}
+
+
+def account_related(tables: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
+    """The records of chosen accounts in each related source, one row per
+    source record (repeated rows removed), restricted with semi joins."""
+    return {name: restrict_to(tables[name].select(*cols), ids).distinct()
+            for name, cols in RELATED_COLUMNS.items() if name in tables}
+
+
 def account_timeline(companies: DataFrame, subs: DataFrame, bots: DataFrame, invoices: DataFrame,
                      sessions: DataFrame, events: DataFrame, runs: DataFrame) -> DataFrame:
     """One row per source event with an account and a time, across sources.

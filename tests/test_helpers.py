@@ -158,3 +158,13 @@ def test_account_related_lists_only_chosen_accounts(spark, sf001):
         assert {r.company_id for r in df.select("company_id").distinct().collect()} <= {1001}
     sessions = related["app_sessions"].count()
     assert sessions == t.app_sessions.where("company_id = 1001").select("session_id").distinct().count()
+
+
+def test_elapsed_days_floor_and_distinct_lists_skip_nulls(spark):
+    row = spark.range(1).select(
+        X.elapsed_days(X.ts_lit("2025-11-30T10:00:00"), X.ts_lit("2025-11-30T00:00:00")).alias("neg"),
+        X.calendar_days(F.lit(dt.date(2025, 11, 29)), F.lit(dt.date(2025, 11, 30))).alias("cal")).first()
+    assert (row.neg, row.cal) == (-1, -1)
+    df = spark.createDataFrame([(1, "b"), (1, None), (1, "a"), (1, "b")], "k long, v string")
+    out = df.groupBy("k").agg(X.sorted_set("v").alias("s"), X.distinct_list("v").alias("l")).first()
+    assert out.s == ["a", "b"] and out.l == "a,b"

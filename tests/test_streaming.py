@@ -96,3 +96,5 @@ def test_daily_runs_stream_resumes_without_double_counting(spark):
     actual = streams.daily_runs_table(spark, paths).toPandas()
     assert sum(actual["runs"]) == 7
     assert actual.groupby(["company_id", "run_date"]).size().max() == 1
+    compacted = streams.compact(streams.daily_runs_table(spark, paths), os.path.join(root, "compacted"))
+    assert_same_rows(compacted.toPandas(), actual)

@@ -177,3 +177,12 @@ def start_daily_runs_stream(spark: SparkSession, source: str, paths: StreamPaths
 def daily_runs_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The daily run stream's current table."""
     return current_rows(spark, paths.table, ["company_id", "run_date"], DAILY_COLUMNS, DAILY_SCHEMA)
+
+
+def compact(current: DataFrame, path: str) -> DataFrame:
+    """Write a stream's current table (``engagement_table`` or
+    ``daily_runs_table``) to a new folder and return it as read back, so
+    readers scan one row per key instead of the whole update log. Run it
+    between micro-batches or while the stream is stopped."""
+    current.write.mode("errorifexists").parquet(path)
+    return current.sparkSession.read.schema(current.schema).parquet(path)

@@ -46,11 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     folder, which is then also its checkpoint folder.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="traction-"))
-        value = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext rely on the setting alone.
+        context = None
+    if not value and context is not None:
+        value = context.getCheckpointDir()
+        if not value and context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="traction-"))
+            value = context.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "

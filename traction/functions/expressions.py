@@ -80,9 +80,10 @@ def utc_timestamp_text(ts: str | Column) -> Column:
     session time zone."""
     micros = F.unix_micros(as_col(ts))
     of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
-    clock = F.format_string("%02d:%02d:%02d.%06d",
-                            (of_day / 3_600_000_000).cast("int"), (F.pmod(of_day, F.lit(3_600_000_000)) / 60_000_000).cast("int"),
-                            (F.pmod(of_day, F.lit(60_000_000)) / 1_000_000).cast("int"), F.pmod(of_day, F.lit(1_000_000)))
+    hours = (of_day / 3_600_000_000).cast("int")
+    minutes = (F.pmod(of_day, F.lit(3_600_000_000)) / 60_000_000).cast("int")
+    seconds = (F.pmod(of_day, F.lit(60_000_000)) / 1_000_000).cast("int")
+    clock = F.format_string("%02d:%02d:%02d.%06d", hours, minutes, seconds, F.pmod(of_day, F.lit(1_000_000)))
     return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), clock)
 
 

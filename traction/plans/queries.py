@@ -346,7 +346,8 @@ def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = No
 def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Eight-stage funnel of the usage-billed builder product with signed drop and kept ratio."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.execution_block(t.workflow_runs, counts=False),
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
+                      flags.execution_block(t.workflow_runs, counts=False),
                       flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices, amounts=False))
     return funnels.builder_funnel(features)
 
@@ -377,14 +378,16 @@ def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=
 def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Four conversion slices from stage totals: no bot, bot without production, production not paid, paid."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices, amounts=False))
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
+                      flags.payment_block(t.invoices, amounts=False))
     return funnels.conversion_status(features)
 
 
 def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
     """Accounts and mean minutes in the app per furthest stage reached."""
     t = Tables(spark, base_dir)
-    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.payment_block(t.invoices, amounts=False),
+    features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
+                      flags.payment_block(t.invoices, amounts=False),
                       flags.duration_block(t.app_sessions))
     return funnels.furthest_stage_time(features)
 
@@ -402,7 +405,8 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
     them."""
     usage_groups = _checkpointed(_node_usage_groups(t))
     features = _checkpointed(attach(_pop(t, start, end, plan), flags.node_block(usage_groups),
-                                    flags.execution_block(t.workflow_runs, counts=False), flags.subscription_block(t.subscriptions),
+                                    flags.execution_block(t.workflow_runs, counts=False),
+                                    flags.subscription_block(t.subscriptions),
                                     flags.template_block(t.template_events, counts=False)))
     ranks = journeys.group_popularity(usage_groups, features.select("company_id", "node_groups"))
     return usage_groups, features, ranks

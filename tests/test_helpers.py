@@ -168,3 +168,14 @@ def test_elapsed_days_floor_and_distinct_lists_skip_nulls(spark):
     df = spark.createDataFrame([(1, "b"), (1, None), (1, "a"), (1, "b")], "k long, v string")
     out = df.groupBy("k").agg(X.sorted_set("v").alias("s"), X.distinct_list("v").alias("l")).first()
     assert out.s == ["a", "b"] and out.l == "a,b"
+
+
+def test_tables_stored_as_folders_of_parts_read_the_same(spark, sf001):
+    from traction.plans import queries
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("companies", "bots", "credit_wallets", "invoices"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3) \
+            .write.parquet(os.path.join(folder, f"{name}.parquet"))
+    parts = queries.activation_funnel(spark, folder).orderBy("stage_order").collect()
+    single = queries.activation_funnel(spark, sf001).orderBy("stage_order").collect()
+    assert parts == single

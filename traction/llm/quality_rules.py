@@ -24,7 +24,7 @@ RULES = {
     "few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
+    "duplicate_lines": "2 * n_dup_lines > n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 15 * n_words",
 }

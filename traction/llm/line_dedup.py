@@ -1,8 +1,8 @@
 """Removal of lines that repeat, word for word or nearly, across a corpus.
 
 Lines are compared in lower case without punctuation. The SimHash of a line's
-words is cut into five blocks; two lines within three bits of each other agree
-in at least two blocks, and lines that agree in two blocks are compared by
+pairs of neighbouring words is cut into six blocks; two lines within four bits
+of each other agree in at least two blocks, and lines that agree in two blocks are compared by
 edit similarity. Of each connected group of similar lines, the first
 occurrence stays. Everything is declared with Spark's own functions.
 """
@@ -19,15 +19,21 @@ from traction.llm.groups import cut, link_groups
 
 #: Lines are similar if at most this share of the longer one has to be edited.
 EDITS = 0.2
-#: Places of the SimHash blocks, 13 bits each and 12 in the last.
-BLOCKS = (0, 13, 26, 39, 52)
-#: More differing bits than this are not worth an edit distance.
-MOST_BITS = 14
+#: First bit and width of the six blocks of a 63-bit SimHash.
+BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 10))
+#: Lines with more differing bits than this are not compared: of unrelated
+#: lines that agree in two blocks, one in ten thousand has no more.
+MOST_BITS = 9
+#: Counters of a number, and their width: enough for lines of two million
+#: words. Longer lines are found if they are equal.
+COUNTERS, WIDTH = 3, 21
+#: Removed lines that a join may broadcast.
+BROADCAST_LINES = 2_000_000
 
 
 def _bare(line: Column) -> Column:
     """A line's words in lower case, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-/:-`{-\xBF\u2000-\u206F\u3000-\u303F]+", " "))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -38,30 +44,36 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _simhash(lines: DataFrame) -> DataFrame:
-    """The lines with ``bits``, the SimHash of their words, in place of ``bare``.
+    """The lines with ``bits``, the SimHash of their pairs of neighbouring words, in place of ``bare``.
 
-    For each of 64 places, the words whose hash has a 1 there are counted; two
-    32-bit counters share a number. The SimHash has a 1 where most words do.
+    Pairs tell lines apart that share only the common words of a language.
+    For each of 63 places, the pairs whose hash has a 1 there are counted;
+    three counters share a number. The SimHash has a 1 where most pairs do,
+    and in a tie what the smallest of the hashes has.
     """
-    pair = F.lit((1 << 32) + 1)
-    word = F.xxhash64("word")
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(pair)).alias(f"s{i}") for i in range(32)]
-    counted = (lines.select("doc_id", "text_hash", "line", "node", F.explode(F.split("bare", " ")).alias("word"))
-               .select("doc_id", "text_hash", "line", "node", word.alias("hash"))
-               .groupBy("doc_id", "text_hash", "line", "node").agg(F.count("*").alias("n"), *sums))
+    mask, step = F.lit(sum(1 << WIDTH * k for k in range(COUNTERS))), F.lit((1 << WIDTH) - 1)
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(mask)).alias(f"s{i}") for i in range(WIDTH)]
+    words = F.split("bare", " ")
+    counted = (lines.select("doc_id", "text_hash", "line", "node", words.alias("a"), F.size(words).alias("words"))
+               .select("doc_id", "text_hash", "line", "node", F.explode(F.arrays_zip(
+                   "a", F.slice("a", 2, F.greatest(F.col("words") - 1, F.lit(1))).alias("b"))).alias("w"), "words")
+               .where("w.b is not null or words = 1")
+               .select("doc_id", "text_hash", "line", "node", F.xxhash64("w.a", "w.b").alias("hash"))
+               .groupBy("doc_id", "text_hash", "line", "node").agg(F.count("*").alias("n"), F.min("hash").alias("low"), *sums))
     bits = F.lit(0).cast("long")
-    for i in range(32):
-        low, high = F.col(f"s{i}").bitwiseAND(F.lit(2**32 - 1)), F.shiftrightunsigned(f"s{i}", 32)
-        bits = bits.bitwiseOR(F.shiftleft((2 * low > F.col("n")).cast("long"), i)).bitwiseOR(
-            F.shiftleft((2 * high > F.col("n")).cast("long"), i + 32))
+    for i in range(WIDTH):
+        for k in range(COUNTERS):
+            at = i + WIDTH * k
+            ones = 2 * F.shiftrightunsigned(f"s{i}", WIDTH * k).bitwiseAND(step)
+            tie = F.shiftrightunsigned("low", at).bitwiseAND(F.lit(1))
+            bits = bits.bitwiseOR(F.shiftleft((ones + tie > F.col("n")).cast("long"), at))
     return counted.select("doc_id", "text_hash", "line", "node", bits.alias("bits"))
 
 
 def _keys(bits: Column) -> Column:
-    """A key for each two of the five blocks."""
-    block = {at: F.shiftrightunsigned(bits, at).bitwiseAND(F.lit(2**13 - 1)) for at in BLOCKS}
-    return F.array(*[F.shiftleft(F.shiftleft(F.lit(i).cast("long"), 13).bitwiseOR(block[a]), 13).bitwiseOR(block[b])
-                     for i, (a, b) in enumerate(combinations(BLOCKS, 2))])
+    """A key for each two of the six blocks."""
+    block = [F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
+    return F.array(*[F.lit(i << 22).bitwiseOR(F.shiftleft(a, 11)).bitwiseOR(b) for i, (a, b) in enumerate(combinations(block, 2))])
 
 
 def _near(a: Column, b: Column) -> Column:
@@ -88,7 +100,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         sized = (pairs.join(known.select(F.col("node").alias("a"), F.col("bare").alias("x")), "a")
                  .join(known.select(F.col("node").alias("b"), F.col("bare").alias("y")), "b")
                  .withColumn("most", F.floor(EDITS * F.greatest(F.length("x"), F.length("y"))).cast("int")))
-        return sized.where("abs(length(x) - length(y)) <= most and levenshtein(x, y, most) >= 0").select("a", "b")
+        # Most pairs differ little, and a low limit makes the distance cheap.
+        return sized.where("abs(length(x) - length(y)) <= most and "
+                           "(levenshtein(x, y, most div 10) >= 0 or levenshtein(x, y, most) >= 0)").select("a", "b")
 
     linked = link_groups(nodes.select("node", _keys(F.col("bits")).alias("keys"), F.array("bits").alias("print")), _near, confirm)
     classed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -98,7 +112,9 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone")))
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
-    joined = rows.join(gone, F.expr("id <=> doc_id and hash = text_hash and row.text is not null"), "left")
+    gone = cut(gone)
+    size = gone.agg(F.sum(F.size("gone"))).first()[0] or 0
+    joined = rows.join(F.broadcast(gone) if size <= BROADCAST_LINES else gone, F.expr("id <=> doc_id and hash = text_hash and row.text is not null"), "left")
     rest = let(F.split("row.text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: lines[i]), "\n"))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(rest)

@@ -56,12 +56,16 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def link_groups(nodes: DataFrame, near: Callable[[Column, Column], Column],
-                confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                confirm: Callable[[DataFrame], DataFrame],
+                sharpen: Callable[[DataFrame], DataFrame] | None = None,
+                nearer: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Classes of ``nodes`` (``node`` long, ``keys`` array<long>, ``print`` array<long>).
 
     ``near(print_a, print_b)`` tells whether two fingerprints can belong to a
     pair, and ``confirm`` leaves of stored pairs (``a``, ``b``) those that are
-    similar. Returns ``node``, ``component`` for the nodes with a link.
+    similar. For the second step, ``sharpen`` may give the nodes that are still
+    open (``node``) longer fingerprints (``node``, ``print``), which ``nearer``
+    compares. Returns ``node``, ``component`` for the nodes with a link.
     """
     members = nodes.select("node", F.explode("keys").alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
@@ -82,9 +86,11 @@ def link_groups(nodes: DataFrame, near: Callable[[Column, Column], Column],
     main = (classed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("classes")).where("classes > 1")
             .select("key", F.col("top.component").alias("main")))
-    open_ = cut(classed.join(main, "key").join(lead, "key").where("node <> lead")
-                .join(prints.select("node", "keys", "print"), "node")
-                .select("key", "main", "component", "node", "keys", "print"))
+    open_ = cut(classed.join(main, "key").join(lead, "key").where("node <> lead").select("key", "main", "component", "node"))
+    if sharpen:
+        near, longer = nearer, sharpen(cut(open_.select("node").distinct()))
+        prints = prints.drop("print").join(longer, "node")
+    open_ = cut(open_.join(prints.select("node", "keys", "print"), "node"))
     rest, other = open_.where("component <> main").alias("x"), open_.alias("y")
     pairs = rest.join(other, F.expr(
         "x.key = y.key and x.component <> y.component and (y.component = y.main or x.node < y.node)")

@@ -86,9 +86,9 @@ def predict(model: Model, text: str | None) -> tuple[str, float]:
             found &= plane[more]
         masks = np.bincount(found, minlength=256)
         hits[8 * p:8 * p + 8] = [masks[_WITH_BIT[bit]].sum() for bit in range(8)]
-    share = (hits[:len(model.languages)] / len(codes) - model.chance) / (1 - model.chance)
+    share = np.maximum((hits[:len(model.languages)] / len(codes) - model.chance) / (1 - model.chance), 0)
     best = int(share.argmax())
-    return model.languages[best], float(min(max(share[best], 0.0), 1.0))
+    return model.languages[best], float(min(share[best], 1.0))
 
 
 _WITH_BIT = [np.flatnonzero(np.arange(256) >> bit & 1) for bit in range(8)]

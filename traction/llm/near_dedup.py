@@ -31,6 +31,11 @@ BANDS, ROWS = 24, 6
 #: are not compared.
 PRINT_DIFFERENCES = int(COORDINATES * 0.15 + 3.5 * (COORDINATES * 0.15 * 0.85) ** 0.5)
 
+#: For documents that resemble a large class without a link to it: the number
+#: of coordinates with one bit each, of which 10 % differ at similarity 0.8.
+LONG_PRINT = 2048
+LONG_DIFFERENCES = int(LONG_PRINT * 0.1 + 3.5 * (LONG_PRINT * 0.1 * 0.9) ** 0.5)
+
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -147,6 +152,19 @@ def _near(a: Column, b: Column) -> Column:
     return sum(apart[1:], apart[0]) <= PRINT_DIFFERENCES
 
 
+def _nearer(a: Column, b: Column) -> Column:
+    """Whether two long fingerprints differ in few enough coordinates."""
+    apart = [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(LONG_PRINT // 64)]
+    return sum(apart[1:], apart[0]) <= LONG_DIFFERENCES
+
+
+def _long_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = [signature(shingle_units(text), LONG_PRINT) for text in batch.column("text").to_pylist()]
+        prints = [np.packbits((name >> np.uint64(40)).astype(np.uint8) & 1).view(np.int64) for name in names]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(prints, pa.list_(pa.int64()))], ["node", "print"])
+
+
 def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known: dict[int, np.ndarray] = {}
     for batch in batches:
@@ -191,7 +209,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                 .select("a", "b", "text_a", "text_b")
                 .mapInPandas(lambda batches: _similar(batches), "a long, b long").distinct())
 
-    linked = link_groups(nodes.select(F.col("first").alias("node"), "keys", "print"), _near, confirm)
+    def sharpen(open_: DataFrame) -> DataFrame:
+        return cut(having(texts.where("text is not null"), open_, "node").select("node", "text")
+                   .mapInArrow(lambda batches: _long_prints(batches), "node long, print array<long>").dropDuplicates(["node"]))
+
+    linked = link_groups(nodes.select(F.col("first").alias("node"), "keys", "print"), _near, confirm, sharpen, _nearer)
     classes = nodes.select("high", "low", "first").join(
         linked.select(F.col("node").alias("first"), "component"), "first", "left").select(
         "high", "low", F.coalesce("component", "first").alias("class_id"))

@@ -24,12 +24,14 @@ def jobs() -> dict:
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]}
 
 
-def _value(text: str):
-    if "," in text:
-        return [part for part in text.split(",") if part]
-    if text in ("true", "false"):
-        return text == "true"
-    return text
+def _value(text: str, annotation: str):
+    """A parameter's value by its annotation: lists are split at commas, and
+    numbers and truth values converted."""
+    if "Sequence" in annotation or "list" in annotation:
+        return [_value(part, "int" if "int" in annotation else "str") for part in text.split(",") if part]
+    if "bool" in annotation:
+        return text.lower() == "true"
+    return int(text) if "int" in annotation else float(text) if "float" in annotation else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -48,9 +50,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in table or not args.base_dir or not args.out_dir:
         parser.error("give a known job, a base folder and an output folder")
+    kinds = {name: str(p.annotation) for name, p in inspect.signature(table[args.job]).parameters.items()}
     params = dict(p.split("=", 1) for p in args.params)
     spark = build_session()
-    result = table[args.job](spark, args.base_dir, **{k: _value(v) for k, v in params.items()})
+    result = table[args.job](spark, args.base_dir, **{k: _value(v, kinds.get(k, "str")) for k, v in params.items()})
     result.write.mode("errorifexists").parquet(args.out_dir)
     return 0
 

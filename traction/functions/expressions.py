@@ -196,6 +196,7 @@ def to_utc(text: str | Column) -> Column:
     text without one is taken as UTC, whatever the session time zone; bad
     text becomes null."""
     t = F.regexp_replace(F.trim(as_col(text)), " ", "T")
+    t = F.regexp_replace(t, r"(:\d{2}(?:\.\d+)?[+-]\d{2})(\d{2})$", "$1:$2")
     has_zone = t.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
     with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.coalesce(*[F.try_to_timestamp(with_zone, F.lit(fmt)) for fmt in (
@@ -228,6 +229,7 @@ def has_field(path: str) -> Column:
 
 def sort_rows(df, keys):
     """Order final rows by ``(column, ascending)`` pairs with nulls last in
-    both directions, then by every key column, so ties are deterministic."""
+    both directions, then by every other column, so ties are deterministic."""
     order = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in keys]
-    return df.orderBy(*order)
+    named = {c for c, _ in keys}
+    return df.orderBy(*order, *[F.col(c).asc_nulls_last() for c in df.columns if c not in named])

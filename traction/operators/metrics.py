@@ -77,15 +77,19 @@ def describe(values: DataFrame, group: str = "measure", value: str = "value",
 
 def children_per_account(children: dict[str, DataFrame]) -> DataFrame:
     """For each child table (``company_id`` rows): rows, accounts having any
-    and the distribution of rows per account among those accounts."""
+    and the distribution of rows per account among those accounts. A table
+    without rows has a row with counts of 0 and no distribution."""
     per_account = None
     for name, df in children.items():
         part = (df.where(F.col("company_id").isNotNull()).groupBy("company_id")
                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("child_table"), "n"))
+        # A row without a count keeps the name of an empty table.
+        part = part.unionByName(df.sparkSession.range(1).select(
+            F.lit(name).alias("child_table"), F.lit(None).cast("long").alias("n")))
         per_account = part if per_account is None else per_account.unionByName(part)
     q = F.percentile(F.col("n").cast("double"), F.array(*[F.lit(p) for p in QUARTILES]))
     return (per_account.groupBy("child_table")
-            .agg(F.sum("n").alias("child_rows"), F.count(F.lit(1)).alias("accounts"),
+            .agg(F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("child_rows"), F.count("n").alias("accounts"),
                  F.avg("n").alias("mean_per_account"), F.stddev_samp("n").alias("stddev_per_account"),
                  F.min("n").alias("min_per_account"), q.alias("_q"), F.max("n").alias("max_per_account"))
             .select("child_table", "child_rows", "accounts", "mean_per_account", "stddev_per_account",

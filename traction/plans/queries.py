@@ -190,7 +190,7 @@ def ledger_country_usage(spark: SparkSession, base_dir: str,
             .withColumn("d", F.from_json("details", LEDGER_DETAILS)))
     observation = Observation("ledger_details")
     rows = rows.observe(observation, F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("details").isNotNull() & F.col("d").isNull()).alias("unparsable"))
+                        F.count_if(F.col("details").isNotNull() & F.try_parse_json("details").isNull()).alias("unparsable"))
     per_country = rows.select(F.explode(F.col("d.countryDistribution")).alias("country", "v"))
     usage = (per_country.groupBy("country")
              .agg(F.count(F.lit(1)).alias("transactions"),

@@ -14,11 +14,9 @@ from traction.functions.expressions import normalize_name
 def read_exclusion_list(spark: SparkSession, path: str, field: str = "excluded_companies") -> DataFrame:
     """Names from a JSON document ``{"<field>": [names]}`` or a JSON array of
     names, normalised (edge white space stripped, lower-cased) and distinct."""
-    doc = spark.read.option("multiLine", True).json(path)
-    if field in doc.columns:
-        names = doc.select(F.explode(F.col(field)).alias("name"))
-    else:
-        names = doc.select(F.col(doc.columns[0]).alias("name"))
+    text = spark.read.text(path, wholetext=True).select(F.trim("value").alias("value"))
+    array = F.when(F.col("value").startswith("["), F.col("value")).otherwise(F.get_json_object("value", f"$['{field}']"))
+    names = text.select(F.explode(F.from_json(array, "array<string>")).alias("name"))
     return (names.select(normalize_name("name").alias("name_key"))
             .where(F.col("name_key").isNotNull()).distinct())
 

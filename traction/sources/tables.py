@@ -8,12 +8,15 @@ was not exported.
 
 from __future__ import annotations
 
+import logging
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction import schemas
 
+log = logging.getLogger(__name__)
+
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     """An empty DataFrame with the declared schema of ``name``."""
@@ -32,6 +35,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         return spark.read.schema(schemas.TABLES[name]).parquet(path)
     except AnalysisException as err:
         if missing_ok and "PATH_NOT_FOUND" in (err.getCondition() or str(err)):
+            log.warning("no table %s below %s: it counts as empty", name, base_dir)
             return empty_table(spark, name)
         raise
 

@@ -24,9 +24,10 @@ BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 10))
 #: Lines with more differing bits than this are not compared: of unrelated
 #: lines that agree in two blocks, one in ten thousand has no more.
 MOST_BITS = 9
-#: Counters of a number, and their width: enough for lines of two million
-#: words. Longer lines are found if they are equal.
+#: Counters of a number, and their width. They hold lines of fewer than
+#: ``MOST_WORDS`` words; longer ones count as one word, found if equal.
 COUNTERS, WIDTH = 3, 21
+MOST_WORDS = 1 << WIDTH - 1
 #: Removed lines that a join may broadcast.
 BROADCAST_LINES = 2_000_000
 
@@ -51,23 +52,27 @@ def _simhash(lines: DataFrame) -> DataFrame:
     three counters share a number. The SimHash has a 1 where most pairs do,
     and in a tie what the smallest of the hashes has.
     """
-    mask, step = F.lit(sum(1 << WIDTH * k for k in range(COUNTERS))), F.lit((1 << WIDTH) - 1)
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(mask)).alias(f"s{i}") for i in range(WIDTH)]
-    words = F.split("bare", " ")
-    counted = (lines.select("doc_id", "text_hash", "line", "node", words.alias("a"), F.size(words).alias("words"))
-               .select("doc_id", "text_hash", "line", "node", F.explode(F.arrays_zip(
-                   "a", F.slice("a", 2, F.greatest(F.col("words") - 1, F.lit(1))).alias("b"))).alias("w"), "words")
+    ones = sum(1 << WIDTH * k for k in range(COUNTERS))
+    place = ["doc_id", "text_hash", "line", "node"]
+    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(ones))).alias(f"s{i}") for i in range(WIDTH)]
+    words = F.when(F.size("a") < MOST_WORDS, F.col("a")).otherwise(F.array("bare"))
+    counted = (lines.withColumn("a", F.split("bare", " ")).select(*place, words.alias("a"))
+               .select(*place, F.size("a").alias("words"), F.explode(F.arrays_zip(
+                   "a", F.slice("a", 2, F.greatest(F.size("a") - 1, F.lit(1))).alias("b"))).alias("w"))
                .where("w.b is not null or words = 1")
-               .select("doc_id", "text_hash", "line", "node", F.xxhash64("w.a", "w.b").alias("hash"))
-               .groupBy("doc_id", "text_hash", "line", "node").agg(F.count("*").alias("n"), F.min("hash").alias("low"), *sums))
+               .select(*place, F.xxhash64("w.a", "w.b").alias("hash"))
+               .groupBy(*place).agg(F.count("*").alias("n"), F.min("hash").alias("low"), *sums))
+    # All counters of a number are compared at once: what is added lifts those
+    # that hold more than half of the pairs (in a tie: half) to their top bit.
+    half = F.shiftright("n", 1)
+    counted = counted.select(*place, *[f"s{i}" for i in range(WIDTH)],
+                             (F.lit(ones) * ((1 << WIDTH - 1) - 1 - half)).alias("lift"),
+                             F.when(2 * half == F.col("n"), F.col("low")).otherwise(F.lit(0)).alias("tie"))
     bits = F.lit(0).cast("long")
     for i in range(WIDTH):
-        for k in range(COUNTERS):
-            at = i + WIDTH * k
-            ones = 2 * F.shiftrightunsigned(f"s{i}", WIDTH * k).bitwiseAND(step)
-            tie = F.shiftrightunsigned("low", at).bitwiseAND(F.lit(1))
-            bits = bits.bitwiseOR(F.shiftleft((ones + tie > F.col("n")).cast("long"), at))
-    return counted.select("doc_id", "text_hash", "line", "node", bits.alias("bits"))
+        lifted = F.col(f"s{i}") + F.col("lift") + F.shiftrightunsigned("tie", i).bitwiseAND(F.lit(ones))
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(lifted, WIDTH - 1).bitwiseAND(F.lit(ones)), i))
+    return counted.select(*place, bits.alias("bits"))
 
 
 def _keys(bits: Column) -> Column:

@@ -77,9 +77,9 @@ def test_daily_runs_stream_counts_late_rows_in_their_own_day(spark):
     assert days[(10, "2025-11-20")] == 1
     assert days[(20, "2025-11-29")] == 1
     assert days[(10, "2025-11-24")] == 1
-    # Run 10 came 16 days after later-timed runs, beyond the promised lateness.
-    assert (10, "2025-11-05") not in days
-    assert sum(actual["runs"]) == 7
+    # Run 10 came 16 days after later-timed runs.
+    assert days[(10, "2025-11-05")] == 1
+    assert sum(actual["runs"]) == 8
 
 
 def test_daily_runs_stream_resumes_without_double_counting(spark):
@@ -94,7 +94,26 @@ def test_daily_runs_stream_resumes_without_double_counting(spark):
     # Running again with nothing new must change nothing.
     streams.start_daily_runs_stream(spark, source, paths, max_files_per_trigger=1).awaitTermination()
     actual = streams.daily_runs_table(spark, paths).toPandas()
-    assert sum(actual["runs"]) == 7
+    assert sum(actual["runs"]) == 8
     assert actual.groupby(["company_id", "run_date"]).size().max() == 1
     compacted = streams.compact(streams.daily_runs_table(spark, paths), os.path.join(root, "compacted"))
     assert_same_rows(compacted.toPandas(), actual)
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "runs")
+    _write_files(spark, source, _made_up_runs())
+    paths = streams.StreamPaths.below(os.path.join(root, "out"))
+    streams.start_engagement_stream(spark, source, paths).awaitTermination()
+    before = streams.engagement_table(spark, paths).toPandas()
+    # A new checkpoint makes the stream take in every file again as batch 0.
+    again = streams.StreamPaths(paths.runs, paths.table, os.path.join(root, "checkpoint2"))
+    streams.start_engagement_stream(spark, source, again).awaitTermination()
+    assert_same_rows(streams.engagement_table(spark, again).toPandas(), before)
+
+
+def test_tables_are_empty_before_the_first_batch(spark):
+    paths = streams.StreamPaths.below(tempfile.mkdtemp(prefix="stream-test-"))
+    assert streams.engagement_table(spark, paths).count() == 0
+    assert streams.daily_runs_table(spark, paths).count() == 0

@@ -39,6 +39,16 @@ SIGNUPS_SINCE = "2025-01-01"
 # Helpers
 # --------------------------------------------------------------------------
 
+def _tables(spark: SparkSession, base_dir: str, exclude_internal: bool) -> Tables:
+    """The tables of a population job; ``exclude_internal`` leaves staff,
+    vendor and test accounts out of ``companies``."""
+    from traction.operators import population as chosen
+    t = Tables(spark, base_dir)
+    if exclude_internal:
+        t["companies"] = chosen.exclude_internal(t.companies, chosen.names_frame(spark, chosen.EXCLUDED_NAMES))
+    return t
+
+
 def _pop(t: Tables, start=None, end=None, plan=None, cols: Sequence[str] = ("company_id",)) -> DataFrame:
     return population(t.companies, start, end, plan).select(*cols)
 
@@ -334,58 +344,64 @@ def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, exclud
 # --------------------------------------------------------------------------
 
 def activation_funnel(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None,
-                      plan: str | None = None) -> DataFrame:
+                      plan: str | None = None, exclude_internal: bool = False) -> DataFrame:
     """Six-stage activation funnel: signup, bot, live production channel,
     used conversations, over the free allowance, paid."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots), flags.wallet_block(t.credit_wallets),
                       flags.payment_block(t.invoices, amounts=False))
     return funnels.activation_funnel(features)
 
 
-def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def builder_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                   exclude_internal: bool = False) -> DataFrame:
     """Eight-stage funnel of the usage-billed builder product with signed drop and kept ratio."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
                       flags.execution_block(t.workflow_runs, counts=False),
                       flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices, amounts=False))
     return funnels.builder_funnel(features)
 
 
-def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def addon_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                 exclude_internal: bool = False) -> DataFrame:
     """Add-on funnel: started, trialing, created a template (whole population), paying."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
                       flags.template_block(t.template_events, counts=False))
     return funnels.addon_funnel(features)
 
 
-def subscription_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def subscription_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                        exclude_internal: bool = False) -> DataFrame:
     """Signups, subscriptions by product, active subscriptions and accounts flagged in production."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "in_production")),
                       flags.subscription_block(t.subscriptions))
     return funnels.subscription_funnel(features)
 
 
-def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def trial_funnel(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                 exclude_internal: bool = False) -> DataFrame:
     """Add-on starts, trials and paid add-ons as shares of signups, with the trial-to-paid rate."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions))
     return funnels.trial_funnel(features)
 
 
-def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def conversion_status(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                      exclude_internal: bool = False) -> DataFrame:
     """Four conversion slices from stage totals: no bot, bot without production, production not paid, paid."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
                       flags.payment_block(t.invoices, amounts=False))
     return funnels.conversion_status(features)
 
 
-def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def furthest_stage_time(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                        exclude_internal: bool = False) -> DataFrame:
     """Accounts and mean minutes in the app per furthest stage reached."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.bot_block(t.bots),
                       flags.payment_block(t.invoices, amounts=False),
                       flags.duration_block(t.app_sessions))
@@ -412,18 +428,20 @@ def _journey_inputs(t: Tables, start=None, end=None, plan=None):
     return usage_groups, features, ranks
 
 
-def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def node_type_popularity(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                         exclude_internal: bool = False) -> DataFrame:
     """Node-type groups with nodes built overall, accounts using each and their rank ('other' last)."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     usage_groups = _checkpointed(_node_usage_groups(t))
     node_flags = flags.node_type_flags(_pop(t, start, end, plan), usage_groups)
     return journeys.group_popularity(usage_groups, node_flags).select(
         "node_group", "total_nodes", "accounts_using", "rank")
 
 
-def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def journey_states(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                   exclude_internal: bool = False) -> DataFrame:
     """Per account journey state: node group, product class, sandbox, production, templates, paid add-on."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     _, features, ranks = _journey_inputs(t, start, end, plan)
     primary = journeys.primary_group(features.select("company_id", "node_groups"), ranks)
     return journeys.journey_states(features, primary)
@@ -449,16 +467,16 @@ def _lifecycle_pop(t: Tables, start=None, end=None, plan=None, as_of: str = AS_O
 
 
 def retention_curve(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                    as_of: str = AS_OF) -> DataFrame:
+                    as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Retention curve from day 1 to week 8 with a 100% day-0 row, from each account's last session."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return retention.retention_curve(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def retention_by_segment(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                         as_of: str = AS_OF) -> DataFrame:
+                         as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Retention curves for all accounts, builder subscribers and add-on subscribers."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     accounts = _lifecycle_pop(t, start, end, plan, as_of, [flags.subscription_block(t.subscriptions)])
     segments = [("all", F.lit(True)), ("builder", F.col("has_builder")), ("addon", F.col("has_addon"))]
     return retention.retention_by_segment(accounts, segments).select(
@@ -466,30 +484,30 @@ def retention_by_segment(spark: SparkSession, base_dir: str, start=None, end=Non
 
 
 def cohort_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                     as_of: str = AS_OF) -> DataFrame:
+                     as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Weekly signup cohorts: size, eligible, retained and rate per retention period."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return retention.cohort_retention(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def cohort_matrix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                  as_of: str = AS_OF) -> DataFrame:
+                  as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Cohort-by-period matrix of retention rates, one row per signup week."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return retention.cohort_matrix(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def retention_headline(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                       as_of: str = AS_OF) -> DataFrame:
+                       as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Population size with the day 1, week 1 and week 4 retention rates."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return retention.retention_headline(_lifecycle_pop(t, start, end, plan, as_of))
 
 
 def bounded_weekly_retention(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                             as_of: str = AS_OF) -> DataFrame:
+                             as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Share of eligible accounts active during each of the nine weeks after signup."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return retention.bounded_weekly_retention(_pop(t, start, end, plan, ("company_id", "created_at")),
                                               t.app_sessions, as_of)
 
@@ -498,9 +516,10 @@ def bounded_weekly_retention(spark: SparkSession, base_dir: str, start=None, end
 # Metrics
 # --------------------------------------------------------------------------
 
-def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       exclude_internal: bool = False) -> DataFrame:
     """Accounts that ran a workflow, only logged in, or never logged in."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     has_session = Block(t.app_sessions.where(F.col("company_id").isNotNull())
                         .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_sessions")),
                         {"total_sessions": 0})
@@ -508,9 +527,10 @@ def login_vs_execution(spark: SparkSession, base_dir: str, start=None, end=None,
     return metrics.login_vs_execution(features)
 
 
-def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                      exclude_internal: bool = False) -> DataFrame:
     """Distribution of days from signup to the first workflow run."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     first = rollups.first_runs(t.workflow_runs)
     features = _pop(t, start, end, plan, ("company_id", "created_at")).join(first, "company_id", "inner")
     return metrics.time_to_first_run(features)
@@ -519,43 +539,43 @@ def time_to_first_run(spark: SparkSession, base_dir: str, start=None, end=None,
 def account_timeline(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None) -> DataFrame:
     """Every account's events across sources (signup, subscriptions, bots, payments, sessions,
     templates, runs)."""
-    t = Tables(spark, base_dir)
-    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
-    timeline = explore.account_timeline(t.companies, t.subscriptions, t.bots, t.invoices, t.app_sessions,
-                                        t.template_events, t.workflow_runs)
-    return explore.restrict_to(timeline, ids)
+    t = Tables(spark, base_dir, company_ids)
+    return explore.account_timeline(t.companies, t.subscriptions, t.bots, t.invoices, t.app_sessions,
+                                    t.template_events, t.workflow_runs)
 
 
 def weekly_signup_growth(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                         fill_gaps: bool = False) -> DataFrame:
+                         fill_gaps: bool = False, exclude_internal: bool = False) -> DataFrame:
     """Signups per observed week with the previous week's count and percent change."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.weekly_signup_growth(_pop(t, start, end, plan, ("created_at",)), fill_gaps)
 
 
 def daily_signups(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                  fill_gaps: bool = False) -> DataFrame:
+                  fill_gaps: bool = False, exclude_internal: bool = False) -> DataFrame:
     """Signups per UTC day over the days that have any."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.daily_signups(_pop(t, start, end, plan, ("created_at",)), fill_gaps)
 
 
-def daily_signup_stats(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def daily_signup_stats(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       exclude_internal: bool = False) -> DataFrame:
     """Mean, minimum and maximum daily signups over observed and calendar days."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.daily_signup_stats(_pop(t, start, end, plan, ("created_at",)))
 
 
 def latest_daily_signups(spark: SparkSession, base_dir: str, n: int = 10, start=None, end=None,
-                         plan=None) -> DataFrame:
+                         plan=None, exclude_internal: bool = False) -> DataFrame:
     """The ``n`` most recent days with signups."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.latest_days(metrics.daily_signups(_pop(t, start, end, plan, ("created_at",))), n)
 
 
-def signup_week_list(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def signup_week_list(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                     exclude_internal: bool = False) -> DataFrame:
     """Monday-based signup weeks with labels and sizes, for choosing a cohort."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.signup_week_list(_pop(t, start, end, plan, ("created_at",)))
 
 
@@ -577,25 +597,28 @@ def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None,
     return metrics.overview_kpis(features, lo, hi)
 
 
-def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def activity_kpis(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                  exclude_internal: bool = False) -> DataFrame:
     """Subscribers, self-service and flagged-production accounts, workflow runners and their shares."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan", "in_production")),
                       flags.subscription_block(t.subscriptions), flags.execution_block(t.workflow_runs, counts=False))
     return metrics.activity_kpis(features)
 
 
-def product_conversion(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def product_conversion(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       exclude_internal: bool = False) -> DataFrame:
     """Builder over-allowance rate, add-on adoption and activation, and the share not trialing."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.subscription_block(t.subscriptions),
                       flags.wallet_block(t.credit_wallets))
     return metrics.product_conversion(features)
 
 
-def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       exclude_internal: bool = False) -> DataFrame:
     """Per plan: accounts, subscribed, active, in production and the three rates."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions),
                       flags.bot_block(t.bots))
     return metrics.conversion_by_segment(features, "plan").select(
@@ -603,18 +626,19 @@ def conversion_by_plan(spark: SparkSession, base_dir: str, start=None, end=None,
 
 
 def segment_summary(spark: SparkSession, base_dir: str, plan: str | None = None, start=None,
-                    end=None) -> DataFrame:
+                    end=None, exclude_internal: bool = False) -> DataFrame:
     """Shares of subscribed, active, trialing and production accounts, and the environment split of
     unsubscribed ones."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "environment")),
                       flags.subscription_block(t.subscriptions), flags.bot_block(t.bots))
     return metrics.segment_summary(features)
 
 
-def plan_product_mix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def plan_product_mix(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                     exclude_internal: bool = False) -> DataFrame:
     """Accounts by plan class, by product held and by add-on status (overlapping groups)."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "plan")), flags.subscription_block(t.subscriptions))
     return metrics.plan_and_product_mix(features)
 
@@ -637,9 +661,10 @@ def usage_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.usage_histogram(rollups.wallet_usage(Tables(spark, base_dir).credit_wallets))
 
 
-def active_day_buckets(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def active_day_buckets(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                       exclude_internal: bool = False) -> DataFrame:
     """Accounts with sessions by distinct active days in fixed ranges."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.active_day_buckets(_lifecycle_pop(t, start, end, plan))
 
 
@@ -653,9 +678,10 @@ def active_day_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.active_day_thresholds(days)
 
 
-def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def time_in_app(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                exclude_internal: bool = False) -> DataFrame:
     """Total time in the app and the accounts that spent any."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     return metrics.time_in_app(attach(_pop(t, start, end, plan), flags.duration_block(t.app_sessions)))
 
 
@@ -703,20 +729,21 @@ def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("field", "value", "count", "pct")
 
 
-def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def product_overlap(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                    exclude_internal: bool = False) -> DataFrame:
     """Overlap of workflow runners and add-on holders."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan), flags.execution_block(t.workflow_runs, counts=False),
                       flags.subscription_block(t.subscriptions))
     return metrics.product_overlap(features)
 
 
 def sandbox_only_accounts(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                          since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+                          since: str | None = rollups.RUNS_SINCE, exclude_internal: bool = False) -> DataFrame:
     """Population accounts with a sandbox run and no production run (runs of
     unknown mode are ignored): accounts that ran in the sandbox minus those
     that ran in production, from one pass over the runs."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     cond = ((F.col("type") == "SKILL") & F.col("data.company.id").isNotNull()
             & (F.col("createdAt") >= ts_lit(since) if since is not None else F.lit(True)))
     modes = (t.workflow_runs.where(cond)
@@ -759,9 +786,9 @@ def account_search(spark: SparkSession, base_dir: str, text: str = "salud") -> D
 
 def account_listing(spark: SparkSession, base_dir: str, start=None, end=None, plan=None, week: str | None = None,
                     required_flags: Sequence[str] = (), retained_period: str | None = None,
-                    search: str | None = None, as_of: str = AS_OF) -> DataFrame:
+                    search: str | None = None, as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """Accounts narrowed by signup range, plan, week, flags, retention and search, with status columns."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     pop = population(t.companies, start, end, plan)
     if week is not None:
         pop = signup_week(pop, week)
@@ -777,7 +804,7 @@ def account_export_csv(spark: SparkSession, base_dir: str, path: str | None = No
     """The account listing, also written as one CSV file with a header in
     display order (newest signup first) to ``path`` (by default a new folder
     below the shared folder)."""
-    rows = account_listing(spark, base_dir, **params)
+    rows = _save(spark, account_listing(spark, base_dir, **params), "account_listing")
     files.export_csv(explore.listing_order(rows), path or new_output_dir(spark, "account_export_csv"))
     return rows
 
@@ -785,9 +812,8 @@ def account_export_csv(spark: SparkSession, base_dir: str, path: str | None = No
 def account_profile(spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None,
                     as_of: str = AS_OF) -> DataFrame:
     """Chosen accounts' plan, age, subscription, bot and payment status."""
-    t = Tables(spark, base_dir)
-    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
-    base = explore.restrict_to(t.companies.select("company_id", "company_name", "plan", "created_at"), ids)
+    t = Tables(spark, base_dir, company_ids)
+    base = t.companies.select("company_id", "company_name", "plan", "created_at")
     features = attach(base, flags.bot_block(t.bots), flags.subscription_block(t.subscriptions),
                       flags.payment_block(t.invoices))
     return explore.account_profile(features, as_of)
@@ -796,9 +822,8 @@ def account_profile(spark: SparkSession, base_dir: str, company_ids: Sequence[in
 def account_related_counts(spark: SparkSession, base_dir: str,
                            company_ids: Sequence[int] | None = None) -> DataFrame:
     """Chosen accounts' subscriptions, bots, ledger rows, invoices and sessions."""
-    t = Tables(spark, base_dir)
-    ids = explore.id_frame(spark, company_ids) if company_ids is not None else None
-    accounts = explore.restrict_to(t.companies.select("company_id"), ids)
+    t = Tables(spark, base_dir, company_ids)
+    accounts = t.companies.select("company_id")
     return explore.account_related_counts(accounts, t.subscriptions, t.bots, t.wallet_transactions, t.invoices,
                                           t.app_sessions)
 
@@ -872,9 +897,9 @@ def internal_account_exclusion(spark: SparkSession, base_dir: str, exclusion_lis
 # --------------------------------------------------------------------------
 
 def executor_comparison(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
-                        as_of: str = AS_OF) -> DataFrame:
+                        as_of: str = AS_OF, exclude_internal: bool = False) -> DataFrame:
     """How accounts that ran a workflow differ from those that did not."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "created_at")),
                       flags.execution_block(t.workflow_runs, counts=False), flags.bot_block(t.bots),
                       flags.node_block(_node_usage_groups(t)), flags.template_block(t.template_events, counts=False),
@@ -882,10 +907,11 @@ def executor_comparison(spark: SparkSession, base_dir: str, start=None, end=None
     return metrics.executor_comparison(features)
 
 
-def conversion_by_source(spark: SparkSession, base_dir: str, start=None, end=None, plan=None) -> DataFrame:
+def conversion_by_source(spark: SparkSession, base_dir: str, start=None, end=None, plan=None,
+                         exclude_internal: bool = False) -> DataFrame:
     """Per acquisition source (ad campaign): accounts, subscribed, active, in
     production and the three rates; accounts without a source are left out."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     features = attach(_pop(t, start, end, plan, ("company_id", "ad_campaign_source")),
                       flags.subscription_block(t.subscriptions), flags.bot_block(t.bots))
     return metrics.conversion_by_segment(features, "ad_campaign_source").select(
@@ -893,10 +919,11 @@ def conversion_by_source(spark: SparkSession, base_dir: str, start=None, end=Non
         "production_pct")
 
 
-def retention_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, as_of: str = AS_OF) -> DataFrame:
+def retention_by_plan(spark: SparkSession, base_dir: str, start=None, end=None, as_of: str = AS_OF,
+                      exclude_internal: bool = False) -> DataFrame:
     """One retention curve per plan value as stored (null plans form their own
     curve), with the same periods and rules as the overall curve."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     pop = _pop(t, start, end, None, ("company_id", "created_at", "plan"))
     accounts = attach(pop, flags.activity_block(t.app_sessions, as_of))
     return retention.retention_curve(accounts, ["plan"]).select(

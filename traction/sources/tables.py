@@ -9,6 +9,8 @@ was not exported.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +43,30 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
 
 
 class Tables:
-    """Lazy name-to-DataFrame mapping over one base folder."""
+    """Lazy name-to-DataFrame mapping over one base folder.
+
+    With ``company_ids``, tables that name an account hold only the rows of
+    those accounts; the ids are part of each scan's filter.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, company_ids: Sequence[int] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.company_ids = None if company_ids is None else [int(i) for i in company_ids]
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base_dir, name)
+            table = read_table(self.spark, self.base_dir, name)
+            account = "data.company.id" if name == "workflow_runs" else "company_id"
+            if self.company_ids is not None and (name == "workflow_runs" or account in table.columns):
+                table = table.where(F.col(account).isin(self.company_ids))
+            self._cache[name] = table
         return self._cache[name]
 
+    def __setitem__(self, name: str, table: DataFrame) -> None:
+        self._cache[name] = table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self[name]

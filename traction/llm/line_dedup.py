@@ -28,20 +28,25 @@ MOST_BITS = 9
 #: ``MOST_WORDS`` words; longer ones count as one word, found if equal.
 COUNTERS, WIDTH = 3, 21
 MOST_WORDS = 1 << WIDTH - 1
+#: What separates words besides spaces, for a character class: all of ASCII and
+#: Latin-1 but letters and digits, and the punctuation blocks. Single characters
+#: are matched by one look into a table, ranges by a call for each.
+MARKS = "".join(f"\\x{c:02X}" for c in range(0xC0) if c != 0x20 and not (c < 0x80 and chr(c).isalnum())) + r"\u2000-\u206F\u3000-\u303F"
 #: Removed lines that a join may broadcast.
 BROADCAST_LINES = 2_000_000
 
 
-def _bare(line: Column) -> Column:
-    """A line's words in lower case, joined by single spaces."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-/:-`{-\xBF\u2000-\u206F\u3000-\u303F]+", " "))
-
-
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines with a word of ``docs`` (``doc_id``, ``text_hash``, ``text``), by place from 0."""
-    return docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line", "raw")).select(
-        "doc_id", "text_hash", "line", _bare(F.col("raw")).alias("bare")).where("bare <> ''").withColumn(
-        "node", F.xxhash64("bare"))
+    """The lines with a word of ``docs`` (``doc_id``, ``text_hash``, ``text``), by place from 0.
+
+    ``bare`` has a line's words in lower case, joined by single spaces.
+    """
+    spaced = F.regexp_replace("raw", f"[{MARKS}]+ *", " ")
+    bare = F.trim(F.when(F.contains("spaced", F.lit("  ")), F.regexp_replace("spaced", "  +", " ")).otherwise(F.col("spaced")))
+    return (docs.select("doc_id", "text_hash", F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "raw"))
+            .where(F.col("raw").rlike(f"[^ {MARKS}]"))
+            .select("doc_id", "text_hash", "line", spaced.alias("spaced"))
+            .select("doc_id", "text_hash", "line", bare.alias("bare")).withColumn("node", F.xxhash64("bare")))
 
 
 def _simhash(lines: DataFrame) -> DataFrame:

@@ -702,7 +702,8 @@ def children_per_account(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary statistics of runs and workflows per account (one pass over
-    the runs, both measures taken from each account row) and of wallet usage."""
+    the runs, both measures taken from each account row) and of wallet usage.
+    A measure without values has a row with a count of 0."""
     t = Tables(spark, base_dir)
     engagement = (rollups.skill_runs(t.workflow_runs, columns=["company_id", "workflowId"])
                   .groupBy("company_id").agg(F.count(F.lit(1)).alias("total_executions"),
@@ -712,7 +713,10 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
         F.struct(F.lit("workflow_count").alias("measure"), F.col("workflow_count").cast("double").alias("value")))))
     wallets = t.credit_wallets.select(F.lit("total_used").alias("measure"),
                                       F.col("total_used").cast("double").alias("value"))
-    return metrics.describe(per_account.unionByName(wallets))
+    # A row without a value keeps the name of a measure whose source is empty.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, ("total_executions", "workflow_count", "total_used")))).alias("measure"),
+                                  F.lit(None).cast("double").alias("value"))
+    return metrics.describe(per_account.unionByName(wallets).unionByName(names))
 
 
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

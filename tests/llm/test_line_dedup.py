@@ -26,8 +26,23 @@ def test_near_copies_of_long_lines_go_and_others_stay(spark):
         rows.append((3 * i + 2, " ".join(words[:25] + [word() for _ in range(25)])))
     got = {r.doc_id: r.lines_removed for r in run(spark, rows).collect()}
     assert all(got[3 * i] == 0 and got[3 * i + 2] == 0 for i in range(60))
-    # Two equal blocks of five are certain up to three differing bits, and likely up to five.
-    assert sum(got[3 * i + 1] for i in range(60)) >= 40
+    assert sum(got[3 * i + 1] for i in range(60)) >= 58
+
+
+def test_near_copies_are_found_at_every_length(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    rows, sizes = [], (6, 8, 10, 14, 20, 27, 80)
+    for size in sizes:
+        for _ in range(40):
+            words = [word() for _ in range(size)]
+            rows.append((len(rows), " ".join(words)))
+            words[rng.randrange(size)] = word()
+            rows.append((len(rows), " ".join(words)))
+    got = {r.doc_id: r.lines_removed for r in run(spark, rows).collect()}
+    assert not any(got[i] for i in range(0, len(rows), 2))
+    for n, size in enumerate(sizes):
+        assert sum(got[80 * n + i] for i in range(1, 80, 2)) >= 34, size
 
 
 def test_odd_rows_and_clashing_columns(spark):

@@ -1,16 +1,15 @@
 """Removal of lines that repeat, word for word or nearly, across a corpus.
 
-Lines are compared in lower case without punctuation. The SimHash of a line's
-pairs of neighbouring words is cut into six blocks; two lines within four bits
-of each other agree in at least two blocks, and lines that agree in two blocks are compared by
-edit similarity. Of each connected group of similar lines, the first
-occurrence stays. Everything is declared with Spark's own functions.
+Lines are compared in lower case without punctuation. A line is sketched by
+twelve minima over hashes of its character n-grams, and lines that agree in
+three of them that make a key are compared by edit similarity. Short lines have
+shorter n-grams, as an edit there touches a larger part of the line. Of each
+connected group of similar lines, the first occurrence stays. Everything is
+declared with Spark's own functions.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +18,11 @@ from traction.llm.groups import cut, link_groups
 
 #: Lines are similar if at most this share of the longer one has to be edited.
 EDITS = 0.2
-#: First bit and width of the six blocks of a 63-bit SimHash.
-BLOCKS = ((0, 11), (11, 11), (22, 11), (33, 10), (43, 10), (53, 10))
-#: Lines with more differing bits than this are not compared: of unrelated
-#: lines that agree in two blocks, one in ten thousand has no more.
-MOST_BITS = 9
-#: Counters of a number, and their width. They hold lines of fewer than
-#: ``MOST_WORDS`` words; longer ones count as one word, found if equal.
-COUNTERS, WIDTH = 3, 21
-MOST_WORDS = 1 << WIDTH - 1
+#: Up to which length in characters a line has n-grams of which size. A line
+#: also has those of the next size if a line that long can be similar to it.
+GRAMS = ((32, 3), (64, 4), (1 << 31, 7))
+#: Three sets of so many minima; a key has one of each set. Bits kept of a minimum.
+MINIMA, WIDTH = 4, 21
 #: What separates words besides spaces, for a character class: all of ASCII and
 #: Latin-1 but letters and digits, and the punctuation blocks. Single characters
 #: are matched by one look into a table, ranges by a call for each.
@@ -49,45 +44,37 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "line", bare.alias("bare")).withColumn("node", F.xxhash64("bare")))
 
 
-def _simhash(lines: DataFrame) -> DataFrame:
-    """The lines with ``bits``, the SimHash of their pairs of neighbouring words, in place of ``bare``.
+def _sketched(lines: DataFrame) -> DataFrame:
+    """The lines with ``length`` and ``sketch`` in place of ``bare``: a row for each size of n-grams, by ``nth`` from 0.
 
-    Pairs tell lines apart that share only the common words of a language.
-    For each of 63 places, the pairs whose hash has a 1 there are counted;
-    three counters share a number. The SimHash has a 1 where most pairs do,
-    and in a tie what the smallest of the hashes has.
+    Two lines agree in a minimum as often as their n-grams are the same. A
+    number of the sketch holds a minimum of each set.
     """
-    ones = sum(1 << WIDTH * k for k in range(COUNTERS))
-    place = ["doc_id", "text_hash", "line", "node"]
-    sums = [F.sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(ones))).alias(f"s{i}") for i in range(WIDTH)]
-    words = F.when(F.size("a") < MOST_WORDS, F.col("a")).otherwise(F.array("bare"))
-    counted = (lines.withColumn("a", F.split("bare", " ")).select(*place, words.alias("a"))
-               .select(*place, F.size("a").alias("words"), F.explode(F.arrays_zip(
-                   "a", F.slice("a", 2, F.greatest(F.size("a") - 1, F.lit(1))).alias("b"))).alias("w"))
-               .where("w.b is not null or words = 1")
-               .select(*place, F.xxhash64("w.a", "w.b").alias("hash"))
-               .groupBy(*place).agg(F.count("*").alias("n"), F.min("hash").alias("low"), *sums))
-    # All counters of a number are compared at once: what is added lifts those
-    # that hold more than half of the pairs (in a tie: half) to their top bit.
-    half = F.shiftright("n", 1)
-    counted = counted.select(*place, *[f"s{i}" for i in range(WIDTH)],
-                             (F.lit(ones) * ((1 << WIDTH - 1) - 1 - half)).alias("lift"),
-                             F.when(2 * half == F.col("n"), F.col("low")).otherwise(F.lit(0)).alias("tie"))
-    bits = F.lit(0).cast("long")
-    for i in range(WIDTH):
-        lifted = F.col(f"s{i}") + F.col("lift") + F.shiftrightunsigned("tie", i).bitwiseAND(F.lit(ones))
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(lifted, WIDTH - 1).bitwiseAND(F.lit(ones)), i))
-    return counted.select(*place, bits.alias("bits"))
-
-
-def _keys(bits: Column) -> Column:
-    """A key for each two of the six blocks."""
-    block = [F.shiftrightunsigned(bits, at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in BLOCKS]
-    return F.array(*[F.lit(i << 22).bitwiseOR(F.shiftleft(a, 11)).bitwiseOR(b) for i, (a, b) in enumerate(combinations(block, 2))])
+    length, least, sizes = F.length("bare"), 0.0, []
+    for most, size in GRAMS:
+        sizes.append(F.when((length > least) & (length <= most), F.lit(size)))
+        least = most * (1 - EDITS)
+    place = ["doc_id", "text_hash", "line", "node", "length", "nth"]
+    # Two bytes per character, so that an n-gram is found without reading the line up to it.
+    chars = F.encode(F.concat(F.lit(" "), "bare", F.lit(" ")), "UTF-16BE")
+    grams = (lines.select("doc_id", "text_hash", "line", "node", length.alias("length"), chars.alias("chars"),
+                          F.posexplode(F.array_compact(F.array(*sizes))).alias("nth", "size"))
+             .select(*place, "size", "chars", F.explode(F.expr("sequence(1, greatest(length(chars) - 2 * size + 1, 1), 2)")).alias("at"))
+             .select(*place, F.xxhash64(F.substring("chars", F.col("at"), 2 * F.col("size"))).alias("hash")))
+    least = grams.groupBy(*place).agg(*[F.min(F.xxhash64("hash", F.lit(i))).alias(f"m{i}") for i in range(3 * MINIMA)])
+    part = lambda i, k: F.shiftleft(F.col(f"m{k * MINIMA + i}").bitwiseAND(F.lit((1 << WIDTH) - 1)), k * WIDTH)
+    return least.select(*place, F.array(*[part(i, 0).bitwiseOR(part(i, 1)).bitwiseOR(part(i, 2)) for i in range(MINIMA)]).alias("sketch"))
+
+
+def _keys(sketch: Column) -> Column:
+    """Keys of three minima, one of each set; any two keys share one minimum at most."""
+    part = lambda i, k: sketch[i].bitwiseAND(F.lit(((1 << WIDTH) - 1) << k * WIDTH))
+    return F.array(*[part(i, 0).bitwiseOR(part(j, 1)).bitwiseOR(part((i + j) % MINIMA, 2)) for i in range(MINIMA) for j in range(MINIMA)])
 
 
 def _near(a: Column, b: Column) -> Column:
-    return F.bit_count(a[0].bitwiseXOR(b[0])) <= MOST_BITS
+    """Whether the lengths of two lines leave room for similarity."""
+    return F.abs(a[0] - b[0]) <= EDITS * F.greatest(a[0], b[0])
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -99,9 +86,10 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     text count as one document, and all lose the same lines.
     """
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = cut(_simhash(_lines(texts)))
+    found = cut(_sketched(_lines(texts)))
     place = F.struct("doc_id", "text_hash", "line")
-    nodes = cut(found.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.min("bits").alias("bits")))
+    nodes = cut(found.groupBy("node").agg(F.min(place).alias("first"), F.count_if(F.col("nth") == 0).alias("n"),
+                                           F.first("length").alias("length"), F.collect_set("sketch").alias("sketches")))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         named = cut(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
@@ -114,7 +102,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         return sized.where("abs(length(x) - length(y)) <= most and "
                            "(levenshtein(x, y, most div 10) >= 0 or levenshtein(x, y, most) >= 0)").select("a", "b")
 
-    linked = link_groups(nodes.select("node", _keys(F.col("bits")).alias("keys"), F.array("bits").alias("print")), _near, confirm)
+    keys = F.array_distinct(F.flatten(F.transform("sketches", _keys)))
+    linked = link_groups(nodes.select("node", keys.alias("keys"), F.array(F.col("length").cast("long")).alias("print")), _near, confirm)
     classed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("all > 1")
     kept = classed.join(firsts, "component").select("node", "kept")

@@ -2,6 +2,8 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from traction.llm import jobs, language_id, neighbours
@@ -60,6 +62,24 @@ def test_recall_against_brute_force(spark):
     assert abs(r.score - np.dot(np.float64(rows[r.query_id]), np.float64(rows[r["id"]]))) < 1e-9
 
 
+@pytest.mark.parametrize("groups,size", [(400, 50), (200, 100), (200, 200)])
+def test_groups_that_no_link_leaves_are_found(groups, size):
+    rng = np.random.default_rng(6)
+    matrix = np.repeat(rng.standard_normal((groups, 32)), size, axis=0) + 0.05 * rng.standard_normal((groups * size, 32))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype("<f4")
+    links = []
+    for start in range(0, len(matrix), size):
+        scores = matrix[start:start + size] @ matrix[start:start + size].T
+        np.fill_diagonal(scores, -1)
+        links += [(start + row).astype("<i8").tobytes() for row in np.argsort(-scores, axis=1)[:, :neighbours.LINKS]]
+    graph = neighbours.Graph(pa.table({"node": np.arange(len(matrix)), "bytes": [row.tobytes() for row in matrix], "links": links}))
+    recall = []
+    for query in range(0, len(matrix), 199):
+        best = np.argsort(-(matrix @ matrix[query]))[:20]
+        recall.append(np.isin(best, graph.search(matrix[query])).mean())
+    assert np.mean(recall) > 0.95
+
+
 def test_vectors_that_take_no_part_and_copies(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0]),

@@ -31,7 +31,7 @@ FORESTS, PLANES, BLOCK = 6, 16, 512
 ROUNDS = 3
 #: Vectors of a shard at most, about; queries of a block.
 SHARD, QUERIES = 50_000, 8192
-#: Vectors from which a search starts, nearest ones that it keeps, and how many it follows at once.
+#: Vectors from which a search starts at least, nearest ones that it keeps, and how many it follows at once.
 ENTRIES, POOL, FOLLOWED = 256, 160, 16
 
 _LISTS = "node long, links binary, scores binary"
@@ -195,7 +195,13 @@ class Graph:
         a, b = np.repeat(np.arange(len(order)), [len(x) for x in lists]), np.concatenate(lists)
         a, b = np.append(a, b), np.append(b, a)
         self._links = np.split(b[np.argsort(a, kind="stable")], np.cumsum(np.bincount(a, minlength=len(order)))[:-1])
-        self._entries = np.random.default_rng(len(order)).permutation(len(order))[:ENTRIES]
+        # Every vector is an entry or linked with one, so a group that no link leaves is entered too.
+        entries, near = [], np.zeros(len(order), bool)
+        for i in np.random.default_rng(len(order)).permutation(len(order)):
+            if len(entries) < ENTRIES or not near[i]:
+                entries.append(i)
+                near[self._links[i]] = True
+        self._entries = np.array(entries)
 
     def search(self, query: np.ndarray) -> np.ndarray:
         """The ids of the best ``POOL`` vectors on greedy walks from the entries.

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.llm import (
-    credentials, language_id, line_dedup, mixing, near_dedup, neighbours, packing, quality_rules, sharding)
+    credentials, filter_audit, language_id, line_dedup, mixing, near_dedup, neighbours, packing, quality_rules, sharding,
+    vector_dedup)
 
 
 def _documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,3 +73,16 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     return sharding.shard_documents(_documents(spark, base_dir)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's links to nearly equal ones, its class, and whether it stays as the class's only one."""
+    rows = spark.read.parquet(f"{base_dir}/embeddings.parquet").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_dedup.duplicate_vectors(rows).select(
+        F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"), "kept")
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes in every language, at every place in every order."""
+    failed = filter_audit.failed_filters(_documents(spark, base_dir))
+    return filter_audit.audit(failed, spark.read.parquet(f"{base_dir}/labels.parquet"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.rows import frame, ts
 from traction.functions import expressions as X
 from traction.operators import extracts, population
+from traction.plans import queries
 from traction.sources import files
 
 
@@ -147,17 +148,14 @@ def test_command_line_runs_a_job_with_parameters(spark, sf0001, capsys):
     assert "retention_curve:" in capsys.readouterr().out
 
 
-def test_account_related_lists_only_chosen_accounts(spark, sf001):
-    from traction.operators.explore import account_related, id_frame
-    from traction.sources.tables import Tables
-    t = Tables(spark, sf001)
-    related = account_related({n: t[n] for n in ("subscriptions", "bots", "wallet_transactions", "invoices",
-                                                 "app_sessions")}, id_frame(spark, [1001]))
-    assert set(related) == {"subscriptions", "bots", "wallet_transactions", "invoices", "app_sessions"}
-    for df in related.values():
-        assert {r.company_id for r in df.select("company_id").distinct().collect()} <= {1001}
-    sessions = related["app_sessions"].count()
-    assert sessions == t.app_sessions.where("company_id = 1001").select("session_id").distinct().count()
+def test_related_records_are_those_that_are_counted(spark, sf001, odd):
+    for folder, ids in ((sf001, [1001, 1002]), (odd, None)):
+        counts = {r.company_id: r for r in queries.account_related_counts(spark, folder, ids).collect()}
+        records = queries.account_related_records(spark, folder, ids).groupBy("company_id", "record_type").agg(
+            F.countDistinct("record_id").alias("n")).collect()
+        found = {(r.company_id, r.record_type): r.n for r in records}
+        assert found == {(i, kind): row[f"{kind}s"] for i, row in counts.items()
+                         for kind in ("subscription", "bot", "transaction", "invoice", "session") if row[f"{kind}s"]}
 
 
 def test_elapsed_days_floor_and_distinct_lists_skip_nulls(spark):

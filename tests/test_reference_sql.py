@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
-from traction.plans import queries
+from traction.__main__ import jobs
 from traction.plans.reference_sql import load_all
 
 SQL = load_all()
@@ -17,6 +17,6 @@ SQL = load_all()
 def test_job_matches_reference_sql(spark, request, folder_fixture, name):
     folder = request.getfixturevalue(folder_fixture)
     expected = duck_for(folder).execute(SQL[name]).fetchdf()
-    actual = getattr(queries, name)(spark, folder).toPandas()
+    actual = jobs()[name](spark, folder).toPandas()
     assert list(actual.columns) == list(expected.columns)
     assert_same_rows(actual, expected)

@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from traction.plans import queries
+from traction.plans import behaviour, queries, refresh
 from traction.session import build_session
 
 
 def jobs() -> dict:
-    return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
-            if fn.__module__ == queries.__name__ and not name.startswith("_")
+    return {name: fn for module in (queries, refresh, behaviour) for name, fn in inspect.getmembers(module, inspect.isfunction)
+            if fn.__module__ == module.__name__ and not name.startswith("_")
             and list(inspect.signature(fn).parameters)[:2] == ["spark", "base_dir"]}
 
 

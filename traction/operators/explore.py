@@ -7,7 +7,8 @@ pulled through the driver, so they stay distributed for any number of ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,20 +101,33 @@ def account_related_counts(accounts: DataFrame, subs: DataFrame, bots: DataFrame
     return out
 
 
-RELATED_COLUMNS = {
-    "subscriptions": ["company_id", "subscription_id", "product_name", "status", "created_at"],
-    "bots": ["company_id", "bot_id", "bot_name", "type", "state", "in_production", "created_at"],
-    "wallet_transactions": ["company_id", "transaction_id", "action", "amount", "status", "created_at"],
-    "invoices": ["company_id", "id", "status", "amount_paid", "paid_at", "created_at"],
-    "app_sessions": ["company_id", "session_id", "user_id", "started_at", "ended_at"],
+#: Per source table: the record type, and the columns that hold the record's id, name, detail, status,
+#: amount, creation and end. A row is a record by these and by the extra key, where there is one.
+RELATED = {
+    "subscriptions": ("subscription", "subscription_id", "product_name", None, "status", None, "created_at", "trial_end", "product_id"),
+    "bots": ("bot", "bot_id", "bot_name", "type", "state", None, "created_at", None, None),
+    "wallet_transactions": ("transaction", "transaction_id", "action", "reason", "status", "amount", "created_at", None, None),
+    "invoices": ("invoice", "id", "billing_reason", None, "status", "amount_paid", "created_at", "paid_at", None),
+    "app_sessions": ("session", "session_id", None, None, None, None, "started_at", "ended_at", None),
 }
 
 
-def account_related(tables: dict[str, DataFrame], ids: DataFrame) -> dict[str, DataFrame]:
-    """The records of chosen accounts in each related source, one row per
-    source record (repeated rows removed), restricted with semi joins."""
-    return {name: restrict_to(tables[name].select(*cols), ids).distinct()
-            for name, cols in RELATED_COLUMNS.items() if name in tables}
+def account_related_records(accounts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per subscription item, bot, ledger transaction, invoice and
+    session of ``accounts``; repeated rows count once.
+
+    Each source is narrowed by a semi join, so that a busy account costs no more
+    than its own rows.
+    """
+    ids, parts = accounts.select("company_id").distinct(), []
+    for name, (kind, key, *columns, extra) in RELATED.items():
+        kinds = zip(("name", "detail", "status", "amount", "created_at", "ended_at"),
+                    ("string", "string", "string", "decimal(18,4)", "timestamp", "timestamp"), columns)
+        values = [(F.lit(None) if c is None else F.col(c)).cast(t).alias(alias) for alias, t, c in kinds]
+        rows = tables[name].select("company_id", F.lit(kind).alias("record_type"), F.col(key).cast("string").alias("record_id"),
+                                   *values, (F.lit(None).cast("string") if extra is None else F.col(extra)).alias("_extra"))
+        parts.append(restrict_to(rows.distinct(), ids).drop("_extra"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def account_timeline(companies: DataFrame, subs: DataFrame, bots: DataFrame, invoices: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.functions.expressions import ts_lit
-from traction.operators.rollups import recent_invoices
+from traction.operators.rollups import one_per_id, recent_invoices
 
 
 def extract_since(df: DataFrame, time_col: str, since: str | None, columns: Sequence[str] | None = None) -> DataFrame:
@@ -53,16 +53,30 @@ def accounts_with_subscriptions(companies: DataFrame, subs: DataFrame, since: st
             .join(items, "company_id", "left"))
 
 
-def subscriptions_by_price(subs: DataFrame, price_ids: Sequence[str], start: str, end: str) -> DataFrame:
-    """Subscription items on the given prices created within ``[start, end]``."""
-    return subs.where(F.col("price_id").isin(list(price_ids))
-                      & F.col("created_at").between(ts_lit(start), ts_lit(end)))
+#: The period whose sales are followed up, in UTC.
+SALES_START, SALES_END = "2025-12-18T05:00:00", "2026-12-30T04:59:59"
+
+
+def subscriptions_by_price(subs: DataFrame, price_ids: Sequence[str] | None = None, start: str = SALES_START,
+                           end: str = SALES_END) -> DataFrame:
+    """Subscription items on the given prices (all when None) created within
+    ``[start, end]``, each item once."""
+    priced = F.col("price_id").isNotNull() if price_ids is None else F.col("price_id").isin(list(price_ids))
+    return (subs.where(priced & F.col("created_at").between(ts_lit(start), ts_lit(end)))
+            .select("subscription_id", "product_id", "product_name", "price_id", "status",
+                    F.col("current_period_start").alias("subscription_start"),
+                    F.col("current_period_end").alias("subscription_end"), "created_at", "trial_start", "trial_end",
+                    "canceled_at", "quantity").transform(one_per_id))
 
 
 def account_payment_methods(methods: DataFrame, customers: DataFrame) -> DataFrame:
-    """Payment methods resolved to their account through billing customers."""
-    owners = customers.select(F.col("id").alias("customer_id"), "company_id")
-    return methods.join(owners, "customer_id", "inner")
+    """Every payment method once, with its account where a billing customer
+    names one; customers and methods may be repeated."""
+    owners = (customers.select(F.col("id").alias("customer_id"), "company_id").where(F.col("company_id").isNotNull())
+              .groupBy("customer_id").agg(F.min("company_id").alias("company_id")))
+    return (one_per_id(methods.select(F.col("id").alias("payment_method_id"), "customer_id", "type", "created_at"))
+            .join(owners, "customer_id", "left")
+            .select("payment_method_id", "customer_id", "company_id", "type", "created_at"))
 
 
 def subscription_items_from_parts(subs: DataFrame, items: DataFrame, products: DataFrame,

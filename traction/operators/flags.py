@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traction.functions.expressions import calendar_days, contains_ci, date_lit, utc_date
+from traction.functions.expressions import calendar_days, contains_ci, date_lit, minutes_between, utc_date
 from traction.operators import rollups
 from traction.operators.rollups import ADDON_PATTERN, BUILDER_PATTERN, RUNS_SINCE
 
@@ -232,6 +232,25 @@ def activity_block(app_sessions: DataFrame, as_of: str = AS_OF) -> Block:
     return Block(rollup, {"days_active": 0}, derived, columns=ACTIVITY_COLUMNS)
 
 
+def session_block(app_sessions: DataFrame, as_of: str = AS_OF) -> Block:
+    """The columns of ``duration_block`` and ``lifecycle_block`` from one pass
+    over the sessions. Needs ``created_at`` on the accounts."""
+    measured = F.col("ended_at") >= F.col("started_at")
+    rollup = (rollups.sessions(app_sessions.select("session_id", "company_id", "started_at", "ended_at"))
+              .groupBy("company_id")
+              .agg(F.sum(F.when(measured, minutes_between("started_at", "ended_at"))).alias("total_time_minutes"),
+                   F.count_if(measured).alias("session_count"),
+                   F.min("started_at").alias("first_activity"),
+                   F.max("started_at").alias("last_activity"),
+                   F.countDistinct(utc_date("started_at")).alias("days_active"),
+                   F.count(F.lit(1)).alias("total_sessions"))
+              .withColumn("avg_session_minutes", F.try_divide("total_time_minutes", "session_count"))
+              .select("company_id", "total_time_minutes", "avg_session_minutes", "session_count", "first_activity",
+                      "last_activity", "days_active", "total_sessions"))
+    length, life = duration_block(app_sessions), lifecycle_block(app_sessions, as_of)
+    return Block(rollup, {**length.defaults, **life.defaults}, life.derived, columns=length.columns + life.columns)
+
+
 def node_block(usage_groups: DataFrame) -> Block:
     """``usage_groups``: live node usage with a ``node_group`` column."""
     rollup = (usage_groups.groupBy("company_id")

@@ -22,8 +22,9 @@ from traction.functions.expressions import date_lit, ratio_or_null, utc_date, we
 from traction.operators.flags import AS_OF, RETENTION_PERIODS
 
 
-def _period_aggs(periods=RETENTION_PERIODS, age: str = "days_since_signup",
-                 last: str = "days_to_last_activity") -> list[Column]:
+def period_counts(periods=RETENTION_PERIODS, age: str = "days_since_signup",
+                   last: str = "days_to_last_activity") -> list[Column]:
+    """Aggregates of a curve: all accounts (``n``), and per period the eligible and retained ones."""
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, (_, offset, min_age) in enumerate(periods, 1):
         eligible = F.col(age) >= min_age
@@ -32,7 +33,8 @@ def _period_aggs(periods=RETENTION_PERIODS, age: str = "days_since_signup",
     return aggs
 
 
-def _period_structs(periods=RETENTION_PERIODS, with_day0: bool = True) -> list[Column]:
+def period_rows(periods=RETENTION_PERIODS, with_day0: bool = True) -> list[Column]:
+    """One struct per period from the aggregates of ``period_counts``."""
     entries = []
     if with_day0:
         entries.append(F.struct(F.lit(0).alias("period_order"), F.lit("day0").alias("period"),
@@ -49,10 +51,10 @@ def retention_curve(accounts: DataFrame, group_by: Sequence[str] = (),
     nobody is eligible for are omitted. ``group_by`` gives one curve per group.
     """
     grouped = accounts.groupBy(*group_by) if group_by else accounts.groupBy()
-    row = grouped.agg(*_period_aggs(periods))
+    row = grouped.agg(*period_counts(periods))
     if not group_by:
         row = row.where(F.col("n") > 0)
-    curve = row.select(*group_by, F.inline(F.array(*_period_structs(periods))))
+    curve = row.select(*group_by, F.inline(F.array(*period_rows(periods))))
     return (curve.where(F.col("eligible") > 0)
             .withColumn("retention_pct", ratio_or_null("retained", "eligible")))
 
@@ -61,7 +63,7 @@ def retention_headline(accounts: DataFrame, periods=RETENTION_PERIODS,
                        shown: Sequence[str] = ("day1", "week1", "week4")) -> DataFrame:
     """Population size with the rates of a few periods (null when nobody is
     eligible for that period), from the same single aggregation."""
-    row = accounts.agg(*_period_aggs(periods))
+    row = accounts.agg(*period_counts(periods))
     index = {name: i for i, (name, _, _) in enumerate(periods, 1)}
     return row.select(F.col("n").alias("accounts"),
                       *[ratio_or_null(F.col(f"r{index[p]}"), F.col(f"e{index[p]}")).alias(f"{p}_pct")
@@ -85,9 +87,9 @@ def cohort_retention(accounts: DataFrame, periods=RETENTION_PERIODS) -> DataFram
     """Per Monday signup week and period: label, size, eligible, retained and
     rate (null when nobody in the cohort is eligible). All periods are kept."""
     cohorts = accounts.withColumn("cohort_week", week_start(utc_date("created_at")))
-    row = cohorts.groupBy("cohort_week").agg(*_period_aggs(periods))
+    row = cohorts.groupBy("cohort_week").agg(*period_counts(periods))
     return (row.select("cohort_week", F.col("n").alias("cohort_size"),
-                       F.inline(F.array(*_period_structs(periods, with_day0=False))))
+                       F.inline(F.array(*period_rows(periods, with_day0=False))))
             .withColumn("cohort_label", week_label("cohort_week"))
             .withColumn("retention_pct", ratio_or_null("retained", "eligible"))
             .select("cohort_week", "period_order", "period", "cohort_label", "cohort_size",
@@ -98,7 +100,7 @@ def cohort_matrix(accounts: DataFrame, periods=RETENTION_PERIODS) -> DataFrame:
     """One row per signup week with one rate column per period; the column
     set is fixed even when a period has no eligible account anywhere."""
     cohorts = accounts.withColumn("cohort_week", week_start(utc_date("created_at")))
-    row = cohorts.groupBy("cohort_week").agg(*_period_aggs(periods))
+    row = cohorts.groupBy("cohort_week").agg(*period_counts(periods))
     rates = [ratio_or_null(F.col(f"r{i}"), F.col(f"e{i}")).alias(name)
              for i, (name, _, _) in enumerate(periods, 1)]
     return row.select("cohort_week", week_label("cohort_week").alias("cohort_label"),

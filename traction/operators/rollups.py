@@ -192,7 +192,7 @@ def execution_breakdown(runs: DataFrame, since: str | None = RUNS_SINCE) -> Data
 # --------------------------------------------------------------------------
 
 def execution_log_rollup(logs: DataFrame, since: str | None = RUNS_SINCE) -> DataFrame:
-    """Sum pre-aggregated execution-log counters per account.
+    """Sum pre-aggregated execution-log counters per account, each log once.
 
     ``processing`` is carried in the logs but, as in the source summary, not
     reported. Distinct skills ignore null names.
@@ -200,7 +200,7 @@ def execution_log_rollup(logs: DataFrame, since: str | None = RUNS_SINCE) -> Dat
     cond = F.col("company.id").isNotNull()
     if since is not None:
         cond = cond & (F.col("createdAt") >= ts_lit(since))
-    return (logs.where(cond)
+    return (logs.where(cond).select("log_id", "company", "skill", "total", "status", "createdAt").transform(one_per_id)
             .groupBy(F.col("company.id").alias("company_id"))
             .agg(earliest(["createdAt", F.col("skill.name")], F.col("company.name")).alias("company_name"),
                  F.sum("total").alias("total_executions"),

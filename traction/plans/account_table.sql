@@ -1,4 +1,4 @@
--- One row per account with every flag block and retention flags.
+-- One row per account, internal ones left out, with every flag block and retention flags.
 WITH subs AS (
     SELECT company_id, true AS has_subscription,
            bool_or(status = 'ACTIVE') AS has_active_subscription,
@@ -142,3 +142,7 @@ LEFT JOIN exec USING (company_id)
 LEFT JOIN dur USING (company_id)
 LEFT JOIN life USING (company_id)
 LEFT JOIN per USING (company_id)
+WHERE NOT coalesce(contains(lower(c.email), '@corp.example') OR contains(lower(c.email), 'impersonate'), false)
+  AND NOT coalesce(contains(lower(c.slug), 'vendorlab'), false)
+  AND NOT coalesce(lower(regexp_replace(c.company_name,
+        '^[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x85\p{Z}]+$', '', 'g')) IN ('test', 'qa'), false)

@@ -176,6 +176,27 @@ def template_event_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return _save(spark, rollups.template_event_rollup(t.template_events), "template_event_rollup")
 
 
+def execution_log_rollup(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
+    """Per account: runs, completed, waiting and crashed ones summed from the execution logs, each log
+    once."""
+    return rollups.execution_log_rollup(Tables(spark, base_dir).execution_logs, since)
+
+
+def payment_method_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per account: payment methods on file and the first one added, through billing customers."""
+    t = Tables(spark, base_dir)
+    return rollups.payment_method_rollup(t.payment_methods, t.billing_customers)
+
+
+def payment_method_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every payment method on file with its account, written newest first."""
+    t = Tables(spark, base_dir)
+    rows = extracts.account_payment_methods(t.payment_methods, t.billing_customers)
+    path = new_output_dir(spark, "payment_method_list")
+    files.write_table(extracts.newest_first(rows, "created_at", "payment_method_id"), path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def execution_breakdown(spark: SparkSession, base_dir: str, since: str | None = rollups.RUNS_SINCE) -> DataFrame:
     """Runs since ``since`` by mode, channel and UTC day, with failure counts and rates."""
     return rollups.execution_breakdown(Tables(spark, base_dir).workflow_runs, since)
@@ -261,6 +282,12 @@ def accounts_with_subscriptions(spark: SparkSession, base_dir: str, since: str |
     return extracts.accounts_with_subscriptions(t.companies, t.subscriptions, since)
 
 
+def subscriptions_by_price(spark: SparkSession, base_dir: str, price_ids: Sequence[str] | None = None,
+                           start: str = extracts.SALES_START, end: str = extracts.SALES_END) -> DataFrame:
+    """Subscription items sold at given prices (all by default) and created in a given period."""
+    return extracts.subscriptions_by_price(Tables(spark, base_dir).subscriptions, price_ids, start, end)
+
+
 # --------------------------------------------------------------------------
 # Account flags
 # --------------------------------------------------------------------------
@@ -319,10 +346,10 @@ def retention_flags(spark: SparkSession, base_dir: str, as_of: str = AS_OF) -> D
     return flags.retention_flags(t.companies, t.app_sessions, as_of)
 
 
-def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, exclude_internal: bool = False,
+def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, exclude_internal: bool = True,
                   excluded_names: Sequence[str] = ("test", "qa"), save: bool = True) -> DataFrame:
     """The wide account table: signup columns plus every flag block, one row
-    per account, optionally without internal accounts (staff and
+    per account, by default without internal accounts (staff and
     impersonation emails, vendor slugs, listed names); kept as a table."""
     from traction.operators.population import exclude_internal as drop_internal, names_frame
     t = Tables(spark, base_dir)
@@ -333,8 +360,7 @@ def account_table(spark: SparkSession, base_dir: str, as_of: str = AS_OF, exclud
     table = attach(base, flags.subscription_block(t.subscriptions), flags.bot_block(t.bots),
                    flags.wallet_block(t.credit_wallets), flags.payment_block(t.invoices),
                    flags.template_block(t.template_events), flags.execution_block(t.workflow_runs),
-                   flags.duration_block(t.app_sessions), flags.lifecycle_block(t.app_sessions, as_of),
-                   flags.node_block(_node_usage_groups(t)))
+                   flags.session_block(t.app_sessions, as_of), flags.node_block(_node_usage_groups(t)))
     table = table.withColumns(flags.retention_flag_columns())
     return _save(spark, table, "account_table") if save else table
 
@@ -832,10 +858,22 @@ def account_related_counts(spark: SparkSession, base_dir: str,
                                           t.app_sessions)
 
 
+#: Tables that the inventory lists.
+INVENTORY = ("companies", "subscriptions", "bots", "credit_wallets", "wallet_transactions", "invoices", "workflow_runs",
+             "node_runs", "workflow_nodes", "builder_activity", "app_sessions", "template_events")
+
+
+def account_related_records(spark: SparkSession, base_dir: str,
+                            company_ids: Sequence[int] | None = None) -> DataFrame:
+    """Chosen accounts' subscriptions, bots, ledger rows, invoices and sessions in one table."""
+    t = Tables(spark, base_dir, company_ids)
+    return explore.account_related_records(t.companies, t)
+
+
 def source_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows, keys and time span of every raw table; absent tables report 0."""
+    """Rows, keys and time span of the listed tables; absent ones report 0."""
     from traction.sources.tables import read_table
-    tables = {name: read_table(spark, base_dir, name) for name in schemas.TABLES}
+    tables = {name: read_table(spark, base_dir, name) for name in INVENTORY}
     return files.source_inventory(tables, schemas.TIME_COLUMNS)
 
 
@@ -907,7 +945,7 @@ def executor_comparison(spark: SparkSession, base_dir: str, start=None, end=None
     features = attach(_pop(t, start, end, plan, ("company_id", "created_at")),
                       flags.execution_block(t.workflow_runs, counts=False), flags.bot_block(t.bots),
                       flags.node_block(_node_usage_groups(t)), flags.template_block(t.template_events, counts=False),
-                      flags.lifecycle_block(t.app_sessions, as_of), flags.duration_block(t.app_sessions))
+                      flags.session_block(t.app_sessions, as_of))
     return metrics.executor_comparison(features)
 
 

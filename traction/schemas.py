@@ -121,6 +121,7 @@ TEMPLATE_EVENTS = _struct(
 # Pre-aggregated execution-log documents: one counter document per account,
 # skill and period.
 EXECUTION_LOGS = StructType([
+    StructField("log_id", LongType()),
     StructField("company", StructType([
         StructField("id", LongType()),
         StructField("name", StringType()),
@@ -137,7 +138,7 @@ EXECUTION_LOGS = StructType([
 ])
 
 PAYMENT_METHODS = _struct("id string, customer_id string, type string, created_at ts")
-BILLING_CUSTOMERS = _struct("id string, company_id long")
+BILLING_CUSTOMERS = _struct("id string, company_id long, created_at ts")
 
 TABLES: dict[str, StructType] = {
     "companies": COMPANIES,
@@ -152,6 +153,9 @@ TABLES: dict[str, StructType] = {
     "builder_activity": BUILDER_ACTIVITY,
     "app_sessions": APP_SESSIONS,
     "template_events": TEMPLATE_EVENTS,
+    "execution_logs": EXECUTION_LOGS,
+    "billing_customers": BILLING_CUSTOMERS,
+    "payment_methods": PAYMENT_METHODS,
 }
 
 # Creation-time column of each table, used for inventories and extracts.
@@ -168,4 +172,7 @@ TIME_COLUMNS = {
     "builder_activity": "createdAt",
     "app_sessions": "started_at",
     "template_events": "created_at",
+    "execution_logs": "createdAt",
+    "billing_customers": "created_at",
+    "payment_methods": "created_at",
 }

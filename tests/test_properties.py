@@ -1,5 +1,6 @@
 """Spark results against plain Python on random small inputs."""
 
+import pytest
 from hypothesis import given, settings, HealthCheck
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -53,3 +54,19 @@ def test_funnel_measures_match_python(spark, rows):
             assert abs(row.drop_pct - round(abs(cur - prev) / prev * 100, 1)) < 0.051
             assert abs(krow.drop_pct - (prev - cur) / prev * 100) < 1e-9
             assert abs(krow.kept_ratio - cur / prev) < 1e-12
+
+
+def test_quartiles_by_ranges_are_those_of_one_sorted_list(spark):
+    import numpy as np
+    import pandas as pd
+    from traction.operators import metrics
+    rng = np.random.default_rng(8)
+    groups = {"many": rng.standard_normal(5000), "ties": rng.integers(0, 4, 900).astype(float), "four": np.array([1.0, 2, 3, 10]), "one": np.array([7.0])}
+    frame = pd.DataFrame([(g, v) for g, values in groups.items() for v in values.tolist()], columns=["measure", "value"])
+    rows = spark.createDataFrame(frame, "measure string, value double").unionByName(
+        spark.createDataFrame([("none", None), ("ties", None)], "measure string, value double"))
+    got = {r.measure: tuple(r)[1:] for r in metrics.describe_large(rows).collect()}
+    assert got.pop("none") == (0, *[None] * 7) and got["one"] == (1, 7, None, 7, 7, 7, 7, 7) and got["four"][4] == 1.75
+    for name, values in groups.items():
+        expected = pd.Series(values).describe().tolist()
+        assert [x if x is not None else float("nan") for x in got[name]] == pytest.approx(expected, nan_ok=True)

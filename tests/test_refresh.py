@@ -85,3 +85,45 @@ def test_figures_of_no_accounts_and_what_they_read(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path / "accounts")).replace(queries.account_table(spark, str(tmp_path), save=False))
     plan = dashboard.figures(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation") == 1
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_the_overview_is_made_of_the_jobs_figures(spark, request, data):
+    folder = request.getfixturevalue(data)
+    accounts = queries.account_table(spark, folder)
+    start, end = accounts.agg(F.greatest(F.min("created_at"), F.lit(ts("2025-09-01"))), F.max("created_at")).first()
+    start, end = (t.astimezone(ts("2025-01-01").tzinfo).isoformat() for t in (start, end))
+    got = {(r.selection, r.report, r.item): (r.value, r.pct) for r in refresh.overview_report(spark, folder).collect()}
+    expected = {}
+    for selection in (dashboard.ALL_PLANS, *dashboard.PLANS):
+        given = {"start": start, "end": end, "exclude_internal": True, "plan": None if selection == dashboard.ALL_PLANS else selection}
+        for r in queries.overview_kpis(spark, folder, **given).collect():
+            expected[selection, "kpis", r.metric] = r.value, r.pct_of_signups
+        for report, job in (("products", queries.product_conversion), ("time", queries.time_in_app)):
+            for name, value in job(spark, folder, **given).first().asDict().items():
+                expected[selection, report, name] = value, None
+        for r in queries.conversion_status(spark, folder, **given).collect():
+            expected[selection, "status", r.slice] = r.accounts, None
+        for r in queries.weekly_signup_growth(spark, folder, **given).collect():
+            expected[selection, "weeks", str(r.signup_week)] = r.signups, r.pct_change
+    assert set(got) == set(expected)
+    for key, row in expected.items():
+        assert got[key] == tuple(None if v is None else pytest.approx(v) for v in row), key
+
+
+def test_selections_without_accounts_keep_their_figures(spark, tmp_path):
+    got = refresh.overview_report(spark, str(tmp_path)).collect()
+    assert {r.report for r in got} == {"kpis", "products", "time", "status"} and len({r.selection for r in got}) == 5
+    assert {r.value for r in got if r.item == "total_minutes"} == {0}
+
+
+def test_rows_without_an_account_are_set_aside(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    frame(spark, "companies", [{"company_id": 1, "created_at": ts("2025-12-02T12:00:00")}]).write.parquet(f"{folder}/companies.parquet")
+    log = lambda i, company, t: {"log_id": i, "company": {"id": company, "name": None}, "createdAt": ts(t)}
+    frame(spark, "execution_logs", [log(1, 1, "2025-12-01T13:00:00"), log(1, 1, "2025-12-01T13:00:00"), log(2, 1, "2025-12-01T11:00:00"),
+                                    log(3, 2, "2025-12-09"), log(4, None, "2025-12-09")]).write.parquet(f"{folder}/execution_logs.parquet")
+    got = {r.table_name: tuple(r)[1:] for r in refresh.refresh_validation(spark, folder, str(tmp_path / "out")).collect()}
+    assert got.pop("execution_logs") == (5, 1, 1, 1, 1, 1) and len(got) == 10 and set(got.values()) == {(0, 0, 0, 0, 0, 0)}
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out")).select("table_name", "record", "company_id", "reason").collect())) == [
+        ("execution_logs", '{"log_id":3}', 2, "unknown_account"), ("execution_logs", '{"log_id":4}', None, "no_account")]

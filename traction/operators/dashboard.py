@@ -8,12 +8,13 @@ aggregation counts every funnel stage and retention period for all of them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traction.functions.expressions import percent
-from traction.operators import funnels, retention
+from traction.functions.expressions import percent, utc_date, week_start
+from traction.operators import funnels, metrics, retention
 
 ALL_PLANS = "All Plans"
 PLANS = ("SELF_SERVICE", "ENTERPRISE", "SMB", "POCKET")
@@ -59,3 +60,33 @@ def figures(accounts: DataFrame, plans: Sequence[str] = PLANS) -> DataFrame:
     return (row.select("selection", F.inline(F.concat(F.array(*entries), periods)))
             .where("report <> 'retention' or base > 0")
             .withColumn("pct", percent("accounts", "base")))
+
+
+def overview(accounts: DataFrame, start: Column, end: Column, plans: Sequence[str] = PLANS) -> DataFrame:
+    """All figures of the overview page for every selection, of accounts created from ``start`` to ``end``.
+
+    ``accounts`` is the account table. One row per ``selection``, ``report``
+    and ``item`` with its ``value`` and, where it has one, ``pct``.
+    """
+    chosen = by_selection(accounts.where(F.col("created_at").between(start, end)), plans)
+    # A row without an account keeps a selection that has none; counts pass over it.
+    rows, by = chosen.unionByName(selections(accounts, plans), allowMissingColumns=True), ["selection"]
+    none = F.lit(None).cast("double")
+
+    def part(report: str, table: DataFrame, item: Column, value: Column, pct: Column = none) -> DataFrame:
+        return table.select("selection", F.lit(report).alias("report"), item.alias("item"), value.cast("double").alias("value"), pct.alias("pct"))
+
+    def columns(report: str, table: DataFrame) -> DataFrame:
+        names = [c for c in table.columns if c != "selection"]
+        pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("double").alias("number")) for c in names])
+        return part(report, table.select("selection", F.inline(pairs)), F.col("name"), F.col("number"))
+
+    weeks = chosen.groupBy("selection", week_start(utc_date("created_at")).alias("week")).agg(F.count("*").alias("signups"))
+    before = F.lag("signups").over(Window.partitionBy("selection").orderBy("week"))
+    return reduce(DataFrame.unionByName, [
+        part("kpis", metrics.overview_kpis(rows, start, end, by), F.col("metric"), F.col("value"), F.col("pct_of_signups")),
+        columns("products", metrics.product_conversion(rows, by)),
+        columns("time", metrics.time_in_app(rows, by)),
+        part("status", funnels.conversion_status(rows, by), F.col("slice"), F.col("accounts")),
+        part("weeks", weeks.withColumn("before", before), F.date_format("week", "yyyy-MM-dd"), F.col("signups"),
+             (F.col("signups") - F.col("before")) / F.col("before") * F.lit(100.0))])

@@ -163,16 +163,17 @@ def trial_funnel(features: DataFrame) -> DataFrame:
     return funnel(features, stages_of(TRIAL_STAGES), measure)
 
 
-def conversion_status(features: DataFrame) -> DataFrame:
+def conversion_status(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Four slices from stage totals: no bot, bot without production,
-    production not paid (clamped at 0), paid. They need not add up."""
-    row = features.agg(F.count(F.lit(1)).alias("t"), F.count_if("has_bot").alias("b"),
+    production not paid (clamped at 0), paid; per group with ``by``. They need
+    not add up."""
+    row = features.groupBy(*by).agg(F.count("company_id").alias("t"), F.count_if("has_bot").alias("b"),
                        F.count_if("has_prod_channel").alias("p"), F.count_if("actually_paid").alias("y"))
     slices = [("no_bot", F.col("t") - F.col("b")),
               ("bot_not_production", F.col("b") - F.col("p")),
               ("production_not_paid", F.greatest(F.lit(0).cast("long"), F.col("p") - F.col("y"))),
               ("paid", F.col("y"))]
-    return row.select(F.inline(F.array(*[
+    return row.select(*by, F.inline(F.array(*[
         F.struct(F.lit(i).cast("int").alias("slice_order"), F.lit(n).alias("slice"),
                  v.cast("long").alias("accounts"))
         for i, (n, v) in enumerate(slices, 1)])))

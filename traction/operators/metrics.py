@@ -18,6 +18,7 @@ from traction.functions.expressions import (
     contains_ci,
     elapsed_days,
     percent,
+    ratio_or_null,
     round_half_even,
     ts_lit,
     utc_date,
@@ -28,8 +29,8 @@ from traction.functions.expressions import (
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def _inline_rows(row: DataFrame, entries: Sequence[dict[str, Column]]) -> DataFrame:
-    return row.select(F.inline(F.array(*[F.struct(*[v.alias(k) for k, v in e.items()]) for e in entries])))
+def _inline_rows(row: DataFrame, entries: Sequence[dict[str, Column]], by: Sequence[str] = ()) -> DataFrame:
+    return row.select(*by, F.inline(F.array(*[F.struct(*[v.alias(k) for k, v in e.items()]) for e in entries])))
 
 
 # --------------------------------------------------------------------------
@@ -75,6 +76,39 @@ def describe(values: DataFrame, group: str = "measure", value: str = "value",
                     "max"))
 
 
+def describe_large(values: DataFrame, group: str = "measure", value: str = "value") -> DataFrame:
+    """The same as ``describe``, for groups with more distinct values than a task can hold.
+
+    Values are counted and dealt over the tasks by ranges. The counts per range
+    tell how many values come before each, and so which ranges hold the wanted
+    ranks. A group whose values are all null keeps its row. The counts are
+    stored in the checkpoint folder, as several steps read them.
+    """
+    v = F.col(value).cast("double")
+    counts = (values.select(F.col(group).alias("g"), v.alias("v")).groupBy("g", "v").agg(F.count("v").alias("n"))
+              .repartitionByRange("g", "v").withColumn("range", F.spark_partition_id()).checkpoint())
+    # One row per group and range.
+    ranges = counts.groupBy("g", "range").agg(F.sum("n").alias("n"), F.sum(F.col("v") * F.col("n")).alias("sum"))
+    earlier, whole = Window.partitionBy("g").orderBy("range").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy("g")
+    ranges = ranges.select("g", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                           F.sum("n").over(whole).alias("total"), (F.sum("sum").over(whole) / F.sum("n").over(whole)).alias("mean"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("g", "range").orderBy("v"))
+    ranked = counts.join(ranges, ["g", "range"]).withColumn("upto", upto)
+
+    def ranks(q: float) -> tuple[Column, Column]:
+        place = (F.col("total") - 1) * F.lit(q)
+        return F.floor(place), F.ceil(place)
+
+    picked = [F.min(F.when(F.col("upto") > rank, F.col("v"))).alias(f"{side}{i}")
+              for i, q in enumerate(QUARTILES) for side, rank in zip(("low", "high"), ranks(q))]
+    square = F.sum(F.col("n") * F.pow(F.col("v") - F.col("mean"), 2))
+    row = ranked.groupBy("g", "total", "mean").agg(square.alias("square"), F.min("v").alias("min"), F.max("v").alias("max"), *picked)
+    quartiles = [(F.col(f"low{i}") + (F.col(f"high{i}") - F.col(f"low{i}")) * ((F.col("total") - 1) * F.lit(q) - ranks(q)[0])).alias(f"p{q * 100:.0f}")
+                 for i, q in enumerate(QUARTILES)]
+    return row.select(F.col("g").alias(group), F.col("total").alias("count"), "mean",
+                      F.when(F.col("total") > 1, F.sqrt(F.col("square") / (F.col("total") - 1))).alias("stddev"), "min", *quartiles, "max")
+
+
 def children_per_account(children: dict[str, DataFrame]) -> DataFrame:
     """For each child table (``company_id`` rows): rows, accounts having any
     and the distribution of rows per account among those accounts. A table
@@ -209,18 +243,18 @@ OVERVIEW_FLAGS = ["has_bot", "has_prod_channel", "used_conversations", "exceeded
                   "has_template_usage"]
 
 
-def overview_kpis(features: DataFrame, start: Column, end: Column) -> DataFrame:
+def overview_kpis(features: DataFrame, start: Column, end: Column, by: Sequence[str] = ()) -> DataFrame:
     """Signups, signups per day over ``max(1, whole days from start to end)``
-    and the count and share of signups of ten flags."""
+    and the count and share of signups of ten flags; per group with ``by``."""
     days = F.greatest(F.lit(1).cast("long"), elapsed_days(start, end))
-    row = features.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(f).alias(f) for f in OVERVIEW_FLAGS])
+    row = features.groupBy(*by).agg(F.count("company_id").alias("n"), *[F.count_if(f).alias(f) for f in OVERVIEW_FLAGS])
     entries = [
         {"metric": F.lit("signups"), "value": F.col("n").cast("double"), "pct_of_signups": F.lit(None).cast("double")},
         {"metric": F.lit("signups_per_day"), "value": F.col("n") / days, "pct_of_signups": F.lit(None).cast("double")},
     ]
     entries += [{"metric": F.lit(f), "value": F.col(f).cast("double"), "pct_of_signups": percent(f, "n")}
                 for f in OVERVIEW_FLAGS]
-    return _inline_rows(row, entries)
+    return _inline_rows(row, entries, by)
 
 
 def activity_kpis(features: DataFrame) -> DataFrame:
@@ -241,14 +275,14 @@ def activity_kpis(features: DataFrame) -> DataFrame:
     })
 
 
-def product_conversion(features: DataFrame) -> DataFrame:
+def product_conversion(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Builder over-allowance rate, add-on adoption and activation, and the
-    share of add-on accounts not trialing (paying ones included)."""
-    row = features.agg(F.count(F.lit(1)).alias("n"), F.count_if("exceeded_free_tier").alias("exceeded"),
+    share of add-on accounts not trialing (paying ones included); per group with ``by``."""
+    row = features.groupBy(*by).agg(F.count("company_id").alias("n"), F.count_if("exceeded_free_tier").alias("exceeded"),
                        F.count_if("has_builder").alias("builder"), F.count_if("has_addon").alias("addon"),
                        F.count_if("addon_active").alias("active"), F.count_if("addon_trialing").alias("trialing"))
     return row.select(
-        percent("exceeded", "builder").alias("builder_conversion_pct"),
+        *by, percent("exceeded", "builder").alias("builder_conversion_pct"),
         percent("addon", "n").alias("addon_adoption_pct"),
         percent("active", "addon").alias("addon_active_pct"),
         (F.lit(100.0) - percent("trialing", "addon")).alias("not_trialing_pct"))
@@ -371,13 +405,13 @@ def active_day_thresholds(session_summary: DataFrame, cuts: Sequence[int] = (1,
     return _inline_rows(row, [{"min_active_days": F.lit(c), "accounts": F.col(f"c{c}")} for c in cuts])
 
 
-def time_in_app(features: DataFrame) -> DataFrame:
-    """Total minutes and hours, accounts with any time, their share and mean."""
+def time_in_app(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Total minutes and hours, accounts with any time, their share and mean; per group with ``by``."""
     m = F.col("total_time_minutes")
-    row = features.agg(F.count(F.lit(1)).alias("n"), F.sum(m).alias("total_minutes"),
+    row = features.groupBy(*by).agg(F.count("company_id").alias("n"), F.sum(m).alias("total_minutes"),
                        F.count_if(m > 0).alias("accounts_with_time"),
                        F.avg(F.when(m > 0, m)).alias("mean_minutes_with_time"))
-    return row.select(F.coalesce("total_minutes", F.lit(0.0)).alias("total_minutes"),
+    return row.select(*by, F.coalesce("total_minutes", F.lit(0.0)).alias("total_minutes"),
                       (F.coalesce("total_minutes", F.lit(0.0)) / F.lit(60.0)).alias("total_hours"),
                       "accounts_with_time", percent("accounts_with_time", "n").alias("share_with_time_pct"),
                       "mean_minutes_with_time")
@@ -464,3 +498,21 @@ def approx_distinct_users(events: Sequence[DataFrame], rsd: float = 0.01, exact:
         users = part if users is None else users.unionByName(part)
     estimate = F.countDistinct("user_id") if exact else F.approx_count_distinct("user_id", rsd)
     return users.groupBy("company_id").agg(estimate.cast("double").alias("users_estimate"))
+
+
+#: Target percentages: signups that run a workflow, of these in production, and add-on trials that pay.
+SUCCESS_TARGETS = {"execute_pct": 25, "production_pct": 70, "trial_paid_pct": 10}
+
+
+def success_metrics_by_week(features: DataFrame) -> DataFrame:
+    """The three target rates per signup week, and how many reach their target.
+
+    A rate without a base is null and reaches nothing.
+    """
+    week = features.groupBy(week_start(utc_date("created_at")).alias("signup_week")).agg(
+        F.count("*").alias("signups"), F.count_if("has_workflow").alias("executed"), F.count_if("has_prod_exec").alias("in_production"),
+        F.count_if("has_addon").alias("trials"), F.count_if("addon_active").alias("paid_trials"))
+    week = week.withColumns({"execute_pct": ratio_or_null("executed", "signups"), "production_pct": ratio_or_null("in_production", "executed"),
+                             "trial_paid_pct": ratio_or_null("paid_trials", "trials")})
+    met = [F.when(F.col(rate) >= target, 1).otherwise(0) for rate, target in SUCCESS_TARGETS.items()]
+    return week.withColumn("targets_met", sum(met[1:], met[0]).cast("int"))

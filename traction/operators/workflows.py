@@ -1,9 +1,10 @@
-"""How far workflows get from their first edit to production."""
+"""How far workflows get from their first edit to production, and where their runs fail."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from traction.functions.expressions import date_lit, utc_date
 from traction.operators.flags import AS_OF
@@ -44,3 +45,29 @@ def workflow_lifecycle(edits: DataFrame, runs: DataFrame, nodes: DataFrame, as_o
              .when(F.col("first_publish").isNotNull(), "published").otherwise("edited"))
     return merged.select("workflow_id", F.col("owner.company_id").alias("company_id"), "edits", "editors", *first,
                          stage.alias("furthest_stage"), F.datediff(date_lit(as_of), utc_date("last_seen")).alias("idle_days"))
+
+
+def failure_episodes(runs: DataFrame) -> DataFrame:
+    """Every stretch of failed runs of a workflow, and when the workflow recovered.
+
+    Only completed and failed runs count, each once. A stretch is known by the
+    number of completed runs before it, and the next completed run ends it. That
+    number is added up over days first, so that no task has to sort all runs of
+    a busy workflow.
+    """
+    kept = one_per_id(runs.where((F.col("type") == "SKILL") & F.col("workflowId").isNotNull() & F.col("status").isin("COMPLETED", "FAILED"))
+                      .select("run_id", F.col("workflowId").alias("workflow_id"), "status", "isDebug", F.col("createdAt").alias("at"),
+                              F.col("data.company.id").alias("company_id"), utc_date("createdAt").alias("day")))
+    completed, failed = F.col("status") == "COMPLETED", F.col("status") == "FAILED"
+    days = kept.groupBy("workflow_id", "day").agg(F.count_if(completed).alias("n"))
+    earlier = Window.partitionBy("workflow_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("workflow_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = Window.partitionBy("workflow_id", "day").orderBy("at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = kept.withColumn("today", F.coalesce(F.count_if(completed).over(within), F.lit(0))).join(days, ["workflow_id", "day"])
+    first = F.min(F.when(failed, F.struct("at", "run_id", "company_id")))
+    return (placed.groupBy("workflow_id", (F.col("before") + F.col("today")).alias("episode"))
+            .agg(first.alias("first"), F.count_if(failed).alias("failed_runs"), F.count_if(failed & ~F.col("isDebug")).alias("production_failures"),
+                 F.max(F.when(failed, F.col("at"))).alias("last_failure"), F.max(F.when(completed, F.col("at"))).alias("recovered_at"))
+            .where("failed_runs > 0")
+            .select("workflow_id", F.col("first.run_id").alias("first_run_id"), F.col("first.company_id").alias("company_id"), "failed_runs",
+                    "production_failures", F.col("first.at").alias("first_failure"), "last_failure", "recovered_at"))

@@ -606,11 +606,11 @@ def signup_week_list(spark: SparkSession, base_dir: str, start=None, end=None, p
 
 
 def overview_kpis(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None,
-                  plan: str | None = None, floor: str = "2025-09-01") -> DataFrame:
+                  plan: str | None = None, floor: str = "2025-09-01", exclude_internal: bool = False) -> DataFrame:
     """Overview figures for a signup range; the default range runs from the
     later of the first signup and ``floor`` to the last signup, computed by
     scalar subqueries inside the plan."""
-    t = Tables(spark, base_dir)
+    t = _tables(spark, base_dir, exclude_internal)
     default_start, default_end = metrics.default_date_range(t.companies, floor)
     lo = ts_lit(start) if start is not None else default_start
     hi = ts_lit(end) if end is not None else default_end
@@ -742,7 +742,8 @@ def numeric_describe(spark: SparkSession, base_dir: str) -> DataFrame:
     # A row without a value keeps the name of a measure whose source is empty.
     names = spark.range(1).select(F.explode(F.array(*map(F.lit, ("total_executions", "workflow_count", "total_used")))).alias("measure"),
                                   F.lit(None).cast("double").alias("value"))
-    return metrics.describe(per_account.unionByName(wallets).unionByName(names))
+    shared_dir(spark)
+    return metrics.describe_large(per_account.unionByName(wallets).unionByName(names))
 
 
 def value_frequency(spark: SparkSession, base_dir: str) -> DataFrame:

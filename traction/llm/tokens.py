@@ -14,6 +14,8 @@ import tiktoken
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = 50_257
+#: The one string that has an id of its own wherever it stands in a text.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50_256
 
 _OPEN_SPACE = re.compile(r" \s")
 
@@ -26,7 +28,7 @@ class Encoder(dict):
     after a space is encoded as a whole.
     """
 
-    WORDS, LONGEST = 400_000, 40
+    WORDS, LONGEST = 800_000, 16
 
     def __init__(self, folder: str):
         super().__init__()
@@ -47,6 +49,8 @@ class Encoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, two bytes each, lower byte first."""
+        if SPECIAL in text:
+            return SPECIAL_ID.to_bytes(2, "little").join(self.encode(part) if part else b"" for part in text.split(SPECIAL))
         if _OPEN_SPACE.search(text):
             return self._ids(text)
         first, *words = text.split(" ")

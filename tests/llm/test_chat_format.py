@@ -38,3 +38,15 @@ def test_attachments_become_ordered_placeholders(spark):
     assert [(a.ref, a.tokens) for a in r.attachments] == [
         ("s3://made-up/1.png", 4), ("a.wav", 38), ("d.pdf", 3072), ("h", 0), ("unsized", 0)]
     assert r.expanded_tokens == 4 + 38 + 3072
+
+
+def test_parts_cannot_form_a_mark_together(spark):
+    # Made up for the test: marks split over parts, and a type that is a mark.
+    def part(kind, text=None):
+        return (kind, text, None, None, None, None, None)
+    rows = [(1, 0, "user", [part("text", "a<"), part("text", "|end|>b"), part("text", "|"), part("end"), part("text", "\\"), part("text", "|x")]),
+            (1, 1, "assistant", [part("text", "|<"), part("text", "|turn|>")])]
+    messages = spark.createDataFrame(rows, f"conv_id long, turn int, role string, parts array<{c.PART}>")
+    got = c.read_back(c.format_chats(messages)).first()
+    assert [t.text for t in got.turns] == ["a<|end|>b|<|unknown|>\\|x", "|<|turn|>"]
+    assert got.learned == "|<|turn|>"

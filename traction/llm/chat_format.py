@@ -7,7 +7,8 @@ attachments, in the order of the placeholders.
 
 The template marks a turn as ``<|turn|>role<|text|>...<|end|>``. In roles and
 texts a backslash is doubled and ``<|`` becomes ``<\\|``, so no text can end a
-turn or fake one, and ``unescape`` gives every text back exactly.
+turn or fake one, and ``unescape`` gives every text back exactly. A ``|`` that
+starts a text has a backslash too, as the part before may end in ``<``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
+#: Types of parts whose placeholder has their name: words other than the template's own marks.
+NAMED = r"^(?!(turn|text|end)$)[A-Za-z0-9_]+\z"
 
 PART = "struct<type:string,text:string,ref:string,width:int,height:int,seconds:double,pages:int>"
 
@@ -34,6 +37,11 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\([\\|])", "$1")
 
 
+def _joined(text: Column) -> Column:
+    """``escape(text)``, safe after any other part."""
+    return F.regexp_replace(escape(text), r"^\|", r"\\|")
+
+
 def text_part(text: Column) -> Column:
     """A single part that holds ``text``."""
     return F.struct(F.lit("text").alias("type"), text.cast("string").alias("text"), *[
@@ -60,14 +68,15 @@ def format_chats(messages: DataFrame) -> DataFrame:
       placeholder in order; ``expanded_tokens`` is their sum.
 
     A null role, text or list of parts is empty; a part of unknown type is a
-    placeholder without tokens. Rows with a null ``conv_id`` form one
+    placeholder without tokens, named ``unknown`` unless its type is a plain word. Rows with a null ``conv_id`` form one
     conversation.
     """
     is_text = lambda p: F.coalesce(p.type == "text", F.lit(False))
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     head = F.concat(F.lit(TURN), escape(F.coalesce("role", F.lit(""))), F.lit(TEXT))
-    body = F.array_join(F.transform(parts, lambda p: F.when(is_text(p), escape(F.coalesce(p.text, F.lit(""))))
-                                    .otherwise(F.concat(F.lit("<|"), F.coalesce(escape(p.type), F.lit("unknown")), F.lit("|>")))), "")
+    body = F.array_join(F.transform(parts, lambda p: F.when(is_text(p), _joined(F.coalesce(p.text, F.lit(""))))
+                                    .when(p.type.rlike(NAMED), F.concat(F.lit("<|"), p.type, F.lit("|>")))
+                                    .otherwise(F.lit("<|unknown|>"))), "")
     files = F.transform(F.filter(parts, lambda p: ~is_text(p)), lambda p: F.struct(
         p.type.alias("type"), p.ref.alias("ref"), _tokens(p).alias("tokens")))
     turns = messages.select("conv_id", "turn", "role", head.alias("head"), body.alias("body"), files.alias("files"))

@@ -65,5 +65,6 @@ def test_one_row_per_account_in_account_level_results(spark, folder):
     assert accounts <= total
     for name in ("subscription_flags", "bot_flags", "wallet_flags", "payment_flags", "template_flags",
                  "execution_flags", "node_type_flags", "lifecycle_features", "retention_flags", "account_table"):
-        df = getattr(queries, name)(spark, folder)
+        everyone = {"exclude_internal": False} if name == "account_table" else {}
+        df = getattr(queries, name)(spark, folder, **everyone)
         assert df.count() == total == df.select("company_id").distinct().count(), name

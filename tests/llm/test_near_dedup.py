@@ -85,3 +85,10 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in groups.components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {200: 200, 201: 200}
+
+
+def test_different_texts_under_one_id_are_no_duplicates(spark):
+    rows = [(1, "one text"), (1, "a text of its own"), (2, "one text"), (0, "third"), (3, "third"), (3, "fourth"), (3, "fourth")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = n.without_duplicates(docs).collect()
+    assert sorted(r.text for r in left) == ["a text of its own", "fourth", "one text", "third"]

@@ -177,9 +177,19 @@ def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _identified(docs: DataFrame) -> DataFrame:
-    """The texts of ``docs`` under ``node``: the id, or a hash of the text where that is null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").select(
-        "doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("node"), "text")
+    """``docs`` (``doc_id``, ``text`` and any other columns) with ``node``: the id, or a hash of the text where that is null.
+
+    Of different texts under one id, one has the id as its node, the others a
+    hash of both.
+    """
+    digest, docs = F.xxhash64("text"), docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    clashes = cut(docs.where("doc_id is not null and text is not null").groupBy("doc_id")
+                  .agg(F.min(digest).alias("own"), F.max(digest).alias("other")).where("own <> other").select("doc_id", "own"))
+    node = F.coalesce("doc_id", digest)
+    if clashes.isEmpty():
+        return docs.withColumn("node", node)
+    return (docs.join(clashes, "doc_id", "left")
+            .withColumn("node", F.when(F.col("own") != digest, F.xxhash64("doc_id", "text")).otherwise(node)).drop("own"))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -190,10 +200,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     smallest id of all documents linked directly or through others, and
     ``keep`` marks the document that has it. Texts without words are linked
     if they are equal. A row with a null text is a class of its own and kept.
-    Rows with the same ``doc_id`` are one document; a document without an id
-    counts under a hash of its text.
+    Rows that repeat id and text are one document. A document without an id
+    counts under a hash of its text, and so does one whose id another text has.
     """
-    texts = _identified(docs)
+    texts = _identified(docs.select("doc_id", "text"))
     signed = cut(texts.where("text is not null")
                  .select("doc_id", "node", F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low"), "text")
                  .mapInArrow(lambda batches: _signatures(batches), "doc_id long, node long, high long, low long, "
@@ -229,8 +239,7 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     document, one stays; rows with a null text all stay.
     """
     kept = duplicate_classes(docs).where("keep and class_id is not null").select("class_id").distinct()
-    rows = docs.select(F.struct("*").alias("row")).withColumn(
-        "class_id", F.coalesce(F.col("row.doc_id").cast("long"), F.xxhash64("row.text")))
-    some = (rows.where("row.text is not null").join(kept, "class_id", "left_semi")
-            .groupBy("class_id").agg(F.first("row").alias("row")).select("row.*"))
+    rows = _identified(docs.where("text is not null").select("doc_id", "text", F.struct("*").alias("row")))
+    some = (rows.join(kept.select(F.col("class_id").alias("node")), "node", "left_semi")
+            .groupBy("node").agg(F.first("row").alias("row")).select("row.*"))
     return some.unionByName(docs.where("text is null"))

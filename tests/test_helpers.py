@@ -177,3 +177,28 @@ def test_tables_stored_as_folders_of_parts_read_the_same(spark, sf001):
     parts = queries.activation_funnel(spark, folder).orderBy("stage_order").collect()
     single = queries.activation_funnel(spark, sf001).orderBy("stage_order").collect()
     assert parts == single
+
+
+def test_numbers_lists_nested_fields_and_defaults(spark):
+    df = spark.createDataFrame([("12", ["Connect basic", "Brain"], (5,)), ("x", ["Other"], None), (None, None, (None,))],
+                               "t string, names array<string>, d struct<n: int>")
+    got = df.select(X.coerce_number("t").cast("long").alias("n"), X.array_has("names", "Brain").alias("exact"),
+                    X.array_has("names", "connect", substring=True).alias("part"), X.nested_field("d.n").alias("deep"),
+                    X.has_field("d.n").alias("has")).collect()
+    assert [(r.n, bool(r.exact), bool(r.part), r.deep, r.has) for r in got] == [
+        (12, True, True, 5, True), (None, False, False, None, False), (None, False, False, None, False)]
+    filled = X.fill_defaults(spark.createDataFrame([(None, None), (3, True)], "a long, b boolean"), {"a": 0, "b": False})
+    assert sorted(map(tuple, filled.collect())) == [(0, False), (3, True)]
+
+
+def test_listing_by_plan_flags_and_retention(spark, tmp_path):
+    folder = str(tmp_path)
+    frame(spark, "companies", [{"company_id": i, "plan": plan, "created_at": ts("2025-12-01")} for i, plan in (
+        (1, "SMB"), (2, "SMB"), (3, "POCKET"), (4, None))]).write.parquet(f"{folder}/companies.parquet")
+    frame(spark, "bots", [{"bot_id": str(i), "company_id": i, "state": 1, "in_production": i != 2} for i in (1, 2, 3)]).write.parquet(f"{folder}/bots.parquet")
+    frame(spark, "app_sessions", [{"session_id": i, "company_id": i, "started_at": ts(t)} for i, t in (
+        (1, "2025-12-07"), (2, "2025-12-08"), (4, "2025-12-30"))]).write.parquet(f"{folder}/app_sessions.parquet")
+    ids = lambda **given: sorted(r.company_id for r in queries.account_listing(spark, folder, **given).collect())
+    assert ids(plan="SMB") == [1, 2]
+    assert ids(required_flags=["has_bot"]) == [1, 2, 3] and ids(required_flags=["has_bot", "has_prod_channel"]) == [1, 3]
+    assert ids(retained_period="day1") == [1, 2, 4] and ids(retained_period="week1") == [2, 4] and ids(retained_period="week4", plan="SMB") == []

@@ -45,6 +45,35 @@ def test_near_copies_are_found_at_every_length(spark):
         assert sum(got[80 * n + i] for i in range(1, 80, 2)) >= 34, size
 
 
+def distance(a, b):
+    """Edit distance by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_added_dropped_and_replaced_words_against_all_pairs(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 7)))
+    lines = []
+    for size in (8, 15, 27):
+        for edit in ("add", "drop", "replace") * 3:
+            words = [word() for _ in range(size)]
+            at = rng.randrange(size)
+            lines += [" ".join(words), " ".join(words[:at] + [word()] * (edit != "drop") + words[at + (edit != "add"):])]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            most = int(line_dedup.EDITS * max(len(lines[i]), len(lines[j])))
+            if abs(len(lines[i]) - len(lines[j])) <= most and distance(lines[i], lines[j]) <= most:
+                group = [group[j] if g == group[i] else g for g in group]
+    got = {r.doc_id: r.lines_removed for r in run(spark, list(enumerate(lines))).collect()}
+    assert got == {i: int(group.index(group[i]) != i) for i in range(len(lines))}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "same line", 1, "x"), (2, "same line", 2, "y"), (2, "same line", 2, "y"), (3, "other", None, None)]
     got = run(spark, rows, "doc_id long, text string, line int, lines_removed string")

@@ -1,11 +1,16 @@
 """Removal of lines that repeat, word for word or nearly, across a corpus.
 
-Lines are compared in lower case without punctuation. A line is sketched by
-twelve minima over hashes of its character n-grams, and lines that agree in
-three of them that make a key are compared by edit similarity. Short lines have
-shorter n-grams, as an edit there touches a larger part of the line. Of each
-connected group of similar lines, the first occurrence stays. Everything is
-declared with Spark's own functions.
+Lines are compared in lower case without punctuation. Two lines become a
+candidate pair if they share one of two kinds of blocks, and a pair is similar
+if its edit distance is small:
+
+- Of the six parts of a line, five are equal in order. So a changed, added or
+  dropped word is always found, and so is any edit within one part.
+- Two of the four blocks of their SimHash over words are equal. This finds long
+  lines with a few edits in different places.
+
+Of each connected group of similar lines, the first occurrence stays.
+Everything is declared with Spark's own functions.
 """
 
 from __future__ import annotations
@@ -15,14 +20,19 @@ from pyspark.sql import functions as F
 
 from traction.llm.columns import having, let
 from traction.llm.groups import cut, link_groups
+from traction.session import new_output_dir
 
 #: Lines are similar if at most this share of the longer one has to be edited.
 EDITS = 0.2
-#: Up to which length in characters a line has n-grams of which size. A line
-#: also has those of the next size if a line that long can be similar to it.
-GRAMS = ((32, 3), (64, 4), (1 << 31, 7))
-#: Three sets of so many minima; a key has one of each set. Bits kept of a minimum.
-MINIMA, WIDTH = 4, 21
+#: Parts of a line, of which a key leaves out one. A line of fewer words is parted by characters.
+PARTS = 6
+#: SimHash counts words of so many letters, as shorter ones are alike in all lines of a language, and needs so many of them.
+LETTERS, SKETCHED_WORDS = 4, 12
+#: Blocks of a SimHash and bits of each. Three counters share a number, with room for two million words each.
+BLOCKS, BITS, LANES, ROOM = 4, 12, 3, 21
+#: Differing bits from which two lines with a common part are not compared, and two with two equal blocks.
+#: Unrelated bits differ in half of all cases, those of similar lines in a fifth at most.
+MOST_BITS, MOST_BITS_BESIDE = 17, 10
 #: What separates words besides spaces, for a character class: all of ASCII and
 #: Latin-1 but letters and digits, and the punctuation blocks. Single characters
 #: are matched by one look into a table, ranges by a call for each.
@@ -44,37 +54,85 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "line", bare.alias("bare")).withColumn("node", F.xxhash64("bare")))
 
 
-def _sketched(lines: DataFrame) -> DataFrame:
-    """The lines with ``length`` and ``sketch`` in place of ``bare``: a row for each size of n-grams, by ``nth`` from 0.
+def _part_keys(units: Column, n: Column, grain: Column) -> Column:
+    """Hashes of a line of ``n`` units without one of its parts.
 
-    Two lines agree in a minimum as often as their n-grams are the same. A
-    number of the sketch holds a minimum of each set.
+    The parts are laid out for ``n`` rounded down to ``grain``, and also for
+    a line with one unit less, so that an added word leaves the others in
+    place: what follows the gap is counted from the line's end.
     """
-    length, least, sizes = F.length("bare"), 0.0, []
-    for most, size in GRAMS:
-        sizes.append(F.when((length > least) & (length <= most), F.lit(size)))
-        least = most * (1 - EDITS)
-    place = ["doc_id", "text_hash", "line", "node", "length", "nth"]
-    # Two bytes per character, so that an n-gram is found without reading the line up to it.
-    chars = F.encode(F.concat(F.lit(" "), "bare", F.lit(" ")), "UTF-16BE")
-    grams = (lines.select("doc_id", "text_hash", "line", "node", length.alias("length"), chars.alias("chars"),
-                          F.posexplode(F.array_compact(F.array(*sizes))).alias("nth", "size"))
-             .select(*place, "size", "chars", F.explode(F.expr("sequence(1, greatest(length(chars) - 2 * size + 1, 1), 2)")).alias("at"))
-             .select(*place, F.xxhash64(F.substring("chars", F.col("at"), 2 * F.col("size"))).alias("hash")))
-    least = grams.groupBy(*place).agg(*[F.min(F.xxhash64("hash", F.lit(i))).alias(f"m{i}") for i in range(3 * MINIMA)])
-    part = lambda i, k: F.shiftleft(F.col(f"m{k * MINIMA + i}").bitwiseAND(F.lit((1 << WIDTH) - 1)), k * WIDTH)
-    return least.select(*place, F.array(*[part(i, 0).bitwiseOR(part(i, 1)).bitwiseOR(part(i, 2)) for i in range(MINIMA)]).alias("sketch"))
-
-
-def _keys(sketch: Column) -> Column:
-    """Keys of three minima, one of each set; any two keys share one minimum at most."""
-    part = lambda i, k: sketch[i].bitwiseAND(F.lit(((1 << WIDTH) - 1) << k * WIDTH))
-    return F.array(*[part(i, 0).bitwiseOR(part(j, 1)).bitwiseOR(part((i + j) % MINIMA, 2)) for i in range(MINIMA) for j in range(MINIMA)])
+    keys = []
+    for size in (n - n % grain, F.when(n % grain == 0, n - grain)):
+        for i in range(PARTS):
+            start, after = F.floor(size * i / PARTS).cast("int"), size - F.floor(size * (i + 1) / PARTS).cast("int")
+            key = F.xxhash64(F.lit(i), size, F.slice(units, F.lit(1), start), F.slice(units, n - after + 1, after))
+            # A larger gap would bring lines together that have little in common.
+            keys.append(F.when((size > 0) & (5 * (n - start - after) <= 2 * n), key))
+    return F.array_compact(F.array(*keys))
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """``node``, ``length`` and ``keys`` of lines without one of their parts."""
+    units = F.when(F.size("words") < PARTS, F.split("bare", "")).otherwise(F.col("words"))
+    grain = F.greatest(F.lit(1), F.pow(2, F.floor(F.log2(F.col("size") / 8))).cast("int"))
+    return (lines.select("node", F.length("bare").cast("long").alias("length"), units.alias("units"))
+            .withColumn("size", F.size("units")).withColumn("grain", grain)
+            .select("node", "length", _part_keys(F.col("units"), F.col("size"), F.col("grain")).alias("keys")))
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """``node``, SimHash (``sketch``) over the words, and ``keys`` from its blocks, of lines with enough words.
+
+    A bit is set if most words' hashes have it. Lines are counted per text, so
+    that copies of a line in many texts do not add up in one counter.
+    """
+    steps = BLOCKS * BITS // LANES
+    mask = sum(1 << ROOM * k for k in range(LANES))
+    words = (lines.where(F.size("words") >= SKETCHED_WORDS).select("text_hash", "node", F.explode("words").alias("word"))
+             .where(F.length("word") >= LETTERS).select("text_hash", "node", F.xxhash64("word").alias("hash")))
+    sums = words.groupBy("text_hash", "node").agg(F.count("*").alias("n"), *[
+        F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(mask))).alias(f"s{i}") for i in range(steps)])
+    sums = sums.where(F.col("n") >= SKETCHED_WORDS)
+    bits = F.lit(0).cast("long")
+    for i in range(steps):
+        for k in range(LANES):
+            count = F.shiftright(f"s{i}", ROOM * k).bitwiseAND(F.lit((1 << ROOM) - 1))
+            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit(1 << (i * LANES + k))).otherwise(F.lit(0)).cast("long"))
+    return sums.select("node", bits.alias("sketch")).withColumn("keys", _block_keys(F.col("sketch")))
+
+
+def _block_keys(sketch: Column) -> Column:
+    """A key for every two blocks of a SimHash."""
+    block = lambda i: sketch.bitwiseAND(F.lit(((1 << BITS) - 1) << i * BITS))
+    return F.array(*[F.xxhash64(F.lit(f"{i} {j}"), block(i), block(j)) for i in range(BLOCKS) for j in range(i + 1, BLOCKS)])
 
 
 def _near(a: Column, b: Column) -> Column:
-    """Whether the lengths of two lines leave room for similarity."""
-    return F.abs(a[0] - b[0]) <= EDITS * F.greatest(a[0], b[0])
+    """Whether length and SimHash of two lines leave room for similarity."""
+    other = a[1].bitwiseXOR(b[1])
+    same = sum(((other.bitwiseAND(F.lit(((1 << BITS) - 1) << i * BITS)) == 0).cast("int") for i in range(BLOCKS)), F.lit(0))
+    return (F.abs(a[0] - b[0]) <= EDITS * F.greatest(a[0], b[0])) & F.coalesce(
+        F.bit_count(other) < F.when(same < 2, MOST_BITS).otherwise(MOST_BITS_BESIDE), F.lit(True))
+
+
+def _similar(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` whose lines ``x`` and ``y`` are within the edit limit.
+
+    Words that both begin or end with are left out first: the distance stays
+    the same, and its cost grows with the square of what is compared. Edits
+    word by word are enough for a yes if words were only replaced.
+    """
+    same = "zip_with({0}, {1}, (v, w) -> v <=> w)"
+    rest = lambda words: f"concat(array_join({words}, ' '), if(size({words}) > 0, ' ', ''))"
+    return (pairs.withColumn("most", F.floor(EDITS * F.greatest(F.length("x"), F.length("y"))).cast("int"))
+            .where("abs(length(x) - length(y)) <= most")
+            .withColumns({"v": F.reverse(F.split("x", " ")), "w": F.reverse(F.split("y", " "))})
+            .withColumn("at", F.expr(f"cast(array_position({same.format('v', 'w')}, false) as int)")).where("at > 0")
+            .withColumns({c: F.expr(f"reverse(slice({c}, at, size({c})))") for c in "vw"})
+            .withColumn("at", F.expr(f"cast(array_position({same.format('v', 'w')}, false) as int)"))
+            .withColumns({c: F.expr(f"slice({c}, at, size({c}))") for c in "vw"})
+            .where(f"""size(v) = size(w) and aggregate(zip_with(v, w, (s, t) -> if(s = t, 0, levenshtein(s, t))), 0, (n, d) -> n + d) <= most
+                       or levenshtein({rest('v')}, {rest('w')}, most) >= 0"""))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -86,24 +144,28 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     text count as one document, and all lose the same lines.
     """
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = cut(_sketched(_lines(texts)))
+    # Lines are read several times, and Parquet keeps them as small as the documents are.
+    folder = new_output_dir(docs.sparkSession, "lines")
+    _lines(texts).write.option("compression", "zstd").parquet(folder)
+    found = docs.sparkSession.read.parquet(folder)
+    lines = found.select("text_hash", "node", "bare", F.split("bare", " ").alias("words"))
     place = F.struct("doc_id", "text_hash", "line")
-    nodes = cut(found.groupBy("node").agg(F.min(place).alias("first"), F.count_if(F.col("nth") == 0).alias("n"),
-                                           F.first("length").alias("length"), F.collect_set("sketch").alias("sketches")))
+    keyed = cut(_parts(lines).unionByName(_sketches(lines), allowMissingColumns=True))
+    # Most keys occur in one line only; the others go on.
+    members = keyed.withColumn("key", F.explode("keys")).drop("keys")
+    shared = cut(members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key"))
+    keys = having(members, shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
+    named = cut(keys)
+    prints = having(keyed.select("node", "length", "sketch"), named.select("node"), "node").groupBy("node").agg(
+        F.array(F.max("length"), F.max("sketch")).alias("print"))
+    known = cut(having(found, named.select("node"), "node").groupBy("node").agg(F.min("bare").alias("bare")))
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        named = cut(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-        held = cut(having(nodes, named, "node").select("first.text_hash").distinct())
-        known = cut(having(_lines(having(texts, held, "text_hash")), named, "node").groupBy("node").agg(F.min("bare").alias("bare")))
-        sized = (pairs.join(known.select(F.col("node").alias("a"), F.col("bare").alias("x")), "a")
-                 .join(known.select(F.col("node").alias("b"), F.col("bare").alias("y")), "b")
-                 .withColumn("most", F.floor(EDITS * F.greatest(F.length("x"), F.length("y"))).cast("int")))
-        # Most pairs differ little, and a low limit makes the distance cheap.
-        return sized.where("abs(length(x) - length(y)) <= most and "
-                           "(levenshtein(x, y, most div 10) >= 0 or levenshtein(x, y, most) >= 0)").select("a", "b")
-
-    keys = F.array_distinct(F.flatten(F.transform("sketches", _keys)))
-    linked = link_groups(nodes.select("node", keys.alias("keys"), F.array(F.col("length").cast("long")).alias("print")), _near, confirm)
+        return _similar(pairs.join(known.select(F.col("node").alias("a"), F.col("bare").alias("x")), "a")
+                        .join(known.select(F.col("node").alias("b"), F.col("bare").alias("y")), "b")).select("a", "b")
+
+    nodes = found.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    linked = link_groups(named.join(prints, "node"), _near, confirm)
     classed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("all > 1")
     kept = classed.join(firsts, "component").select("node", "kept")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.rows import frame, ts
@@ -97,6 +98,14 @@ def test_scores_ignore_later_activity_and_held_out_payments(spark, tmp_path):
     assert {r.score for r in scores("c", sessions, []).values()} == {0.5}
 
 
+def test_scoring_works_in_a_session_that_has_observed_metrics(spark, sf001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = behaviour.conversion_scoring(spark, sf001)
+    assert scored.select("score").distinct().count() > 1
+
+
 def test_held_out_payers_rank_above_others(spark, sf001):
     scored = behaviour.conversion_scoring(spark, sf001.replace("sf0.01", "sf0.1"))
     assert 0.15 < scored.where("held_out").count() / scored.count() < 0.25

@@ -53,15 +53,20 @@ def held_out() -> Column:
     return F.pmod(F.xxhash64("company_id"), F.lit(HELD_OUT)) == 0
 
 
-def train(known: DataFrame) -> PipelineModel | None:
-    """A model of ``paid`` from ``FEATURES``; None unless some accounts paid and some did not."""
+def train(known: DataFrame, folder: str) -> PipelineModel | None:
+    """A model of ``paid`` from ``FEATURES``, stored in ``folder``; None unless some accounts paid and some did not.
+
+    It is read back from there: a fitted model also holds its training summary
+    and with it the session, which cannot be sent to tasks once it has observed metrics.
+    """
     label = F.col("paid").cast("double").alias("label")
     known = known.select(*FEATURES, label)
     if known.select("label").distinct().count() < 2:
         return None
     # A little regularisation keeps the weights of rare activities small.
     steps = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LogisticRegression(regParam=0.01)]
-    return Pipeline(stages=steps).fit(known)
+    Pipeline(stages=steps).fit(known).write().save(folder)
+    return PipelineModel.load(folder)
 
 
 def score(model: PipelineModel | None, accounts: DataFrame) -> DataFrame:

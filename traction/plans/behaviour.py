@@ -42,9 +42,7 @@ def conversion_scoring(spark: SparkSession, base_dir: str, as_of: str = AS_OF, m
     # Training and scoring read the same stored rows.
     accounts = (flags.attach(done, flags.payment_block(t.invoices, amounts=False)).withColumnRenamed("actually_paid", "paid")
                 .withColumn("held_out", scoring.held_out()).checkpoint())
-    model = scoring.train(accounts.where("not held_out"))
-    if model is not None:
-        model.write().save(model_dir or new_output_dir(spark, "conversion_model"))
+    model = scoring.train(accounts.where("not held_out"), model_dir or new_output_dir(spark, "conversion_model"))
     scored = scoring.score(model, accounts)
     log.info("conversion model: %s of the held-out pairs ranked right", scoring.pair_ranking(scored.where("held_out")))
     return scored.select("company_id", "score", "paid", "held_out")

@@ -25,7 +25,7 @@ def reference_ids(text):
 
 def test_ids_equal_the_plain_tokenizer():
     encoder = tokens.Encoder(FOLDER)
-    for _ in range(2):  # the second time from memory
+    for _ in range(2):  # the second time with the same encoder
         for text in filter(None, texts()):
             assert np.frombuffer(encoder.encode(text), "<u2").tolist() == reference_ids(text), text[:80]
 
@@ -78,6 +78,23 @@ def test_related_documents_meet_from_anywhere(spark):
     assert sum(bool(held[t] & held[80 + t]) for t in range(40)) >= 30
 
 
+def test_two_related_documents_share_a_shard_of_a_large_corpus(spark):
+    rng = random.Random(6)
+    vocabulary = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).get_vocab()
+    words = sorted(w[1:] for w in vocabulary if len(w) > 4 and w[0] == "\u0120" and w[1:].isascii() and w[1:].isalpha() and w[1:].islower())
+    rng.shuffle(words)
+    common, rare = words[:300], words[300:]
+    rows = [(i, " ".join(rng.choices(common, k=30))) for i in range(13_000)]
+    for t in range(60):
+        for i in (t, 12_000 + t):
+            rows[i] = (i, " ".join([""] + rng.choices(common, k=30) + rare[14 * t:14 * t + 14]))
+    held = {}
+    for p in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "sequence_id").collect():
+        held.setdefault(p.doc_id, set()).add(p.sequence_id >> packing.SEQUENCE_BITS)
+    assert len(set.union(*held.values())) == 4
+    assert sum(held[t] == held[12_000 + t] for t in range(60)) >= 58
+
+
 def test_sequences_follow_the_mix_over_several_files(spark, tmp_path):
     rng = random.Random(10)
     word = lambda: "".join(rng.choice("aeioutnrs") for _ in range(4))

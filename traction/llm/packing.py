@@ -2,12 +2,11 @@
 
 Documents that share rare terms are packed together. The corpus is sorted by
 the terms that documents are strong in, those that most share first, so that
-related documents meet in a shard wherever they were stored; which terms those
-are, a sample tells. Each shard has an inverted index with BM25 weights, whose
-document frequencies come from the whole corpus. A seed document asks the index for its nearest unused
-neighbours, which fill its window one after the other; the one that no longer
-fits is cut, and its rest seeds the next window. So only the last window of a
-shard is padded.
+related documents meet in a shard wherever they were stored. Each shard has an
+inverted index with BM25 weights. These terms and weights come from the whole
+corpus. A seed document asks the index for its nearest unused neighbours, which
+fill its window one after the other; the one that no longer fits is cut, and its
+rest seeds the next window. So only the last window of a shard is padded.
 """
 
 from __future__ import annotations
@@ -34,19 +33,25 @@ SHARD_DOCUMENTS, SHARD_TOKENS = 4096, 8_000_000
 #: A sequence_id has the slot in the mix from this bit on, below it the shard's
 #: partition, and in so many lowest bits the number in the partition.
 SLOT_AT, SEQUENCE_BITS = 43, 23
-#: Documents, about, whose strong terms tell the topics of all.
-SAMPLE = 2000
 #: A seed asks with its terms of the largest weight.
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct ``values`` in order; for short arrays more than twice as fast as ``np.unique``."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def _frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts, documents, length = np.zeros(VOCABULARY, np.int64), 0, 0
     for batch in batches:
         for ids in batch["ids"]:
             ids = np.frombuffer(ids, "<u2")
-            counts[np.unique(ids)] += 1
+            counts[_distinct(ids)] += 1
             documents, length = documents + 1, length + len(ids)
     terms = np.flatnonzero(counts)
     yield pd.DataFrame({"term": np.append(terms, [-1, -2]), "n": np.append(counts[terms], [documents, length])})
@@ -133,28 +138,34 @@ def _from(seed: int, index: Index) -> Iterator[int]:
 
 
 class Topics:
-    """The terms that documents of a sample are strong in, which sort all documents by topic.
+    """The terms that documents are strong in, which sort the corpus by topic.
 
     A document's strong terms are compared in order of how many documents are
     strong in them; a term of very many documents is split by the next ones.
     """
 
-    def __init__(self, documents: int, frequency: np.ndarray):
-        self.idf = _idf(documents, frequency)
-        # A term that one document of the sample has, or none, brings nobody together.
-        self.idf[frequency < 2] = 0
+    def __init__(self, frequency: np.ndarray):
+        # A term that one document has, or none, brings nobody together and comes last.
+        self.rarest = np.argsort(np.where(frequency < 2, np.inf, frequency), kind="stable")
+        self.rarity = _places(self.rarest)
         self.rank = np.arange(VOCABULARY)
 
     def strong(self, ids: np.ndarray) -> np.ndarray:
         """The rarest terms of a document; counting them would cost more than it tells."""
-        term = np.unique(ids)
-        return _strongest(term, self.idf[term])
+        return self.rarest[_distinct(self.rarity[ids])[:QUERY_TERMS]]
 
     def route(self, ids: np.ndarray) -> bytes:
         """The ranks of a document's strong terms, upper bytes first, so that bytes sort as the ranks do."""
         return np.sort(self.rank[self.strong(ids)]).astype(">u2").tobytes()
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """The place of each term in ``order``."""
+    places = np.empty(VOCABULARY, np.uint16)
+    places[order] = np.arange(VOCABULARY)
+    return places
+
+
 def _idf(documents: int, frequency: np.ndarray) -> np.ndarray:
     return np.log1p((documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
 
@@ -168,10 +179,9 @@ def _counted(tokens: DataFrame) -> tuple[int, int, np.ndarray]:
     return total, length, frequency
 
 
-def _topics(sample: DataFrame) -> Topics:
-    """``Topics`` of a sample's tokens."""
-    documents, _, frequency = _counted(sample)
-    topics = Topics(documents, frequency)
+def _topics(tokens: DataFrame, frequency: np.ndarray) -> Topics:
+    """``Topics`` of all ``tokens``, of which ``frequency`` documents have each id."""
+    topics = Topics(frequency)
 
     def strong(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(VOCABULARY, np.int64)
@@ -180,10 +190,10 @@ def _topics(sample: DataFrame) -> Topics:
                 counts[topics.strong(np.frombuffer(ids, "<u2"))] += 1
         yield pd.DataFrame({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    counts = sample.select("ids").mapInPandas(strong, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    counts = tokens.select("ids").mapInPandas(strong, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
     common = np.zeros(VOCABULARY, np.int64)
     common[[row.term for row in counts]] = [row.n for row in counts]
-    topics.rank[np.argsort(-common, kind="stable")] = np.arange(VOCABULARY)
+    topics.rank = _places(np.argsort(-common, kind="stable"))
     return topics
 
 
@@ -204,23 +214,21 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
-    def encoded(batches: Iterator[pa.RecordBatch], topics: Topics | None = None) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(folder).encode, END.to_bytes(2, "little")
         for batch in batches:
             ids = [encode(text) + end if text else end for text in batch.column("text").to_pylist()]
-            routes = [topics.route(np.frombuffer(x, "<u2")) if topics else None for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()), batch.column("slot"), pa.array(routes, pa.binary())],
-                ["doc_id", "ids", "slot", "route"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), batch.column("slot")], ["doc_id", "ids", "slot"])
 
     slot = (F.col("mix_slot") if "mix_slot" in docs.columns else F.lit(0)).cast("long").alias("slot")
-    texts, kinds = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot), "doc_id long, ids binary, slot long, route binary"
-    # The sample only decides which documents lie next to each other, so that all others are encoded and placed in one pass.
-    sample = texts.sample(min(1.0, SAMPLE / max(texts.count(), 1)), seed=5)
-    topics = _topics(cut(sample.mapInArrow(encoded, kinds)))
-    tokens = cut(texts.mapInArrow(lambda batches: encoded(batches, topics), kinds))
+    tokens = cut(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", slot)
+                 .mapInArrow(encoded, "doc_id long, ids binary, slot long"))
     total, length, frequency = _counted(tokens)
-    idf, mean_length = _idf(total, frequency), length / max(total, 1)
+    idf, mean_length, topics = _idf(total, frequency), length / max(total, 1), _topics(tokens, frequency)
+
+    @F.arrow_udf("binary")
+    def route(ids: pa.Array) -> pa.Array:
+        return pa.array([topics.route(np.frombuffer(x, "<u2")) for x in ids.to_pylist()], pa.binary())
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << SEQUENCE_BITS
@@ -251,5 +259,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
             yield shard()
 
     shards = max(1, math.ceil(total / SHARD_DOCUMENTS), math.ceil(length / SHARD_TOKENS))
-    return tokens.repartitionByRange(shards, "route", "doc_id").sortWithinPartitions("route", "doc_id").mapInArrow(
+    # Routes are computed on the way to the shards, so that the encoded texts are stored once.
+    routed = tokens.withColumn("route", route("ids")).repartitionByRange(shards, "route", "doc_id")
+    return routed.sortWithinPartitions("route", "doc_id").mapInArrow(
         packed, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")

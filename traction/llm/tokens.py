@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
@@ -17,21 +16,11 @@ VOCABULARY = 50_257
 #: The one string that has an id of its own wherever it stands in a text.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50_256
 
-_OPEN_SPACE = re.compile(r" \s")
 
-
-class Encoder(dict):
-    """Encodes texts, and remembers the ids of words with the space before them.
-
-    The pattern starts a new token at every space that a word follows, so the
-    ids of a text are those of its words in a row. A text with white space
-    after a space is encoded as a whole.
-    """
-
-    WORDS, LONGEST = 800_000, 16
+class Encoder:
+    """Encodes texts."""
 
     def __init__(self, folder: str):
-        super().__init__()
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._bpe = tiktoken.Encoding("byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -39,22 +28,11 @@ class Encoder(dict):
     def _ids(self, text: str) -> bytes:
         return np.array(self._bpe.encode_ordinary(text), "<u2").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) <= self.LONGEST:
-            if len(self) >= self.WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, two bytes each, lower byte first."""
         if SPECIAL in text:
             return SPECIAL_ID.to_bytes(2, "little").join(self.encode(part) if part else b"" for part in text.split(SPECIAL))
-        if _OPEN_SPACE.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
+        return self._ids(text)
 
 
 @lru_cache(1)

@@ -2,8 +2,11 @@ import os
 import random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from traction.llm import mixing, packing, tokens
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -78,7 +81,8 @@ def test_related_documents_meet_from_anywhere(spark):
     assert sum(bool(held[t] & held[80 + t]) for t in range(40)) >= 30
 
 
-def test_two_related_documents_share_a_shard_of_a_large_corpus(spark):
+@pytest.mark.parametrize("mixed", [False, True])
+def test_two_related_documents_share_a_shard_of_a_large_corpus(spark, mixed):
     rng = random.Random(6)
     vocabulary = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json")).get_vocab()
     words = sorted(w[1:] for w in vocabulary if len(w) > 4 and w[0] == "\u0120" and w[1:].isascii() and w[1:].isalpha() and w[1:].islower())
@@ -88,9 +92,11 @@ def test_two_related_documents_share_a_shard_of_a_large_corpus(spark):
     for t in range(60):
         for i in (t, 12_000 + t):
             rows[i] = (i, " ".join([""] + rng.choices(common, k=30) + rare[14 * t:14 * t + 14]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("web"))
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "") if mixed else packing.pack_documents(docs)
     held = {}
-    for p in packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "sequence_id").collect():
-        held.setdefault(p.doc_id, set()).add(p.sequence_id >> packing.SEQUENCE_BITS)
+    for p in pieces.select("doc_id", "sequence_id").collect():
+        held.setdefault(p.doc_id, set()).add(p.sequence_id % (1 << packing.SLOT_AT) >> packing.SEQUENCE_BITS)
     assert len(set.union(*held.values())) == 4
     assert sum(held[t] == held[12_000 + t] for t in range(60)) >= 58
 

@@ -226,9 +226,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     total, length, frequency = _counted(tokens)
     idf, mean_length, topics = _idf(total, frequency), length / max(total, 1), _topics(tokens, frequency)
 
-    @F.arrow_udf("binary")
-    def route(ids: pa.Array) -> pa.Array:
-        return pa.array([topics.route(np.frombuffer(x, "<u2")) for x in ids.to_pylist()], pa.binary())
+    @F.pandas_udf("binary")
+    def route(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda x: topics.route(np.frombuffer(x, "<u2")))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << SEQUENCE_BITS

@@ -277,9 +277,10 @@ def test_wide_forms_have_the_requested_columns(spark):
 
 
 def test_account_table_can_leave_out_internal_accounts(spark, sf001):
-    full = queries.account_table(spark, sf001, save=False).count()
+    full = queries.account_table(spark, sf001, exclude_internal=False, save=False).count()
     kept = queries.account_table(spark, sf001, exclude_internal=True, save=False)
     assert kept.count() == queries.internal_account_exclusion(spark, sf001).count() < full
+    assert queries.account_table(spark, sf001, save=False).count() == kept.count()
 
 
 def test_csv_reader_ignores_a_byte_order_mark(spark):

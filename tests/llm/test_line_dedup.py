@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from traction.llm import line_dedup
 
 
@@ -74,6 +76,12 @@ def test_added_dropped_and_replaced_words_against_all_pairs(spark):
     assert got == {i: int(group.index(group[i]) != i) for i in range(len(lines))}
 
 
+def test_unrelated_sketches_rarely_share_a_key(spark):
+    sketches = spark.range(300_000).select(F.xxhash64("id").bitwiseAND(F.lit((1 << 63) - 1)).alias("sketch"))
+    keys = sketches.select(F.explode(line_dedup._block_keys(F.col("sketch"))).alias("key"))
+    assert keys.groupBy("key").count().where("count > 1").count() < 3000
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "same line", 1, "x"), (2, "same line", 2, "y"), (2, "same line", 2, "y"), (3, "other", None, None)]
     got = run(spark, rows, "doc_id long, text string, line int, lines_removed string")

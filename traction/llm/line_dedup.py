@@ -6,7 +6,7 @@ if its edit distance is small:
 
 - Of the six parts of a line, five are equal in order. So a changed, added or
   dropped word is always found, and so is any edit within one part.
-- Two of the four blocks of their SimHash over words are equal. This finds long
+- Three of the six blocks of their SimHash over words are equal. This finds long
   lines with a few edits in different places.
 
 Of each connected group of similar lines, the first occurrence stays.
@@ -15,6 +15,8 @@ Everything is declared with Spark's own functions.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,15 @@ EDITS = 0.2
 PARTS = 6
 #: SimHash counts words of so many letters, as shorter ones are alike in all lines of a language, and needs so many of them.
 LETTERS, SKETCHED_WORDS = 4, 12
-#: Blocks of a SimHash and bits of each. Three counters share a number, with room for two million words each.
-BLOCKS, BITS, LANES, ROOM = 4, 12, 3, 21
-#: Differing bits from which two lines with a common part are not compared, and two with two equal blocks.
+#: Three counters share a number, with room for two million words each. So a SimHash has 63 bits.
+LANES, ROOM = 3, 21
+#: Blocks of a SimHash, bits of each, and equal blocks that make a pair. Equal blocks of 30 bits
+#: in all are rare among unrelated lines, also if there are hundreds of millions.
+BLOCKS, BITS, EQUAL = 6, 10, 3
+_BLOCKS = [((1 << BITS) - 1) << i * BITS for i in range(BLOCKS)]
+#: Differing bits from which two lines with a common part are not compared, and two with enough equal blocks.
 #: Unrelated bits differ in half of all cases, those of similar lines in a fifth at most.
-MOST_BITS, MOST_BITS_BESIDE = 17, 10
+MOST_BITS, MOST_BITS_BESIDE = 23, 13
 #: What separates words besides spaces, for a character class: all of ASCII and
 #: Latin-1 but letters and digits, and the punctuation blocks. Single characters
 #: are matched by one look into a table, ranges by a call for each.
@@ -54,65 +60,56 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "line", bare.alias("bare")).withColumn("node", F.xxhash64("bare")))
 
 
-def _part_keys(units: Column, n: Column, grain: Column) -> Column:
-    """Hashes of a line of ``n`` units without one of its parts.
+def _parts(lines: DataFrame) -> DataFrame:
+    """``node``, ``length`` and ``keys``: hashes of lines without one of their parts.
 
-    The parts are laid out for ``n`` rounded down to ``grain``, and also for
-    a line with one unit less, so that an added word leaves the others in
-    place: what follows the gap is counted from the line's end.
+    The parts are laid out for the number of units rounded down to ``grain``,
+    and also for a line with one unit less, so that an added word leaves the
+    others in place: what follows the gap is counted from the line's end.
     """
-    keys = []
-    for size in (n - n % grain, F.when(n % grain == 0, n - grain)):
-        for i in range(PARTS):
-            start, after = F.floor(size * i / PARTS).cast("int"), size - F.floor(size * (i + 1) / PARTS).cast("int")
-            key = F.xxhash64(F.lit(i), size, F.slice(units, F.lit(1), start), F.slice(units, n - after + 1, after))
-            # A larger gap would bring lines together that have little in common.
-            keys.append(F.when((size > 0) & (5 * (n - start - after) <= 2 * n), key))
-    return F.array_compact(F.array(*keys))
-
-
-def _parts(lines: DataFrame) -> DataFrame:
-    """``node``, ``length`` and ``keys`` of lines without one of their parts."""
-    units = F.when(F.size("words") < PARTS, F.split("bare", "")).otherwise(F.col("words"))
-    grain = F.greatest(F.lit(1), F.pow(2, F.floor(F.log2(F.col("size") / 8))).cast("int"))
-    return (lines.select("node", F.length("bare").cast("long").alias("length"), units.alias("units"))
-            .withColumn("size", F.size("units")).withColumn("grain", grain)
-            .select("node", "length", _part_keys(F.col("units"), F.col("size"), F.col("grain")).alias("keys")))
+    start, after = f"cast(size * i div {PARTS} as int)", f"cast(size - size * (i + 1) div {PARTS} as int)"
+    # A larger gap would bring lines together that have little in common.
+    keys = f"""flatten(transform(filter(array(n - n % grain, if(n % grain = 0, n - grain, 0)), size -> size > 0), size ->
+        transform(filter(sequence(0, {PARTS - 1}), i -> 5 * (n - {start} - {after}) <= 2 * n), i -> if(words < {PARTS},
+            xxhash64(i, size, left(bare, {start}), right(bare, {after})),
+            xxhash64(i, size, substring_index(bare, ' ', {start}), substring_index(bare, ' ', -{after}))))))"""
+    return (lines.withColumn("length", F.length("bare").cast("long"))
+            .withColumn("n", F.when(F.col("words") < PARTS, F.col("length")).otherwise(F.col("words")))
+            .withColumn("grain", F.greatest(F.lit(1), F.pow(2, F.floor(F.log2(F.col("n") / 8)))).cast("int"))
+            .select("node", "length", F.expr(keys).alias("keys")))
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """``node``, SimHash (``sketch``) over the words, and ``keys`` from its blocks, of lines with enough words.
+    """``node`` and SimHash (``sketch``) over the words of lines with enough words.
 
-    A bit is set if most words' hashes have it. Lines are counted per text, so
-    that copies of a line in many texts do not add up in one counter.
+    A bit is set if most words' hashes have it.
     """
-    steps = BLOCKS * BITS // LANES
-    mask = sum(1 << ROOM * k for k in range(LANES))
-    words = (lines.where(F.size("words") >= SKETCHED_WORDS).select("text_hash", "node", F.explode("words").alias("word"))
-             .where(F.length("word") >= LETTERS).select("text_hash", "node", F.xxhash64("word").alias("hash")))
-    sums = words.groupBy("text_hash", "node").agg(F.count("*").alias("n"), *[
-        F.try_sum(F.shiftright("hash", i).bitwiseAND(F.lit(mask))).alias(f"s{i}") for i in range(steps)])
-    sums = sums.where(F.col("n") >= SKETCHED_WORDS)
+    mask, half = sum(1 << ROOM * k for k in range(LANES)), ROOM - 1
+    sketched = F.col("words").between(SKETCHED_WORDS, (1 << ROOM) - 1)
+    words = (lines.select("node", F.explode_outer(F.when(sketched, F.split("bare", " "))).alias("word"))
+             .where(F.length("word") >= LETTERS).select("node", F.xxhash64("word").alias("hash")))
+    sums = words.groupBy("node").agg(F.count("*").alias("n"), *[
+        F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(mask))).alias(f"s{i}") for i in range(ROOM)])
+    # With this added, a counter's highest bit tells whether it has more than half of the words.
+    sums = sums.where(F.col("n") >= SKETCHED_WORDS).withColumn("more", ((1 << half) - 1 - F.floor(F.col("n") / 2)) * mask)
     bits = F.lit(0).cast("long")
-    for i in range(steps):
-        for k in range(LANES):
-            count = F.shiftright(f"s{i}", ROOM * k).bitwiseAND(F.lit((1 << ROOM) - 1))
-            bits = bits.bitwiseOR(F.when(2 * count > F.col("n"), F.lit(1 << (i * LANES + k))).otherwise(F.lit(0)).cast("long"))
-    return sums.select("node", bits.alias("sketch")).withColumn("keys", _block_keys(F.col("sketch")))
+    for i in range(ROOM):
+        bits = bits.bitwiseOR(F.shiftright((F.col(f"s{i}") + F.col("more")).bitwiseAND(F.lit(mask << half)), half - i))
+    return sums.select("node", bits.alias("sketch"))
 
 
 def _block_keys(sketch: Column) -> Column:
-    """A key for every two blocks of a SimHash."""
-    block = lambda i: sketch.bitwiseAND(F.lit(((1 << BITS) - 1) << i * BITS))
-    return F.array(*[F.xxhash64(F.lit(f"{i} {j}"), block(i), block(j)) for i in range(BLOCKS) for j in range(i + 1, BLOCKS)])
+    """A key for every ``EQUAL`` blocks of a SimHash."""
+    masks = [sum(blocks) for blocks in combinations(_BLOCKS, EQUAL)]
+    return F.array(*[F.xxhash64(F.lit(mask), sketch.bitwiseAND(F.lit(mask))) for mask in masks])
 
 
 def _near(a: Column, b: Column) -> Column:
     """Whether length and SimHash of two lines leave room for similarity."""
     other = a[1].bitwiseXOR(b[1])
-    same = sum(((other.bitwiseAND(F.lit(((1 << BITS) - 1) << i * BITS)) == 0).cast("int") for i in range(BLOCKS)), F.lit(0))
+    same = sum(((other.bitwiseAND(F.lit(block)) == 0).cast("int") for block in _BLOCKS), F.lit(0))
     return (F.abs(a[0] - b[0]) <= EDITS * F.greatest(a[0], b[0])) & F.coalesce(
-        F.bit_count(other) < F.when(same < 2, MOST_BITS).otherwise(MOST_BITS_BESIDE), F.lit(True))
+        F.bit_count(other) < F.when(same < EQUAL, MOST_BITS).otherwise(MOST_BITS_BESIDE), F.lit(True))
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
@@ -120,7 +117,8 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
     Words that both begin or end with are left out first: the distance stays
     the same, and its cost grows with the square of what is compared. Edits
-    word by word are enough for a yes if words were only replaced.
+    word by word are enough for a yes if words were only replaced, and few
+    edits are found at less cost than many.
     """
     same = "zip_with({0}, {1}, (v, w) -> v <=> w)"
     rest = lambda words: f"concat(array_join({words}, ' '), if(size({words}) > 0, ' ', ''))"
@@ -132,6 +130,7 @@ def _similar(pairs: DataFrame) -> DataFrame:
             .withColumn("at", F.expr(f"cast(array_position({same.format('v', 'w')}, false) as int)"))
             .withColumns({c: F.expr(f"slice({c}, at, size({c}))") for c in "vw"})
             .where(f"""size(v) = size(w) and aggregate(zip_with(v, w, (s, t) -> if(s = t, 0, levenshtein(s, t))), 0, (n, d) -> n + d) <= most
+                       or levenshtein({rest('v')}, {rest('w')}, cast(most div 4 as int)) >= 0
                        or levenshtein({rest('v')}, {rest('w')}, most) >= 0"""))
 
 
@@ -148,12 +147,12 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     folder = new_output_dir(docs.sparkSession, "lines")
     _lines(texts).write.option("compression", "zstd").parquet(folder)
     found = docs.sparkSession.read.parquet(folder)
-    lines = found.select("text_hash", "node", "bare", F.split("bare", " ").alias("words"))
+    lines = found.select("node", "bare").distinct().withColumn("words", F.length("bare") - F.length(F.replace("bare", F.lit(" "), F.lit(""))) + 1)
     place = F.struct("doc_id", "text_hash", "line")
     keyed = cut(_parts(lines).unionByName(_sketches(lines), allowMissingColumns=True))
     # Most keys occur in one line only; the others go on.
-    members = keyed.withColumn("key", F.explode("keys")).drop("keys")
-    shared = cut(members.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("key"))
+    members = keyed.select("node", F.explode(F.coalesce("keys", _block_keys(F.col("sketch")))).alias("key"))
+    shared = cut(members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
     keys = having(members, shared, "key").groupBy("node").agg(F.collect_set("key").alias("keys"))
     named = cut(keys)
     prints = having(keyed.select("node", "length", "sketch"), named.select("node"), "node").groupBy("node").agg(

@@ -76,6 +76,20 @@ def test_added_dropped_and_replaced_words_against_all_pairs(spark):
     assert got == {i: int(group.index(group[i]) != i) for i in range(len(lines))}
 
 
+def test_pairs_are_similar_by_their_edit_distance(spark):
+    rng = random.Random(9)
+    word = lambda: "".join(rng.choice("abcde") for _ in range(rng.randint(1, 6)))
+    pairs = [("a b", "a b c"), ("c a b", "a b"), ("a a a a a a", "a a a a a"), ("one", "two")]
+    for _ in range(200):
+        x = [word() for _ in range(rng.randint(3, 15))]
+        y = [w for v in x for w in rng.choice([[v]] * 9 + [[], [word()], [v, word()]])]
+        pairs.append((" ".join(x), " ".join(y)))
+    pairs = [(i, x, y) for i, (x, y) in enumerate(pairs) if x != y]
+    near = {i for i, x, y in pairs if distance(x, y) <= int(line_dedup.EDITS * max(len(x), len(y)))}
+    assert 20 < len(near) < len(pairs) - 20
+    assert {r.i for r in line_dedup._similar(spark.createDataFrame(pairs, "i int, x string, y string")).collect()} == near
+
+
 def test_unrelated_sketches_rarely_share_a_key(spark):
     sketches = spark.range(300_000).select(F.xxhash64("id").bitwiseAND(F.lit((1 << 63) - 1)).alias("sketch"))
     keys = sketches.select(F.explode(line_dedup._block_keys(F.col("sketch"))).alias("key"))

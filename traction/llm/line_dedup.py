@@ -112,26 +112,38 @@ def _near(a: Column, b: Column) -> Column:
         F.bit_count(other) < F.when(same < EQUAL, MOST_BITS).otherwise(MOST_BITS_BESIDE), F.lit(True))
 
 
+def _unlike(v: Column, w: Column) -> Column:
+    """Two different lists of words (``v``, ``w``), each from the first difference on."""
+    same = F.zip_with(v, w, lambda s, t: s.eqNullSafe(t))
+    return let(F.array_position(same, False).cast("int"), lambda at: F.struct(
+        F.slice(v, at, F.size(v)).alias("v"), F.slice(w, at, F.size(w)).alias("w")))
+
+
+def _within(v: Column, w: Column, most: Column) -> Column:
+    """Whether at most ``most`` edits lead from the words ``v`` to the words ``w``."""
+    edits = F.zip_with(v, w, lambda s, t: F.when(s == t, 0).otherwise(F.levenshtein(s, t)))
+    replaced = (F.size(v) == F.size(w)) & (F.aggregate(edits, F.lit(0), lambda n, d: n + d) <= most)
+    text = lambda words: F.concat(F.array_join(words, " "), F.when(F.size(words) > 0, " ").otherwise(""))
+    within = lambda p, share: F.call_function("levenshtein", p["v"], p["w"], F.floor(most / share).cast("int")) >= 0
+    return replaced | let(F.struct(text(v).alias("v"), text(w).alias("w")), lambda p: within(p, 16) | within(p, 4) | within(p, 1))
+
+
 def _similar(pairs: DataFrame) -> DataFrame:
     """The ``pairs`` whose lines ``x`` and ``y`` are within the edit limit.
 
     Words that both begin or end with are left out first: the distance stays
     the same, and its cost grows with the square of what is compared. Edits
     word by word are enough for a yes if words were only replaced, and few
-    edits are found at less cost than many.
+    edits are found at less cost than many. All of it is one expression, as
+    Spark would compute columns anew wherever a filter names them.
     """
-    same = "zip_with({0}, {1}, (v, w) -> v <=> w)"
-    rest = lambda words: f"concat(array_join({words}, ' '), if(size({words}) > 0, ' ', ''))"
+    turned = lambda p: F.struct(F.reverse(p["v"]).alias("v"), F.reverse(p["w"]).alias("w"))
+    words = F.struct(F.split("x", " ").alias("v"), F.split("y", " ").alias("w"))
+    heads = let(let(words, turned), lambda p: _unlike(p["v"], p["w"]))
+    middles = let(let(heads, turned), lambda p: _unlike(p["v"], p["w"]))
     return (pairs.withColumn("most", F.floor(EDITS * F.greatest(F.length("x"), F.length("y"))).cast("int"))
-            .where("abs(length(x) - length(y)) <= most")
-            .withColumns({"v": F.reverse(F.split("x", " ")), "w": F.reverse(F.split("y", " "))})
-            .withColumn("at", F.expr(f"cast(array_position({same.format('v', 'w')}, false) as int)")).where("at > 0")
-            .withColumns({c: F.expr(f"reverse(slice({c}, at, size({c})))") for c in "vw"})
-            .withColumn("at", F.expr(f"cast(array_position({same.format('v', 'w')}, false) as int)"))
-            .withColumns({c: F.expr(f"slice({c}, at, size({c}))") for c in "vw"})
-            .where(f"""size(v) = size(w) and aggregate(zip_with(v, w, (s, t) -> if(s = t, 0, levenshtein(s, t))), 0, (n, d) -> n + d) <= most
-                       or levenshtein({rest('v')}, {rest('w')}, cast(most div 4 as int)) >= 0
-                       or levenshtein({rest('v')}, {rest('w')}, most) >= 0"""))
+            .where("x <> y and abs(length(x) - length(y)) <= most")
+            .where(let(middles, lambda p: _within(p["v"], p["w"], F.col("most")))))
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:

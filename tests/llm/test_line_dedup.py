@@ -90,6 +90,30 @@ def test_pairs_are_similar_by_their_edit_distance(spark):
     assert {r.i for r in line_dedup._similar(spark.createDataFrame(pairs, "i int, x string, y string")).collect()} == near
 
 
+def test_long_lines_are_similar_by_their_edit_distance(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcde") for _ in range(rng.randint(1, 6)))
+    pairs = []
+    for i in range(40):
+        x = [word() for _ in range(120)]
+        at = rng.randrange(20, 80)
+        y = x[:at] + [word() for _ in range(i % 20)] + [w for v in x[at:] for w in rng.choice([[v]] * (3 + i % 9) + [[], [word()], [v, word()]])]
+        pairs.append((i, " ".join(x), " ".join(y)))
+    near = {i for i, x, y in pairs if distance(x, y) <= int(line_dedup.EDITS * max(len(x), len(y)))}
+    assert 5 < len(near) < len(pairs) - 5
+    assert {r.i for r in line_dedup._similar(spark.createDataFrame(pairs, "i int, x string, y string")).collect()} == near
+
+
+def test_pieces_are_enough_for_a_near_copy_of_a_very_long_line(spark):
+    # Ten thousand words with a word added after every fiftieth.
+    x = [f"w{i}" for i in range(10_000)]
+    y = [w for i, v in enumerate(x) for w in ([v, "more"] if i % 50 == 0 else [v])]
+    pairs = spark.createDataFrame([(" ".join(x), " ".join(y))], "v string, w string").selectExpr(
+        "struct(v, w, length(v) as v_size, length(w) as w_size) as p")
+    edits = pairs.select(line_dedup._edits_by_piece(F.col("p"))).first()[0]
+    assert 200 * len("more ") <= edits <= line_dedup.EDITS * len(" ".join(y))
+
+
 def test_unrelated_sketches_rarely_share_a_key(spark):
     sketches = spark.range(300_000).select(F.xxhash64("id").bitwiseAND(F.lit((1 << 63) - 1)).alias("sketch"))
     keys = sketches.select(F.explode(line_dedup._block_keys(F.col("sketch"))).alias("key"))

@@ -39,6 +39,8 @@ _BLOCKS = [((1 << BITS) - 1) << i * BITS for i in range(BLOCKS)]
 #: Differing bits from which two lines with a common part are not compared, and two with enough equal blocks.
 #: Unrelated bits differ in half of all cases, those of similar lines in a fifth at most.
 MOST_BITS, MOST_BITS_BESIDE = 23, 13
+#: Letters of the pieces in which two lines are compared first.
+PIECE = 128
 #: What separates words besides spaces, for a character class: all of ASCII and
 #: Latin-1 but letters and digits, and the punctuation blocks. Single characters
 #: are matched by one look into a table, ranges by a call for each.
@@ -119,13 +121,22 @@ def _unlike(v: Column, w: Column) -> Column:
         F.slice(v, at, F.size(v)).alias("v"), F.slice(w, at, F.size(w)).alias("w")))
 
 
+def _edits_by_piece(p: Column) -> Column:
+    """Edits that lead from ``v`` to ``w`` piece by piece: as many as their distance, or more."""
+    n = F.ceil(F.greatest(p["v_size"], p["w_size"]) / PIECE)
+    at = lambda c, i: F.floor(i * p[f"{c}_size"] / n).cast("int")
+    piece = lambda c, i: F.substring(p[c], at(c, i) + 1, at(c, i + 1) - at(c, i))
+    return F.aggregate(F.sequence(F.lit(0).cast("long"), n - 1), F.lit(0), lambda edits, i: edits + F.levenshtein(piece("v", i), piece("w", i)))
+
+
 def _within(v: Column, w: Column, most: Column) -> Column:
     """Whether at most ``most`` edits lead from the words ``v`` to the words ``w``."""
     edits = F.zip_with(v, w, lambda s, t: F.when(s == t, 0).otherwise(F.levenshtein(s, t)))
     replaced = (F.size(v) == F.size(w)) & (F.aggregate(edits, F.lit(0), lambda n, d: n + d) <= most)
     text = lambda words: F.concat(F.array_join(words, " "), F.when(F.size(words) > 0, " ").otherwise(""))
-    within = lambda p, share: F.call_function("levenshtein", p["v"], p["w"], F.floor(most / share).cast("int")) >= 0
-    return replaced | let(F.struct(text(v).alias("v"), text(w).alias("w")), lambda p: within(p, 16) | within(p, 4) | within(p, 1))
+    sized = lambda p: F.struct(*[p[c].alias(c) for c in "vw"], *[F.length(p[c]).alias(f"{c}_size") for c in "vw"])
+    return replaced | let(let(F.struct(text(v).alias("v"), text(w).alias("w")), sized), lambda p: (
+        _edits_by_piece(p) <= most) | (F.call_function("levenshtein", p["v"], p["w"], most) >= 0))
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
@@ -133,9 +144,10 @@ def _similar(pairs: DataFrame) -> DataFrame:
 
     Words that both begin or end with are left out first: the distance stays
     the same, and its cost grows with the square of what is compared. Edits
-    word by word are enough for a yes if words were only replaced, and few
-    edits are found at less cost than many. All of it is one expression, as
-    Spark would compute columns anew wherever a filter names them.
+    word by word are enough for a yes if words were only replaced, and so are
+    edits piece by piece, which spare most long lines the full comparison. All
+    of it is one expression, as Spark would compute columns anew wherever a
+    filter names them.
     """
     turned = lambda p: F.struct(F.reverse(p["v"]).alias("v"), F.reverse(p["w"]).alias("w"))
     words = F.struct(F.split("x", " ").alias("v"), F.split("y", " ").alias("w"))
@@ -175,12 +187,14 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         return _similar(pairs.join(known.select(F.col("node").alias("a"), F.col("bare").alias("x")), "a")
                         .join(known.select(F.col("node").alias("b"), F.col("bare").alias("y")), "b")).select("a", "b")
 
-    nodes = found.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     linked = link_groups(named.join(prints, "node"), _near, confirm)
-    classed = nodes.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    firsts = classed.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("all")).where("all > 1")
+    # Most lines occur once and resemble no other; places are compared for the rest only.
+    repeated = found.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node")
+    classed = cut(repeated.join(linked, "node", "full").select("node", F.coalesce("component", "node").alias("component")))
+    places = found.select("doc_id", "text_hash", "line", "node")
+    firsts = places.join(classed, "node").groupBy("component").agg(F.min(place).alias("kept"))
     kept = classed.join(firsts, "component").select("node", "kept")
-    gone = (found.join(kept, "node").where(place != F.col("kept"))
+    gone = (places.join(kept, "node").where(place != F.col("kept"))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("gone")))
 
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))

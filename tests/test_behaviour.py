@@ -1,6 +1,7 @@
 """Trials, workflow lifecycles and conversion scores on rows made up for the test."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import Observation
@@ -72,6 +73,43 @@ def test_stages_that_are_skipped_or_out_of_order(spark):
     assert got[10].first_sandbox_run is None and got[10].first_production_run < got[10].first_edit and got[10].first_publish is None
 
 
+def _ended_runs():
+    """Runs of four workflows over twelve days, some at the same time, some repeated, some that don't count."""
+    rng = random.Random(5)
+    rows = [{"run_id": i, "type": rng.choice(["SKILL"] * 9 + ["FLOW"]), "workflowId": rng.choice([1, 1, 1, 2, 3, 4, None]),
+             "isDebug": rng.choice([True, False, None]), "status": rng.choice(["COMPLETED", "FAILED", "FAILED", "RUNNING"]),
+             "createdAt": rng.choice([None] + [ts("2026-01-01") + dt.timedelta(hours=rng.randrange(288))] * 19),
+             "data": rng.choice([None, ("WEB", None), ("WEB", (rng.randrange(5), "a"))])} for i in range(600)]
+    return rows + rows[::3] + [rows[7]] * 50
+
+
+def test_failures_are_followed_over_midnight_and_counted_once(spark):
+    rows, expected = _ended_runs(), []
+    counted = {r["run_id"]: r for r in rows if r["type"] == "SKILL" and r["workflowId"] and r["createdAt"] and r["status"] != "RUNNING"}
+    for w in (1, 2, 3, 4):
+        stretch = []
+        for r in [*sorted((r for r in counted.values() if r["workflowId"] == w), key=lambda r: (r["createdAt"], r["run_id"])), None]:
+            if r and r["status"] == "FAILED":
+                stretch.append(r)
+            elif stretch:
+                company = stretch[0]["data"] and stretch[0]["data"][1]
+                expected.append((w, stretch[0]["run_id"], company and company[0], len(stretch), sum(x["isDebug"] is False for x in stretch),
+                                 stretch[0]["createdAt"], stretch[-1]["createdAt"], r and r["createdAt"]))
+                stretch = []
+    assert any(e[6].date() > e[5].date() + dt.timedelta(days=1) for e in expected) and any(e[7] is None for e in expected)
+    got = workflows.failure_episodes(frame(spark, "workflow_runs", rows)).withColumns(
+        {c: F.unix_micros(c) for c in ("first_failure", "last_failure", "recovered_at")})
+    micros = lambda t: t and (t - ts("1970-01-01")) // dt.timedelta(microseconds=1)
+    assert sorted(map(tuple, got.collect())) == sorted((*e[:5], *map(micros, e[5:])) for e in expected)
+    assert workflows.failure_episodes(frame(spark, "workflow_runs", [])).count() == 0
+
+
+def test_failures_are_found_in_one_read_of_the_runs(spark, tmp_path):
+    frame(spark, "workflow_runs", _ended_runs()).write.parquet(f"{tmp_path}/workflow_runs.parquet")
+    plan = behaviour.failure_episodes(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
 def test_scores_ignore_later_activity_and_held_out_payments(spark, tmp_path):
     signup = ts("2025-12-01")
     hour = dt.timedelta(hours=1)

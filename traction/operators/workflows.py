failure_episodes: read the runs once and shuffle only what ends a stretch

Symptom: Listing the stretches of failed runs shuffled 260 MB for a 0.05 GB table of runs and read that table twice.
Evidence: The plan had two scans and seven exchanges: counting completed runs per day took a second scan and copy removal, and every completed run was shuffled again as a stretch without failures.
Fix: Stretches are now built within each workflow's day in one pass, completed runs that end nothing are dropped there, and only a day's first and last stretch are joined with other days; completed runs carry no account or mode.
Effect: at 1 GB of input CPU 644 -> 394 s, shuffle 2.84 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 579 -> 319 MB; at 6 GB of input CPU 2400 -> 1242 s, shuffle 17.73 -> 8.03 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.69 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 519 -> 416 s, shuffle 2.77 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.44 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 579 -> 369 MB.

@@ -50,24 +50,34 @@ def workflow_lifecycle(edits: DataFrame, runs: DataFrame, nodes: DataFrame, as_o
 def failure_episodes(runs: DataFrame) -> DataFrame:
     """Every stretch of failed runs of a workflow, and when the workflow recovered.
 
-    Only completed and failed runs count, each once. A stretch is known by the
-    number of completed runs before it, and the next completed run ends it. That
-    number is added up over days first, so that no task has to sort all runs of
-    a busy workflow.
+    Only completed and failed runs with a time count, each once. A stretch is
+    known by the number of completed runs before it, and the next completed run
+    ends it. Stretches are put together within each day first and then over
+    midnight, so that no task has to sort all runs of a busy workflow.
     """
-    kept = one_per_id(runs.where((F.col("type") == "SKILL") & F.col("workflowId").isNotNull() & F.col("status").isin("COMPLETED", "FAILED"))
-                      .select("run_id", F.col("workflowId").alias("workflow_id"), "status", "isDebug", F.col("createdAt").alias("at"),
-                              F.col("data.company.id").alias("company_id"), utc_date("createdAt").alias("day")))
-    completed, failed = F.col("status") == "COMPLETED", F.col("status") == "FAILED"
-    days = kept.groupBy("workflow_id", "day").agg(F.count_if(completed).alias("n"))
-    earlier = Window.partitionBy("workflow_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("workflow_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    within = Window.partitionBy("workflow_id", "day").orderBy("at", "run_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = kept.withColumn("today", F.coalesce(F.count_if(completed).over(within), F.lit(0))).join(days, ["workflow_id", "day"])
-    first = F.min(F.when(failed, F.struct("at", "run_id", "company_id")))
-    return (placed.groupBy("workflow_id", (F.col("before") + F.col("today")).alias("episode"))
-            .agg(first.alias("first"), F.count_if(failed).alias("failed_runs"), F.count_if(failed & ~F.col("isDebug")).alias("production_failures"),
-                 F.max(F.when(failed, F.col("at"))).alias("last_failure"), F.max(F.when(completed, F.col("at"))).alias("recovered_at"))
+    failed, completed = F.col("failed"), ~F.col("failed")
+    ended = (runs.where((F.col("type") == "SKILL") & F.col("workflowId").isNotNull() & F.col("createdAt").isNotNull()
+                        & F.col("status").isin("COMPLETED", "FAILED"))
+             .select("run_id", F.col("workflowId").alias("workflow_id"), F.col("createdAt").alias("at"), (F.col("status") == "FAILED").alias("failed"),
+                     "isDebug", F.col("data.company.id").alias("company_id")))
+    # Of a completed run only the time is used, so the shuffles carry nothing else of it.
+    kept = one_per_id(ended.withColumns({c: F.when(failed, F.col(c)) for c in ("isDebug", "company_id")})).withColumn("day", utc_date("at"))
+    in_day = Window.partitionBy("workflow_id", "day").orderBy("at", "run_id")
+    parts = (kept.withColumns({"part": F.count_if(completed).over(in_day.rowsBetween(Window.unboundedPreceding, -1)),
+                               "after_failure": F.lag("failed", 1, True).over(in_day)})
+             # A completed run right after another ends nothing; a day's first run may end a stretch of an earlier day.
+             .where("failed or after_failure").groupBy("workflow_id", "day", "part")
+             .agg(F.min(F.when(failed, F.struct("at", "run_id", "company_id"))).alias("first"), F.count_if(failed).alias("failed_runs"),
+                  F.count_if(failed & ~F.col("isDebug")).alias("production_failures"), F.max(F.when(failed, F.col("at"))).alias("last_failure"),
+                  F.max(F.when(completed, F.col("at"))).alias("recovered_at")))
+    # A stretch with completed runs on both sides within its day is whole and grouped by itself. That leaves at most two
+    # parts of a workflow's day, its first and its last, to be joined with those of other days.
+    whole = F.when((F.col("part") > 0) & F.col("recovered_at").isNotNull(), F.col("first.run_id"))
+    earlier = Window.partitionBy("workflow_id", "whole").orderBy("day", "part").rowsBetween(Window.unboundedPreceding, -1)
+    return (parts.withColumn("whole", whole).withColumn("episode", F.count("recovered_at").over(earlier))
+            .groupBy("workflow_id", "whole", "episode")
+            .agg(F.min("first").alias("first"), F.sum("failed_runs").alias("failed_runs"), F.sum("production_failures").alias("production_failures"),
+                 F.max("last_failure").alias("last_failure"), F.max("recovered_at").alias("recovered_at"))
             .where("failed_runs > 0")
             .select("workflow_id", F.col("first.run_id").alias("first_run_id"), F.col("first.company_id").alias("company_id"), "failed_runs",
                     "production_failures", F.col("first.at").alias("first_failure"), "last_failure", "recovered_at"))
